@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators import routes as ops
 from tessera.operators import walks
 from tessera.operators.graph import Graph, degrees, remove_vertices
-from tessera.session import work_dir
+from tessera.session import cut_lineage, work_dir
 from tessera.sources.reports import read_route_report, route_report_rows, write_route_report
 from tessera.sources.tables import read_table
 
@@ -113,7 +113,7 @@ def route_report(spark: SparkSession, data_dir: str, out: str | None = None) ->
     g, origins = _graph(spark, data_dir)
     run = out or work_dir(spark, "route-report")
     near = ops.routes(spark, g, origins, f"{run}/work", per_origin=False)
-    rows = route_report_rows(near, rooms).checkpoint()
+    rows = cut_lineage(route_report_rows(near, rooms))
     write_route_report(rows, f"{run}/report")
     return rows.select("id", "name", "shortest", "path")
 
@@ -131,8 +131,8 @@ def evacuation_routes_job(spark: SparkSession, data_dir: str, out: str | None =
     ops.passage_problems(passages).write.mode("overwrite").parquet(f"{out}/quarantine")
     g = ops.route_graph(rooms, passages)
     all_routes = ops.routes(spark, g, ops.origins_of(g, exits), f"{out}/work")
-    all_routes = all_routes.checkpoint()
-    near = ops.nearest_of(all_routes).checkpoint()
+    all_routes = cut_lineage(all_routes)
+    near = cut_lineage(ops.nearest_of(all_routes))
     write_route_report(route_report_rows(all_routes, rooms), f"{out}/reports/by_exit", by_origin=True)
     write_route_report(route_report_rows(all_routes, rooms), f"{out}/reports/combined")
     write_route_report(route_report_rows(near, rooms), f"{out}/reports/nearest")
@@ -206,13 +206,19 @@ def route_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.withColumn("balanced", F.col("in_degree") == F.col("out_degree"))
 
 
-VALID_CTE = """
-valid AS (SELECT * FROM passages WHERE weight IS NOT NULL AND isfinite(weight) AND weight >= 0),
-verts AS (SELECT id FROM rooms UNION SELECT src FROM valid UNION SELECT dst FROM valid),
+def _valid_cte(avoid_closures: bool = False) -> str:
+    drop = " AND src NOT IN (SELECT room_id FROM closures) AND dst NOT IN (SELECT room_id FROM closures)" \
+        if avoid_closures else ""
+    rooms = "(SELECT * FROM rooms WHERE id NOT IN (SELECT room_id FROM closures))" if avoid_closures else "rooms"
+    return f"""
+valid AS (SELECT * FROM passages WHERE weight IS NOT NULL AND isfinite(weight) AND weight >= 0{drop}),
+verts AS (SELECT id FROM {rooms} UNION SELECT src FROM valid UNION SELECT dst FROM valid),
 e AS (SELECT src, dst, min(weight) AS w FROM valid WHERE src <> dst GROUP BY src, dst),
 o AS (SELECT DISTINCT room_id AS origin FROM exits WHERE room_id IN (SELECT id FROM verts))"""
 
-PER_ORIGIN_CTE = VALID_CTE + """,
+
+def _per_origin_cte(avoid_closures: bool = False) -> str:
+    return _valid_cte(avoid_closures) + """,
 sp AS (WITH RECURSIVE r(origin, id, dist, hops) USING KEY (origin, id) AS (
   SELECT origin, origin, 0::DOUBLE, 0 FROM o
   UNION
@@ -233,6 +239,10 @@ route AS (WITH RECURSIVE q(origin, id, path) AS (
   SELECT p.origin, p.id, list_append(q.path, q.id) FROM q JOIN pred p ON p.origin = q.origin AND p.pred = q.id
 ) SELECT origin, id, dist, path FROM q JOIN sp USING (origin, id))"""
 
+
+VALID_CTE = _valid_cte()
+PER_ORIGIN_CTE = _per_origin_cte()
+
 ROUTES_FROM_EXITS_SQL = f"WITH {PER_ORIGIN_CTE} SELECT origin, id, dist, path FROM route"
 
 NEAREST_EXIT_SQL = f"""WITH {PER_ORIGIN_CTE}
@@ -305,3 +315,13 @@ GREEDY_WALKS_SQL = f"WITH {WALKS_CTE} SELECT origin, step::INTEGER AS step, id,
 WALK_USED_PASSAGES_SQL = f"""WITH {WALKS_CTE}
 SELECT w.origin, w.step::INTEGER AS step, p.src, p.dst, p.weight FROM walk w
 JOIN passages p ON p.src = w.src AND p.dst = w.dst WHERE w.step >= 1"""
+
+ROUTES_AVOIDING_CLOSURES_SQL = f"WITH {_per_origin_cte(True)} SELECT origin, id, dist, path FROM route"
+
+REROUTED_ROOMS_SQL = f"""WITH {PER_ORIGIN_CTE},
+before AS (SELECT id, dist, origin FROM sp QUALIFY row_number() OVER (PARTITION BY id ORDER BY dist, origin) = 1),
+after_routes AS (SELECT * FROM ({ROUTES_AVOIDING_CLOSURES_SQL})),
+after AS (SELECT id, dist, origin FROM after_routes QUALIFY row_number() OVER (PARTITION BY id ORDER BY dist, origin) = 1)
+SELECT b.id, b.dist AS dist_before, a.dist AS dist_after, a.origin AS origin_after
+FROM before b LEFT JOIN after a USING (id)
+WHERE b.id NOT IN (SELECT room_id FROM closures) AND (a.dist IS NULL OR a.dist > b.dist)"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import cells as ops
-from tessera.session import checkpoint_root, work_dir
+from tessera.session import cut_lineage, work_dir
 from tessera.sources.cells import put_cells, read_puts, scan_cells as scan_stored
 from tessera.sources.tables import read_table
 
@@ -94,8 +94,7 @@ def sales_rollup_job(spark: SparkSession, data_dir: str, out: str | None = None,
     """
     puts, families = _inputs(spark, data_dir)
     totals = ops.sum_by_prefix(ops.sales_rows(ops.sales_cells_only(puts), families))
-    checkpoint_root(spark)
-    totals = totals.checkpoint()
+    totals = cut_lineage(totals)
     bad = ops.out_of_range(totals).limit(1).collect()
     if bad:
         raise ValueError(f"total of prefix {bad[0]['prefix']!r} does not fit 32 bits: {bad[0]['total']}")

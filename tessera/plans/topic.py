@@ -142,6 +142,9 @@ FROM pairs GROUP BY key"""
 
 PREVIEW_RECORDS_SQL = f"WITH {PARSED_CTE} SELECT seq, key, value FROM pairs ORDER BY seq LIMIT 10"
 
+PUBLISH_PAIRS_SQL = f"""WITH {PARSED_CTE}
+SELECT seq, NULL::VARCHAR AS record_key, key || ',' || value::VARCHAR AS payload FROM pairs"""
+
 GENERATE_PAIRS_SQL = """
 SELECT seq, chr(97 + (('0x' || substr(md5('42:key:' || seq), 1, 8))::BIGINT % 26)::INTEGER) AS key,
        (('0x' || substr(md5('42:value:' || seq), 1, 8))::BIGINT % 26)::INTEGER AS value

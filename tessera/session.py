@@ -57,6 +57,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it without its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
