@@ -62,7 +62,7 @@ def running_average(pairs: DataFrame, key: str = "key", order: str = "seq", valu
         "seq", "key", "bucket",
         F.count(F.lit(1)).over(within).alias("n_in"), F.sum("x").over(within).alias("s_in"),
     )
-    totals = inner.groupBy("key", "bucket").agg(F.max("n_in").alias("bn"), F.max_by("s_in", "n_in").alias("bs"))
+    totals = bucketed.groupBy("key", "bucket").agg(F.count(F.lit(1)).alias("bn"), F.sum("x").alias("bs"))
     before = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "key", "bucket",

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import Graph
-from tessera.session import list_subdirs, path_exists, remove_own
+from tessera.session import list_subdirs, path_exists, remove_own, write_observed
+
 
 def problem_reason() -> F.Column:
     """Why a passage weight is unusable: ``null``, ``nan``, ``infinite``, ``negative``; else null."""
@@ -81,47 +82,66 @@ def _last_round(spark: SparkSession, work: str) -> int | None:
     return int(done[-1].split("=")[1]) if done else None
 
 
+def _relax(frontier: DataFrame, e: DataFrame, steps: int, changed: int) -> DataFrame:
+    """Candidate rows one to ``steps`` edges beyond the frontier (each a real route)."""
+    cands = []
+    cur = frontier.select("origin", "id", "dist", "hops")
+    for _ in range(steps):
+        cur = cur.join(e, cur.id == e.src).select(
+            "origin", F.col("dst").alias("id"), (F.col("dist") + F.col("weight")).alias("dist"),
+            (F.col("hops") + 1).alias("hops"))
+        cands.append(cur)
+    out = cands[0]
+    for c in cands[1:]:
+        out = out.unionByName(c)
+    return out.withColumn("changed", F.lit(changed))
+
+
 def shortest_distances(spark: SparkSession, edges: DataFrame, origins: DataFrame, work: str,
-                       per_origin: bool = True, max_rounds: int | None = None) -> DataFrame:
+                       per_origin: bool = True, max_rounds: int | None = None,
+                       steps_per_round: int = 2) -> DataFrame:
     """``(origin, id, dist, hops)`` for every vertex reachable from the origins.
 
     ``per_origin=True`` keeps one row per (origin, vertex); otherwise one row per vertex,
-    for its nearest origin (ties to the smaller origin id). Rounds are stored under
-    ``work``; an existing ``work`` folder resumes from its last completed round. Raises
-    when ``max_rounds`` rounds do not reach the fixed point, never returning partial
-    distances.
+    for its nearest origin (ties to the smaller origin id). Each round relaxes up to
+    ``steps_per_round`` edges beyond the rows that improved in the previous round, which
+    divides the number of rounds without changing the fixed point (every candidate is a
+    real route). Rounds are stored under ``work``; an existing ``work`` folder resumes
+    from its last completed round. Raises when ``max_rounds`` rounds do not reach the
+    fixed point, never returning partial distances.
     """
     key = ["origin", "id"] if per_origin else ["id"]
     rank = ["dist", "hops", "changed"] if per_origin else ["dist", "origin", "hops", "changed"]
+    carried = [c for c in rank if c not in key]
     start = _last_round(spark, work)
     if start is None:
         seeds = origins.select("origin", F.col("origin").alias("id"), F.lit(0.0).alias("dist"),
                                F.lit(0).alias("hops"), F.lit(0).alias("changed"))
         if not per_origin:
             seeds = seeds.groupBy("id").agg(F.min(F.struct(*rank)).alias("b")).select("id", *[f"b.{c}" for c in rank])
-        seeds.write.parquet(_round_path(work, 0))
+        improved = write_observed(seeds, _round_path(work, 0), n=F.count(F.lit(1)))["n"]
         start = 0
+    else:
+        last = spark.read.parquet(_round_path(work, start))
+        improved = last.where(F.col("changed") == start).limit(1).count()
     edges_path = f"{work}/edges"
     if not path_exists(spark, f"{edges_path}/_SUCCESS"):
         edges.select("src", "dst", "weight").write.mode("overwrite").parquet(edges_path)
     e = spark.read.parquet(edges_path)
     k = start
-    while True:
-        state = spark.read.parquet(_round_path(work, k))
-        frontier = state.where(F.col("changed") == k)
-        if not frontier.limit(1).count():
-            return state.select("origin", "id", "dist", "hops")
+    while improved:
         if max_rounds is not None and k >= max_rounds:
             raise RuntimeError(f"no fixed point after {max_rounds} rounds")
-        cand = frontier.join(e, frontier.id == e.src).select(
-            "origin", F.col("dst").alias("id"), (F.col("dist") + F.col("weight")).alias("dist"),
-            (F.col("hops") + 1).alias("hops"), F.lit(k + 1).alias("changed"),
-        )
-        merged = state.unionByName(cand).groupBy(*key).agg(F.min(F.struct(*[c for c in rank if c not in key])).alias("b"))
-        merged.select(*key, *[f"b.{c}" for c in rank if c not in key]).write.parquet(_round_path(work, k + 1))
+        state = spark.read.parquet(_round_path(work, k))
+        cand = _relax(state.where(F.col("changed") == k), e, steps_per_round, k + 1)
+        merged = state.unionByName(cand).groupBy(*key).agg(F.min(F.struct(*carried)).alias("b"))
+        improved = write_observed(
+            merged.select(*key, *[f"b.{c}" for c in carried]), _round_path(work, k + 1),
+            n=F.sum(F.when(F.col("changed") == k + 1, 1).otherwise(0)))["n"]
         if k > start:
             remove_own(spark, _round_path(work, k - 1))
         k += 1
+    return spark.read.parquet(_round_path(work, k)).select("origin", "id", "dist", "hops")
 
 
 def predecessors(state: DataFrame, edges: DataFrame, per_origin: bool = True) -> DataFrame:
@@ -143,22 +163,22 @@ def expand_paths(spark: SparkSession, state: DataFrame, preds: DataFrame, work:
     starts = state.where((F.col("id") == F.col("origin")) & (F.col("hops") == 0)).select(
         "origin", "id", F.lit(None).cast("long").alias("anc"), F.array().cast("array<bigint>").alias("seg"))
     others = preds.select("origin", "id", F.col("pred").alias("anc"), F.array(F.col("pred")).alias("seg"))
-    starts.unionByName(others).write.parquet(f"{work}/paths=0")
+    open_rows = F.sum(F.when(F.col("anc").isNotNull(), 1).otherwise(0))
+    pending = write_observed(starts.unionByName(others), f"{work}/paths=0", n=open_rows)["n"]
     k = 0
-    while True:
+    while pending:
         t = spark.read.parquet(f"{work}/paths={k}")
-        todo = t.where(F.col("anc").isNotNull())
-        if not todo.limit(1).count():
-            return t.select("origin", "id", F.col("seg").alias("path"))
-        a = todo.alias("a")
+        a = t.where(F.col("anc").isNotNull()).alias("a")
         b = t.alias("b")
         jumped = a.join(b, (F.col("a.origin") == F.col("b.origin")) & (F.col("a.anc") == F.col("b.id"))).select(
             F.col("a.origin"), F.col("a.id"), F.col("b.anc").alias("anc"),
             F.concat(F.col("b.seg"), F.col("a.seg")).alias("seg"))
-        t.where(F.col("anc").isNull()).unionByName(jumped).write.parquet(f"{work}/paths={k + 1}")
+        pending = write_observed(t.where(F.col("anc").isNull()).unionByName(jumped), f"{work}/paths={k + 1}",
+                                 n=open_rows)["n"]
         if k > 0:
             remove_own(spark, f"{work}/paths={k - 1}")
         k += 1
+    return spark.read.parquet(f"{work}/paths={k}").select("origin", "id", F.col("seg").alias("path"))
 
 
 def routes(spark: SparkSession, g: Graph, origins: DataFrame, work: str, per_origin: bool = True,
@@ -182,16 +202,16 @@ def nearest_of(all_routes: DataFrame) -> DataFrame:
 
 def reachable(spark: SparkSession, edges: DataFrame, origins: DataFrame, work: str) -> DataFrame:
     """``(id)`` of every vertex some origin reaches, by breadth-first expansion."""
-    origins.select(F.col("origin").alias("id")).distinct().withColumn("level", F.lit(0)).write.parquet(f"{work}/level=0")
+    seeds = origins.select(F.col("origin").alias("id")).distinct().withColumn("level", F.lit(0))
+    found = write_observed(seeds, f"{work}/level=0", n=F.count(F.lit(1)))["n"]
     edges.select("src", "dst").distinct().write.parquet(f"{work}/edges")
     e = spark.read.parquet(f"{work}/edges")
     k = 0
-    while True:
+    while found:
         seen = spark.read.parquet(*[f"{work}/level={i}" for i in range(k + 1)])
         frontier = spark.read.parquet(f"{work}/level={k}")
         new = (frontier.join(e, frontier.id == e.src).select(F.col("dst").alias("id")).distinct()
                .join(seen, "id", "left_anti").withColumn("level", F.lit(k + 1)))
-        new.write.parquet(f"{work}/level={k + 1}")
-        if not spark.read.parquet(f"{work}/level={k + 1}").limit(1).count():
-            return seen.select("id")
+        found = write_observed(new, f"{work}/level={k + 1}", n=F.count(F.lit(1)))["n"]
         k += 1
+    return spark.read.parquet(*[f"{work}/level={i}" for i in range(k + 1)]).select("id")

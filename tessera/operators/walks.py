@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import write_observed
 
 
 def adjacency(edges: DataFrame) -> DataFrame:
@@ -52,10 +53,9 @@ def greedy_walks(spark: SparkSession, edges: DataFrame, origins: DataFrame, work
         best = cand.groupBy("origin").agg(
             F.min(F.struct("weight", "neighbour", "src", "dst")).alias("b"),
             F.any_value("step").alias("step"), F.any_value("seen").alias("seen"))
-        best.select("origin", (F.col("step") + 1).alias("step"), F.col("b.neighbour").alias("id"),
-                    "b.src", "b.dst", "b.weight", F.array_append("seen", F.col("b.neighbour")).alias("seen")) \
-            .write.parquet(f"{work}/rounds/round={k + 1}")
-        if not spark.read.parquet(f"{work}/rounds/round={k + 1}").limit(1).count():
+        moved = best.select("origin", (F.col("step") + 1).alias("step"), F.col("b.neighbour").alias("id"),
+                            "b.src", "b.dst", "b.weight", F.array_append("seen", F.col("b.neighbour")).alias("seen"))
+        if not write_observed(moved, f"{work}/rounds/round={k + 1}", n=F.count(F.lit(1)))["n"]:
             break
         k += 1
     return spark.read.parquet(f"{work}/rounds").select("origin", "step", "id", "src", "dst", "weight")

@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import text as ops
+from tessera.operators.common import spread
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
 from tessera.sources.text import read_counts, write_counts
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines")
+    """The lines, spread over all task slots when the file yields fewer partitions (tokenising is CPU work)."""
+    return spread(read_table(spark, data_dir, "text_lines"))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

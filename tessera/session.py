@@ -63,6 +63,19 @@ def cut_lineage(df):
     return df.checkpoint()
 
 
+def write_observed(df, path: str, **metrics) -> dict:
+    """Write ``df`` as Parquet to ``path`` and return aggregate ``metrics`` observed in the same job.
+
+    Iterative jobs learn from the write itself whether a round changed anything, with no
+    second pass over the data.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation()
+    df.observe(obs, *[m.alias(name) for name, m in metrics.items()]).write.parquet(path)
+    return obs.get
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
