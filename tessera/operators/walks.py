@@ -6,9 +6,10 @@ its current vertex whose other end it has not visited, the one with the least
 
 A single walk is sequential, so the parallelism comes from advancing all walks together:
 each round joins the active walks (one row each, carrying the visited ids) to the
-adjacency of their current vertices and keeps the best candidate per walk with a
-``min(struct)`` aggregate. Finished walks drop out; the loop ends when none is active.
-Each round is written to the work folder and read back, cutting the lineage.
+adjacency of their current vertices, chained for several steps, and keeps the greedy
+choice per walk with one ``min(struct)`` aggregate, which Spark combines partially before
+the shuffle. Finished walks drop out; the loop ends when none is active. Each round is
+written to the work folder and read back, cutting the lineage.
 """
 
 from __future__ import annotations
@@ -32,33 +33,72 @@ def lightest_edge(edges: DataFrame) -> DataFrame:
     return best.select("id", "b.neighbour", "b.src", "b.dst", "b.weight")
 
 
+def _advance(active: DataFrame, adj: DataFrame, steps: int) -> DataFrame:
+    """Advance every active walk by up to ``steps`` greedy steps in one pass.
+
+    Step ``j`` joins the adjacency of the room reached at step ``j - 1``; a candidate is
+    valid if its far end is neither visited nor reached earlier in this pass. Steps after
+    the first are left joins, so a walk that gets stuck keeps one row with a null step.
+    One ``min`` over ``(step 1, stop 2, step 2, ...)`` then picks the greedy choice at
+    every step: a valid step sorts before "stuck" (``stop`` 0 before 1), and ties follow
+    ``(weight, neighbour, src, dst)``.
+    """
+    chain = active.select("origin", "step", "seen", F.col("id").alias("at0"))
+    parts = []
+    for j in range(1, steps + 1):
+        a = adj.select(F.col("id").alias(f"at{j - 1}_"), F.col("neighbour").alias(f"at{j}"),
+                       F.col("src").alias(f"src{j}"), F.col("dst").alias(f"dst{j}"), F.col("weight").alias(f"w{j}"))
+        fresh = ~F.array_contains(F.col("seen"), F.col(f"at{j}"))
+        for i in range(1, j):
+            fresh = fresh & (F.col(f"at{j}") != F.col(f"at{i}"))
+        cond = (F.col(f"at{j - 1}") == F.col(f"at{j - 1}_")) & fresh
+        chain = chain.join(a, cond, "inner" if j == 1 else "left").drop(f"at{j - 1}_")
+        if j > 1:
+            parts.append(F.col(f"at{j}").isNull().cast("int").alias(f"stop{j}"))
+        parts += [F.col(f"w{j}").alias(f"w{j}"), F.col(f"at{j}").alias(f"at{j}"),
+                  F.col(f"src{j}").alias(f"src{j}"), F.col(f"dst{j}").alias(f"dst{j}")]
+    best = chain.groupBy("origin").agg(
+        F.min(F.struct(*parts)).alias("b"), F.any_value("step").alias("step"), F.any_value("seen").alias("seen"))
+    moves = F.filter(F.array(*[
+        F.struct((F.col("step") + j).alias("step"), F.col(f"b.at{j}").alias("id"), F.col(f"b.src{j}").alias("src"),
+                 F.col(f"b.dst{j}").alias("dst"), F.col(f"b.w{j}").alias("weight"))
+        for j in range(1, steps + 1)]), lambda m: m["id"].isNotNull())
+    last = F.element_at(moves, -1)
+    return best.select(
+        "origin", last["step"].alias("step"), last["id"].alias("id"),
+        F.concat("seen", F.transform(moves, lambda m: m["id"])).alias("seen"),
+        moves.alias("moves"), (F.size(moves) == steps).alias("active"))
+
+
 def greedy_walks(spark: SparkSession, edges: DataFrame, origins: DataFrame, work: str,
-                 max_steps: int | None = None) -> DataFrame:
+                 steps_per_round: int = 4) -> DataFrame:
     """``(origin, step, id, src, dst, weight)``: every step of every walk (step 0 has null edge).
 
-    Round ``k`` holds the walks that made step ``k`` together with their visited ids;
-    reading all rounds without the visited column gives the steps.
+    Each round advances all active walks by up to ``steps_per_round`` steps (see
+    :func:`_advance`); round ``k`` stores, per walk, the steps it took, the room it
+    reached and its visited ids. A walk that took fewer steps than allowed is stuck.
     """
     adjacency(edges).write.parquet(f"{work}/adjacency")
     adj = spark.read.parquet(f"{work}/adjacency")
     start = origins.select("origin").distinct()
-    start.select("origin", F.lit(0).alias("step"), F.col("origin").alias("id"),
-                 F.lit(None).cast("long").alias("src"), F.lit(None).cast("long").alias("dst"),
-                 F.lit(None).cast("double").alias("weight"), F.array(F.col("origin")).alias("seen")) \
-        .write.parquet(f"{work}/rounds/round=0")
+    move = "struct<step:int,id:bigint,src:bigint,dst:bigint,weight:double>"
+    first = start.select(
+        "origin", F.lit(0).alias("step"), F.col("origin").alias("id"), F.array(F.col("origin")).alias("seen"),
+        F.array(F.struct(F.lit(0).alias("step"), F.col("origin").alias("id"), F.lit(None).cast("long").alias("src"),
+                         F.lit(None).cast("long").alias("dst"), F.lit(None).cast("double").alias("weight"))
+                ).cast(f"array<{move}>").alias("moves"),
+        F.lit(True).alias("active"))
+    running = write_observed(first, f"{work}/rounds/round=0", n=F.count(F.lit(1)))["n"]
     k = 0
-    while max_steps is None or k < max_steps:
-        active = spark.read.parquet(f"{work}/rounds/round={k}").select("origin", "step", "id", "seen")
-        cand = active.join(adj, "id").where(~F.array_contains("seen", F.col("neighbour")))
-        best = cand.groupBy("origin").agg(
-            F.min(F.struct("weight", "neighbour", "src", "dst")).alias("b"),
-            F.any_value("step").alias("step"), F.any_value("seen").alias("seen"))
-        moved = best.select("origin", (F.col("step") + 1).alias("step"), F.col("b.neighbour").alias("id"),
-                            "b.src", "b.dst", "b.weight", F.array_append("seen", F.col("b.neighbour")).alias("seen"))
-        if not write_observed(moved, f"{work}/rounds/round={k + 1}", n=F.count(F.lit(1)))["n"]:
-            break
+    while running:
+        active = spark.read.parquet(f"{work}/rounds/round={k}").where("active").select("origin", "step", "id", "seen")
+        nxt = _advance(active, adj, steps_per_round)
+        running = write_observed(nxt, f"{work}/rounds/round={k + 1}",
+                                 n=F.sum(F.col("active").cast("int")))["n"]
         k += 1
-    return spark.read.parquet(f"{work}/rounds").select("origin", "step", "id", "src", "dst", "weight")
+    taken = spark.read.parquet(f"{work}/rounds").select("origin", F.explode("moves").alias("m"))
+    return taken.select("origin", F.col("m.step").cast("int").alias("step"), F.col("m.id").alias("id"),
+                        F.col("m.src").alias("src"), F.col("m.dst").alias("dst"), F.col("m.weight").alias("weight"))
 
 
 def used_edges(walks: DataFrame, edges: DataFrame) -> DataFrame:
