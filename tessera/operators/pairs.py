@@ -29,9 +29,19 @@ def _accepted(p: DataFrame) -> DataFrame:
     return p.where(F.col("pkey").isNotNull() & F.col("number").isNotNull())
 
 
-def parse_pairs(records: DataFrame, payload: str = "value") -> DataFrame:
-    """``(seq, key, value)`` for every distinct record with a well-formed payload."""
+def parse_pairs(records: DataFrame, payload: str = "value", on_error: str = "drop") -> DataFrame:
+    """``(seq, key, value)`` for every distinct record with a well-formed payload.
+
+    ``on_error="drop"`` leaves malformed records out (see :func:`payload_rejects` for
+    them); ``on_error="fail"`` makes the query fail on the first malformed payload.
+    """
     p = parsed(distinct_records(records), payload)
+    if on_error == "fail":
+        bad = F.col("pkey").isNull() | F.col("number").isNull()
+        p = p.withColumn("number", F.when(bad, F.raise_error(F.concat(
+            F.lit("malformed payload at seq "), F.col("seq").cast("string")))).otherwise(F.col("number")))
+    elif on_error != "drop":
+        raise ValueError("on_error must be 'drop' or 'fail'")
     return _accepted(p).select("seq", F.col("pkey").alias("key"), F.col("number").alias("value"))
 
 

@@ -200,6 +200,19 @@ def nearest_of(all_routes: DataFrame) -> DataFrame:
                        *[F.col(f"b.{c}").alias(c) for c in cols if c != "origin"])
 
 
+def reachable_only(routes_df: DataFrame) -> DataFrame:
+    """Drop vertices without a route (null distance)."""
+    return routes_df.where(F.col("dist").isNotNull())
+
+
+def union_routes(*parts: DataFrame) -> DataFrame:
+    """Concatenate route tables (for example one per origin), keeping duplicates."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def reachable(spark: SparkSession, edges: DataFrame, origins: DataFrame, work: str) -> DataFrame:
     """``(id)`` of every vertex some origin reaches, by breadth-first expansion."""
     seeds = origins.select(F.col("origin").alias("id")).distinct().withColumn("level", F.lit(0))

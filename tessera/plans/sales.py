@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import cells as ops
 from tessera.session import cut_lineage, work_dir
-from tessera.sources.cells import put_cells, read_puts, scan_cells as scan_stored
+from tessera.sources.cells import put_cells, read_puts, scan_cells as scan_stored, write_totals
 from tessera.sources.tables import read_table
 
 
@@ -95,13 +95,9 @@ def sales_rollup_job(spark: SparkSession, data_dir: str, out: str | None = None,
     puts, families = _inputs(spark, data_dir)
     totals = ops.sum_by_prefix(ops.sales_rows(ops.sales_cells_only(puts), families))
     totals = cut_lineage(totals)
-    bad = ops.out_of_range(totals).limit(1).collect()
-    if bad:
-        raise ValueError(f"total of prefix {bad[0]['prefix']!r} does not fit 32 bits: {bad[0]['total']}")
     out = out or work_dir(spark, "sales-totals")
     version = int(time.time() * 1000) if version is None else version
-    sum_families = spark.createDataFrame([("cf", 1)], "family string, max_versions int")
-    put_cells(ops.totals_as_cells(totals, version), out, sum_families)
+    write_totals(totals, out, version)
     return ops.with_sum_hex(totals)
 
 

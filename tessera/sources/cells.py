@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators.cells import current_cells, undeclared, declared
+from tessera.operators.cells import current_cells, declared, out_of_range, totals_as_cells, undeclared
 
 PUT_COLUMNS = ["row_key", "family", "qualifier", "version", "value"]
 PUT_SCHEMA = "row_key string, qualifier string, version bigint, value binary, family string"
@@ -41,3 +41,16 @@ def scan_cells(spark: SparkSession, table: str, families: DataFrame, family: str
     if family is not None:
         puts = puts.where(puts.family == family)
     return current_cells(puts, families)
+
+
+def write_totals(totals: DataFrame, table: str, version: int, family: str = "cf", qualifier: str = "sum") -> None:
+    """Store ``(prefix, total)`` rows as cells ``<prefix> cf:sum`` holding 4 big-endian bytes.
+
+    Raises, writing nothing, if a total does not fit a signed 32-bit integer.
+    """
+    bad = out_of_range(totals).limit(1).collect()
+    if bad:
+        raise ValueError(f"total of prefix {bad[0]['prefix']!r} does not fit 32 bits: {bad[0]['total']}")
+    spark = totals.sparkSession
+    families = spark.createDataFrame([(family, 1)], "family string, max_versions int")
+    put_cells(totals_as_cells(totals, version, family, qualifier), table, families)

@@ -49,6 +49,16 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, stream: bool = Tru
     )
 
 
+def read_messages(spark: SparkSession, fmt: str = "parquet", stream: bool = False, **options) -> DataFrame:
+    """Records of a topic: ``fmt="kafka"`` (options ``servers``, ``topic`` and reader options)
+    or a file-backed topic (options ``path``, ``glob``, ``max_files_per_trigger``)."""
+    if fmt == "kafka":
+        servers, topic = options.pop("servers"), options.pop("topic")
+        return read_kafka(spark, servers, topic, stream=stream, **options)
+    return read_records(spark, options["path"], stream=stream, glob=options.get("glob"),
+                        max_files_per_trigger=options.get("max_files_per_trigger"))
+
+
 def write_messages(published: DataFrame, path: str | None = None, fmt: str = "parquet", **options) -> None:
     """Write ``(seq, record_key, payload)`` records to a folder, or to Kafka with ``fmt="kafka"``.
 

@@ -42,3 +42,10 @@ def run_batches(df: DataFrame, handle, checkpoint: str, trigger: str = "10 secon
     )
     writer = writer.trigger(availableNow=True) if trigger == "available_now" else writer.trigger(processingTime=trigger)
     return writer.start()
+
+
+def preview_stream(df: DataFrame, num_rows: int = 10, trigger: str = "10 seconds") -> StreamingQuery:
+    """Print the first ``num_rows`` rows of every micro-batch to the console."""
+    writer = df.writeStream.format("console").option("numRows", num_rows).option("truncate", False)
+    writer = writer.trigger(availableNow=True) if trigger == "available_now" else writer.trigger(processingTime=trigger)
+    return writer.start()

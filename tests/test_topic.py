@@ -147,3 +147,9 @@ def test_published_payloads_parse_back(spark):
 def test_matches_duckdb(spark, folder, name, sql):
     d = data_dir(folder)
     assert_same_rows(getattr(plans, name)(spark, d), d, sql)
+
+
+def test_strict_parsing_fails_on_malformed(spark):
+    assert ops.parse_pairs(records(spark, ["p,1", "q,2"]), on_error="fail").count() == 2
+    with pytest.raises(Exception):
+        ops.parse_pairs(records(spark, ["p,1", "p,x"]), on_error="fail").collect()
