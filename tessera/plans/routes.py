@@ -139,6 +139,39 @@ def evacuation_routes_job(spark: SparkSession, data_dir: str, out: str | None =
     return near.select("origin", "id", "dist", "path")
 
 
+def exit_coverage_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per building: rooms, rooms some exit reaches, and rooms whose nearest exit is in the same building.
+
+    Rooms served only through another building's exit depend on routes that leave their
+    building; rooms not reached at all have no evacuation route.
+    """
+    rooms = read_table(spark, data_dir, "rooms").select("id", "building")
+    near, _ = _nearest_distances(spark, data_dir, "exit-coverage")
+    exit_building = rooms.select(F.col("id").alias("origin"), F.col("building").alias("exit_building"))
+    served = near.select("id", "origin").join(exit_building, "origin", "left")
+    per_room = rooms.join(served, "id", "left")
+    return per_room.groupBy("building").agg(
+        F.count(F.lit(1)).alias("rooms"),
+        F.count("origin").alias("reachable"),
+        F.count(F.when(F.col("exit_building") == F.col("building"), 1)).alias("own_exit"),
+    )
+
+
+def passage_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per passage used by a nearest-exit route: how many rooms' routes pass along it.
+
+    A route from exit ``o`` to room ``v`` with path ``[o, a, b]`` walks the passages
+    ``o->a``, ``a->b`` and ``b->v``. Hops are counted with a partial aggregate, so a
+    corridor next to a large exit never gathers its routes in one task.
+    """
+    g, origins = _graph(spark, data_dir)
+    near = ops.routes(spark, g, origins, work_dir(spark, "passage-load"), per_origin=False)
+    stops = near.where(F.size("path") > 0).select(F.array_append("path", F.col("id")).alias("stops"))
+    hops = stops.select(F.explode(F.arrays_zip(F.slice("stops", 1, F.size("stops") - 1),
+                                               F.slice("stops", 2, F.size("stops") - 1))).alias("h"))
+    return hops.groupBy(F.col("h.0").alias("src"), F.col("h.1").alias("dst")).agg(F.count(F.lit(1)).alias("routes"))
+
+
 def read_evacuation_report(spark: SparkSession, out: str, which: str = "nearest") -> DataFrame:
     """Read back one report of an evacuation-routes run (``nearest``, ``combined`` or ``by_exit``)."""
     return read_route_report(spark, f"{out}/reports/{which}")
@@ -325,3 +358,16 @@ after AS (SELECT id, dist, origin FROM after_routes QUALIFY row_number() OVER (P
 SELECT b.id, b.dist AS dist_before, a.dist AS dist_after, a.origin AS origin_after
 FROM before b LEFT JOIN after a USING (id)
 WHERE b.id NOT IN (SELECT room_id FROM closures) AND (a.dist IS NULL OR a.dist > b.dist)"""
+
+EXIT_COVERAGE_BY_BUILDING_SQL = f"""WITH {PER_ORIGIN_CTE}, n AS (
+  SELECT origin, id FROM sp QUALIFY row_number() OVER (PARTITION BY id ORDER BY dist, origin) = 1)
+SELECT r.building, count(*)::BIGINT AS rooms, count(n.origin)::BIGINT AS reachable,
+       count(*) FILTER (WHERE x.building = r.building)::BIGINT AS own_exit
+FROM rooms r LEFT JOIN n ON n.id = r.id LEFT JOIN rooms x ON x.id = n.origin
+GROUP BY r.building"""
+
+PASSAGE_LOAD_SQL = f"""WITH {PER_ORIGIN_CTE}, n AS (
+  SELECT origin, id, path FROM route QUALIFY row_number() OVER (PARTITION BY id ORDER BY dist, origin) = 1),
+s AS (SELECT list_append(path, id) AS stops FROM n WHERE len(path) > 0),
+h AS (SELECT stops[i] AS src, stops[i + 1] AS dst FROM s, range(1, len(stops)) t(i))
+SELECT src, dst, count(*)::BIGINT AS routes FROM h GROUP BY src, dst"""

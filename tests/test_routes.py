@@ -196,6 +196,8 @@ def test_lightest_edge_either_direction(spark):
     ("evacuation_routes_job", plans.NEAREST_EXIT_SQL),
     ("greedy_walks", plans.GREEDY_WALKS_SQL),
     ("walk_used_passages", plans.WALK_USED_PASSAGES_SQL),
+    ("exit_coverage_by_building", plans.EXIT_COVERAGE_BY_BUILDING_SQL),
+    ("passage_load", plans.PASSAGE_LOAD_SQL),
 ])
 def test_matches_duckdb(spark, folder, name, sql):
     d = data_dir(folder)
@@ -211,3 +213,12 @@ def test_report_reads_back(spark, building):
     assert ("N1", 0.0, "") in [tuple(r) for r in back]
     with pytest.raises(Exception):
         plans.route_report(spark, building, out=out)
+
+
+def test_passage_load_on_example(spark, building):
+    load = {(r.src, r.dst): r.routes for r in plans.passage_load(spark, building).collect()}
+    # 16->15 carries the routes of 15, 11, 12, 21, 22, 23, 24, 26, 27, 28;
+    # 1->3 those of 3, 4, 10, 20; 14->7 those of 7, 17, 18, 19, 25.
+    assert load[(16, 15)] == 10
+    assert load[(1, 3)] == 4 and load[(14, 7)] == 5
+    assert sum(load.values()) == sum(len(p) for _, _, p in NEAREST.values())
