@@ -41,8 +41,3 @@ def top_n_per_group(
     final = Window.partitionBy(*keys).orderBy(*order)
     ranked = cut.withColumn(rank, F.row_number().over(final).cast("int")).where(F.col(rank) <= limit)
     return ranked.drop("_salt", "_r")
-
-
-def min_struct_fields(struct_col: str, fields: list[str]) -> list[Column]:
-    """Select the fields of a struct column (e.g. the result of ``min(struct(...))``)."""
-    return [F.col(f"{struct_col}.{f}").alias(f) for f in fields]

@@ -84,14 +84,14 @@ def join_vertices(g: Graph, df: DataFrame, defaults: dict | None = None) -> Grap
     return Graph(joined, g.edges)
 
 
-def in_degrees(g: Graph) -> DataFrame:
+def in_degrees(edges: DataFrame) -> DataFrame:
     """``(id, in_degree)`` for vertices with at least one incoming edge."""
-    return g.edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
+    return edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
 
 
-def out_degrees(g: Graph) -> DataFrame:
+def out_degrees(edges: DataFrame) -> DataFrame:
     """``(id, out_degree)`` for vertices with at least one outgoing edge."""
-    return g.edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
+    return edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
 
 
 def degrees(edges: DataFrame) -> DataFrame:

@@ -194,10 +194,9 @@ def routes(spark: SparkSession, g: Graph, origins: DataFrame, work: str, per_ori
 
 def nearest_of(all_routes: DataFrame) -> DataFrame:
     """Reduce per-origin routes to each vertex's nearest origin (ties to the smaller origin)."""
-    cols = [c for c in all_routes.columns if c != "id"]
-    best = all_routes.groupBy("id").agg(F.min(F.struct("dist", "origin", *[c for c in cols if c not in ("dist", "origin")])).alias("b"))
-    return best.select(*[F.col(f"b.{c}").alias(c) for c in ("origin",)], "id",
-                       *[F.col(f"b.{c}").alias(c) for c in cols if c != "origin"])
+    rest = [c for c in all_routes.columns if c not in ("origin", "id", "dist")]
+    best = all_routes.groupBy("id").agg(F.min(F.struct("dist", "origin", *rest)).alias("b"))
+    return best.select("b.origin", "id", "b.dist", *[f"b.{c}" for c in rest])
 
 
 def reachable_only(routes_df: DataFrame) -> DataFrame:

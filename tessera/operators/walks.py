@@ -6,9 +6,9 @@ its current vertex whose other end it has not visited, the one with the least
 
 A single walk is sequential, so the parallelism comes from advancing all walks together:
 each round joins the active walks (one row each, carrying the visited ids) to the
-adjacency of their current vertices, chained for several steps, and keeps the greedy
-choice per walk with one ``min(struct)`` aggregate, which Spark combines partially before
-the shuffle. Finished walks drop out; the loop ends when none is active. Each round is
+adjacency of their current vertices and keeps the greedy choice per walk with a
+``min(struct)`` aggregate, which Spark combines partially before the shuffle; a round
+chains several such steps in one query before writing. Finished walks drop out; the loop ends when none is active. Each round is
 written to the work folder and read back, cutting the lineage.
 """
 
@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from tessera.session import write_observed
 
 
+MOVE = "struct<step:int,id:bigint,src:bigint,dst:bigint,weight:double>"
+
+
 def adjacency(edges: DataFrame) -> DataFrame:
     """``(id, neighbour, src, dst, weight)``: every non-loop edge seen from both ends."""
     e = edges.where(F.col("src") != F.col("dst")).select("src", "dst", "weight")
@@ -34,44 +37,41 @@ def lightest_edge(edges: DataFrame) -> DataFrame:
 
 
 def _advance(active: DataFrame, adj: DataFrame, steps: int) -> DataFrame:
-    """Advance every active walk by up to ``steps`` greedy steps in one pass.
-
-    Step ``j`` joins the adjacency of the room reached at step ``j - 1``; a candidate is
-    valid if its far end is neither visited nor reached earlier in this pass. Steps after
-    the first are left joins, so a walk that gets stuck keeps one row with a null step.
-    One ``min`` over ``(step 1, stop 2, step 2, ...)`` then picks the greedy choice at
-    every step: a valid step sorts before "stuck" (``stop`` 0 before 1), and ties follow
-    ``(weight, neighbour, src, dst)``.
+    """Advance every active walk by up to ``steps`` greedy steps in one query.
+
+    Each step left-joins the walks to the edges around their current room, keeps only
+    edges to unvisited rooms, and takes ``min(struct(weight, neighbour, src, dst))`` per
+    walk; Spark combines that minimum partially before the shuffle, so a room with a very
+    large degree never meets its candidates in one task, and candidates never multiply
+    across steps. A walk without a candidate stops and passes through the later steps
+    unchanged.
     """
-    chain = active.select("origin", "step", "seen", F.col("id").alias("at0"))
-    parts = []
-    for j in range(1, steps + 1):
-        a = adj.select(F.col("id").alias(f"at{j - 1}_"), F.col("neighbour").alias(f"at{j}"),
-                       F.col("src").alias(f"src{j}"), F.col("dst").alias(f"dst{j}"), F.col("weight").alias(f"w{j}"))
-        fresh = ~F.array_contains(F.col("seen"), F.col(f"at{j}"))
-        for i in range(1, j):
-            fresh = fresh & (F.col(f"at{j}") != F.col(f"at{i}"))
-        cond = (F.col(f"at{j - 1}") == F.col(f"at{j - 1}_")) & fresh
-        chain = chain.join(a, cond, "inner" if j == 1 else "left").drop(f"at{j - 1}_")
-        if j > 1:
-            parts.append(F.col(f"at{j}").isNull().cast("int").alias(f"stop{j}"))
-        parts += [F.col(f"w{j}").alias(f"w{j}"), F.col(f"at{j}").alias(f"at{j}"),
-                  F.col(f"src{j}").alias(f"src{j}"), F.col(f"dst{j}").alias(f"dst{j}")]
-    best = chain.groupBy("origin").agg(
-        F.min(F.struct(*parts)).alias("b"), F.any_value("step").alias("step"), F.any_value("seen").alias("seen"))
-    moves = F.filter(F.array(*[
-        F.struct((F.col("step") + j).alias("step"), F.col(f"b.at{j}").alias("id"), F.col(f"b.src{j}").alias("src"),
-                 F.col(f"b.dst{j}").alias("dst"), F.col(f"b.w{j}").alias("weight"))
-        for j in range(1, steps + 1)]), lambda m: m["id"].isNotNull())
-    last = F.element_at(moves, -1)
-    return best.select(
-        "origin", last["step"].alias("step"), last["id"].alias("id"),
-        F.concat("seen", F.transform(moves, lambda m: m["id"])).alias("seen"),
-        moves.alias("moves"), (F.size(moves) == steps).alias("active"))
+    w = active.select("origin", "step", "id", "seen", F.array().cast(f"array<{MOVE}>").alias("moves"),
+                      F.lit(True).alias("moving"))
+    a = adj.select(F.col("id").alias("at"), "neighbour", F.col("src").alias("e_src"), F.col("dst").alias("e_dst"),
+                   F.col("weight").alias("e_w"))
+    for _ in range(steps):
+        cand = w.join(a, (w.id == a.at) & w.moving & ~F.array_contains(w.seen, a.neighbour), "left")
+        choice = F.when(F.col("neighbour").isNotNull(),
+                        F.struct(F.col("e_w").alias("w"), "neighbour", F.col("e_src").alias("s"), F.col("e_dst").alias("d")))
+        best = cand.groupBy("origin").agg(
+            F.min(choice).alias("b"), F.any_value("step").alias("step"), F.any_value("id").alias("id"),
+            F.any_value("seen").alias("seen"), F.any_value("moves").alias("moves"))
+        moved = F.col("b").isNotNull()
+        nxt = F.struct((F.col("step") + 1).alias("step"), F.col("b.neighbour").alias("id"), F.col("b.s").alias("src"),
+                       F.col("b.d").alias("dst"), F.col("b.w").alias("weight"))
+        w = best.select(
+            "origin",
+            F.when(moved, F.col("step") + 1).otherwise(F.col("step")).alias("step"),
+            F.when(moved, F.col("b.neighbour")).otherwise(F.col("id")).alias("id"),
+            F.when(moved, F.array_append("seen", F.col("b.neighbour"))).otherwise(F.col("seen")).alias("seen"),
+            F.when(moved, F.array_append("moves", nxt)).otherwise(F.col("moves")).alias("moves"),
+            moved.alias("moving"))
+    return w.select("origin", "step", "id", "seen", "moves", F.col("moving").alias("active"))
 
 
 def greedy_walks(spark: SparkSession, edges: DataFrame, origins: DataFrame, work: str,
-                 steps_per_round: int = 4) -> DataFrame:
+                 steps_per_round: int = 8) -> DataFrame:
     """``(origin, step, id, src, dst, weight)``: every step of every walk (step 0 has null edge).
 
     Each round advances all active walks by up to ``steps_per_round`` steps (see
@@ -81,12 +81,11 @@ def greedy_walks(spark: SparkSession, edges: DataFrame, origins: DataFrame, work
     adjacency(edges).write.parquet(f"{work}/adjacency")
     adj = spark.read.parquet(f"{work}/adjacency")
     start = origins.select("origin").distinct()
-    move = "struct<step:int,id:bigint,src:bigint,dst:bigint,weight:double>"
     first = start.select(
         "origin", F.lit(0).alias("step"), F.col("origin").alias("id"), F.array(F.col("origin")).alias("seen"),
         F.array(F.struct(F.lit(0).alias("step"), F.col("origin").alias("id"), F.lit(None).cast("long").alias("src"),
                          F.lit(None).cast("long").alias("dst"), F.lit(None).cast("double").alias("weight"))
-                ).cast(f"array<{move}>").alias("moves"),
+                ).cast(f"array<{MOVE}>").alias("moves"),
         F.lit(True).alias("active"))
     running = write_observed(first, f"{work}/rounds/round=0", n=F.count(F.lit(1)))["n"]
     k = 0

@@ -39,12 +39,12 @@ def strong_likes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming likes per user with at least one."""
-    return ops.in_degrees(ops.Graph(None, read_table(spark, data_dir, "likes")))
+    return ops.in_degrees(read_table(spark, data_dir, "likes"))
 
 
 def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outgoing likes per user with at least one."""
-    return ops.out_degrees(ops.Graph(None, read_table(spark, data_dir, "likes")))
+    return ops.out_degrees(read_table(spark, data_dir, "likes"))
 
 
 def degree_profile(spark: SparkSession, data_dir: str) -> DataFrame:
