@@ -82,14 +82,20 @@ def _last_round(spark: SparkSession, work: str) -> int | None:
     return int(done[-1].split("=")[1]) if done else None
 
 
-def _relax(frontier: DataFrame, e: DataFrame, steps: int, changed: int) -> DataFrame:
-    """Candidate rows one to ``steps`` edges beyond the frontier (each a real route)."""
+def _relax(frontier: DataFrame, e: DataFrame, steps: int, changed: int, key: list[str], carried: list[str]) -> DataFrame:
+    """Candidate rows one to ``steps`` edges beyond the frontier (each a real route).
+
+    After every step the candidates are cut to the best one per key, which dominates the
+    others for any further extension; this keeps the fan-out at one row per key and step.
+    """
+    rank = [c for c in carried if c != "changed"]
     cands = []
     cur = frontier.select("origin", "id", "dist", "hops")
     for _ in range(steps):
-        cur = cur.join(e, cur.id == e.src).select(
+        step = cur.join(e, cur.id == e.src).select(
             "origin", F.col("dst").alias("id"), (F.col("dist") + F.col("weight")).alias("dist"),
             (F.col("hops") + 1).alias("hops"))
+        cur = step.groupBy(*key).agg(F.min(F.struct(*rank)).alias("b")).select(*key, *[f"b.{c}" for c in rank])
         cands.append(cur)
     out = cands[0]
     for c in cands[1:]:
@@ -99,7 +105,7 @@ def _relax(frontier: DataFrame, e: DataFrame, steps: int, changed: int) -> DataF
 
 def shortest_distances(spark: SparkSession, edges: DataFrame, origins: DataFrame, work: str,
                        per_origin: bool = True, max_rounds: int | None = None,
-                       steps_per_round: int = 2) -> DataFrame:
+                       steps_per_round: int = 4) -> DataFrame:
     """``(origin, id, dist, hops)`` for every vertex reachable from the origins.
 
     ``per_origin=True`` keeps one row per (origin, vertex); otherwise one row per vertex,
@@ -133,7 +139,7 @@ def shortest_distances(spark: SparkSession, edges: DataFrame, origins: DataFrame
         if max_rounds is not None and k >= max_rounds:
             raise RuntimeError(f"no fixed point after {max_rounds} rounds")
         state = spark.read.parquet(_round_path(work, k))
-        cand = _relax(state.where(F.col("changed") == k), e, steps_per_round, k + 1)
+        cand = _relax(state.where(F.col("changed") == k), e, steps_per_round, k + 1, key, carried)
         merged = state.unionByName(cand).groupBy(*key).agg(F.min(F.struct(*carried)).alias("b"))
         improved = write_observed(
             merged.select(*key, *[f"b.{c}" for c in carried]), _round_path(work, k + 1),
