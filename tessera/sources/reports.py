@@ -26,7 +26,12 @@ def write_route_report(rows: DataFrame, path: str, by_origin: bool = False) -> N
     ``path`` already exists, writing nothing.
     """
     cols = ["name", "shortest", "path"] + (["origin"] if by_origin else [])
-    writer = rows.select(*cols).write.mode("errorifexists").option("sep", "\t").option("header", True)
+    rows = rows.select(*cols)
+    if by_origin:
+        # One task per origin writes that origin's folder, instead of every task writing
+        # a small file into every origin's folder.
+        rows = rows.repartition("origin")
+    writer = rows.write.mode("errorifexists").option("sep", "\t").option("header", True)
     if by_origin:
         writer = writer.partitionBy("origin")
     writer.csv(path)

@@ -1,4 +1,4 @@
-"""Property tests: operators against brute-force Python references on generated inputs."""
+"""Property tests: operators against brute-force Python versions on generated inputs."""
 
 from __future__ import annotations
 
@@ -25,14 +25,14 @@ CHARS = st.sampled_from(list("aAbB,.;é北🙂") + [" ", "\t", "\n", "\r", "\f",
 
 @SLOW
 @given(st.lists(st.text(CHARS, max_size=20), max_size=8))
-def test_word_count_matches_reference(spark, lines):
+def test_word_count_matches_brute_force(spark, lines):
     df = spark.createDataFrame([("/f", i, v) for i, v in enumerate(lines)], "path string, line_no bigint, value string")
     expected = Counter(w for v in lines for w in re.findall(r"[^ \t\n\r\f]+", v))
     got = {r.word: r.n for r in text.word_count(df).collect()}
     assert got == dict(expected)
 
 
-def reference_parse(payload):
+def brute_parse(payload):
     if payload is None or "," not in payload:
         return None
     fields = payload.split(",")
@@ -50,15 +50,15 @@ PAYLOAD = st.one_of(st.none(), st.text(st.sampled_from(list("pq,0123456789.eE+-
 
 @SLOW
 @given(st.lists(PAYLOAD, max_size=12))
-def test_payload_parsing_matches_reference(spark, payloads):
+def test_payload_parsing_matches_brute_force(spark, payloads):
     rows = [(i, "avg", 0, i, None, None, p) for i, p in enumerate(payloads)]
     df = spark.createDataFrame(rows, RECORD_SCHEMA)
     got = {r.seq: (r.key, r.value) for r in pairs.parse_pairs(df).collect()}
-    expected = {i: reference_parse(p) for i, p in enumerate(payloads) if reference_parse(p) is not None}
+    expected = {i: brute_parse(p) for i, p in enumerate(payloads) if brute_parse(p) is not None}
     assert got == expected
 
 
-def reference_int(raw: bytes):
+def brute_int(raw: bytes):
     if not re.fullmatch(rb"[+-]?[0-9]+", raw):
         return None
     v = int(raw)
@@ -67,16 +67,16 @@ def reference_int(raw: bytes):
 
 @SLOW
 @given(st.lists(st.binary(max_size=12) | st.from_regex(rb"\A[+-]?[0-9]{1,11}\Z"), max_size=12))
-def test_integer_cells_match_reference(spark, values):
+def test_integer_cells_match_brute_force(spark, values):
     df = spark.createDataFrame([(i, bytearray(v)) for i, v in enumerate(values)], "i int, value binary")
     got = {r.i: r.amount for r in df.select("i", int_from_ascii("value").alias("amount")).collect()}
-    assert got == {i: reference_int(v) for i, v in enumerate(values)}
+    assert got == {i: brute_int(v) for i, v in enumerate(values)}
 
 
 @SLOW
 @given(st.lists(st.tuples(st.sampled_from("abc"), st.integers(-50, 50), st.integers(0, 9)), max_size=30),
        st.integers(1, 7))
-def test_running_average_matches_reference(spark, items, width):
+def test_running_average_matches_brute_force(spark, items, width):
     rows = [(i, "avg", 0, i, None, None, f"{k},{v}.{d}") for i, (k, v, d) in enumerate(items)]
     parsed = pairs.parse_pairs(spark.createDataFrame(rows, RECORD_SCHEMA))
     got = {r.seq: (r.n, r.mean) for r in pairs.running_average(parsed, bucket_width=width).collect()}
@@ -89,7 +89,7 @@ def test_running_average_matches_reference(spark, items, width):
     assert got == expected
 
 
-def reference_routes(edges, origins):
+def brute_routes(edges, origins):
     """Dijkstra on (dist, hops) per origin; predecessor: greatest dist, then smallest id."""
     best = {}
     for (s, d, w) in edges:
@@ -128,11 +128,11 @@ EDGE = st.tuples(st.integers(1, 7), st.integers(1, 7), st.sampled_from([0.0, 1.0
 
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(EDGE, min_size=1, max_size=14), st.sets(st.integers(1, 7), min_size=1, max_size=3))
-def test_routes_match_reference(spark, edges, origins):
+def test_routes_match_brute_force(spark, edges, origins):
     e = spark.createDataFrame(edges, "src long, dst long, weight double")
     g = Graph(spark.createDataFrame([(i,) for i in range(1, 8)], "id long"), e)
     o = spark.createDataFrame([(x,) for x in sorted(origins)], "origin long")
     small = e.where("src != dst").groupBy("src", "dst").min("weight").withColumnRenamed("min(weight)", "weight")
     got = {(r.origin, r.id): (r.dist, list(r.path))
            for r in ops.routes(spark, Graph(g.vertices, small), o, work_dir(spark, "prop-routes")).collect()}
-    assert got == reference_routes(edges, sorted(origins))
+    assert got == brute_routes(edges, sorted(origins))
