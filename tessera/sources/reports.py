@@ -28,9 +28,10 @@ def write_route_report(rows: DataFrame, path: str, by_origin: bool = False) -> N
     cols = ["name", "shortest", "path"] + (["origin"] if by_origin else [])
     rows = rows.select(*cols)
     if by_origin:
-        # One task per origin writes that origin's folder, instead of every task writing
-        # a small file into every origin's folder.
-        rows = rows.repartition("origin")
+        # Each origin's rows go to at most eight tasks (salted by row), so an origin's
+        # folder holds a few files instead of one per task, and a very large origin is
+        # still written in parallel.
+        rows = rows.repartition("origin", F.pmod(F.xxhash64(*cols), F.lit(8)))
     writer = rows.write.mode("errorifexists").option("sep", "\t").option("header", True)
     if by_origin:
         writer = writer.partitionBy("origin")
