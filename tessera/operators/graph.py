@@ -53,13 +53,18 @@ def triplets(g: Graph, src_attrs: list[str] | None = None, dst_attrs: list[str]
     """Every edge with its endpoints' attributes as ``src_<attr>`` and ``dst_<attr>`` columns.
 
     Endpoints always exist in a built graph, so left joins keep every edge even when a
-    vertex table was filtered.
+    vertex table was filtered; a side without requested attributes is not joined.
     """
     src_attrs = g.attributes if src_attrs is None else src_attrs
     dst_attrs = g.attributes if dst_attrs is None else dst_attrs
-    s = g.vertices.select(F.col("id").alias("src"), *[F.col(a).alias(f"src_{a}") for a in src_attrs])
-    d = g.vertices.select(F.col("id").alias("dst"), *[F.col(a).alias(f"dst_{a}") for a in dst_attrs])
-    return g.edges.join(s, "src", "left").join(d, "dst", "left")
+    t = g.edges
+    if src_attrs:
+        t = t.join(g.vertices.select(F.col("id").alias("src"), *[F.col(a).alias(f"src_{a}") for a in src_attrs]),
+                   "src", "left")
+    if dst_attrs:
+        t = t.join(g.vertices.select(F.col("id").alias("dst"), *[F.col(a).alias(f"dst_{a}") for a in dst_attrs]),
+                   "dst", "left")
+    return t
 
 
 def filter_triplets(g: Graph, cond: Column) -> DataFrame:
