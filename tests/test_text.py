@@ -106,3 +106,10 @@ def test_empty_corpus_estimate(spark):
 def test_matches_duckdb(spark, folder, name, sql):
     d = data_dir(folder)
     assert_same_rows(getattr(plans, name)(spark, d), d, sql)
+
+
+def test_word_count_plan_reads_one_column_and_combines_before_shuffle(spark):
+    plan = plans.word_count(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<value:string>" in plan
+    assert "partial_count" in plan
+    assert "Python" not in plan and "ArrowEval" not in plan
