@@ -76,10 +76,14 @@ def _round_path(work: str, k: int) -> str:
     return f"{work}/round={k:06d}"
 
 
-def _last_round(spark: SparkSession, work: str) -> int | None:
-    done = [d for d in list_subdirs(spark, work) if d.startswith("round=")
+def _last_step(spark: SparkSession, work: str, prefix: str) -> int | None:
+    done = [d for d in list_subdirs(spark, work) if d.startswith(prefix)
             and path_exists(spark, f"{work}/{d}/_SUCCESS")]
-    return int(done[-1].split("=")[1]) if done else None
+    return max(int(d.split("=")[1]) for d in done) if done else None
+
+
+def _last_round(spark: SparkSession, work: str) -> int | None:
+    return _last_step(spark, work, "round=")
 
 
 def _relax(frontier: DataFrame, e: DataFrame, steps: int, changed: int, key: list[str], carried: list[str]) -> DataFrame:
@@ -145,7 +149,7 @@ def shortest_distances(spark: SparkSession, edges: DataFrame, origins: DataFrame
             merged.select(*key, *[f"b.{c}" for c in carried]), _round_path(work, k + 1),
             n=F.sum(F.when(F.col("changed") == k + 1, 1).otherwise(0)))["n"]
         if k > start:
-            remove_own(spark, _round_path(work, k - 1))
+            remove_own(spark, _round_path(work, k))
         k += 1
     return spark.read.parquet(_round_path(work, k)).select("origin", "id", "dist", "hops")
 
@@ -165,13 +169,22 @@ def predecessors(state: DataFrame, edges: DataFrame, per_origin: bool = True) ->
 
 
 def expand_paths(spark: SparkSession, state: DataFrame, preds: DataFrame, work: str) -> DataFrame:
-    """``(origin, id, path)`` by pointer doubling over the predecessor trees."""
-    starts = state.where((F.col("id") == F.col("origin")) & (F.col("hops") == 0)).select(
-        "origin", "id", F.lit(None).cast("long").alias("anc"), F.array().cast("array<bigint>").alias("seg"))
-    others = preds.select("origin", "id", F.col("pred").alias("anc"), F.array(F.col("pred")).alias("seg"))
+    """``(origin, id, path)`` by pointer doubling over the predecessor trees.
+
+    Each doubling step is stored under ``work``; an existing ``work`` folder resumes from
+    its last completed step.
+    """
     open_rows = F.sum(F.when(F.col("anc").isNotNull(), 1).otherwise(0))
-    pending = write_observed(starts.unionByName(others), f"{work}/paths=0", n=open_rows)["n"]
-    k = 0
+    start = _last_step(spark, work, "paths=")
+    if start is None:
+        starts = state.where((F.col("id") == F.col("origin")) & (F.col("hops") == 0)).select(
+            "origin", "id", F.lit(None).cast("long").alias("anc"), F.array().cast("array<bigint>").alias("seg"))
+        others = preds.select("origin", "id", F.col("pred").alias("anc"), F.array(F.col("pred")).alias("seg"))
+        pending = write_observed(starts.unionByName(others), f"{work}/paths=0", n=open_rows)["n"]
+        start = 0
+    else:
+        pending = spark.read.parquet(f"{work}/paths={start}").where(F.col("anc").isNotNull()).limit(1).count()
+    k = start
     while pending:
         t = spark.read.parquet(f"{work}/paths={k}")
         a = t.where(F.col("anc").isNotNull()).alias("a")
@@ -181,8 +194,8 @@ def expand_paths(spark: SparkSession, state: DataFrame, preds: DataFrame, work:
             F.concat(F.col("b.seg"), F.col("a.seg")).alias("seg"))
         pending = write_observed(t.where(F.col("anc").isNull()).unionByName(jumped), f"{work}/paths={k + 1}",
                                  n=open_rows)["n"]
-        if k > 0:
-            remove_own(spark, f"{work}/paths={k - 1}")
+        if k > start:
+            remove_own(spark, f"{work}/paths={k}")
         k += 1
     return spark.read.parquet(f"{work}/paths={k}").select("origin", "id", F.col("seg").alias("path"))
 

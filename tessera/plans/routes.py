@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators import routes as ops
 from tessera.operators import walks
 from tessera.operators.graph import Graph, degrees, remove_vertices
-from tessera.session import cut_lineage, work_dir
+from tessera.session import cut_lineage, path_exists, work_dir
 from tessera.sources.reports import read_route_report, route_report_rows, write_route_report
 from tessera.sources.tables import read_table
 
@@ -112,6 +112,8 @@ def route_report(spark: SparkSession, data_dir: str, out: str | None = None) ->
     rooms = read_table(spark, data_dir, "rooms")
     g, origins = _graph(spark, data_dir)
     run = out or work_dir(spark, "route-report")
+    if path_exists(spark, f"{run}/report"):
+        raise FileExistsError(f"{run}/report already exists")
     near = ops.routes(spark, g, origins, f"{run}/work", per_origin=False)
     rows = cut_lineage(route_report_rows(near, rooms))
     write_route_report(rows, f"{run}/report")
@@ -133,9 +135,10 @@ def evacuation_routes_job(spark: SparkSession, data_dir: str, out: str | None =
     all_routes = ops.routes(spark, g, ops.origins_of(g, exits), f"{out}/work")
     all_routes = cut_lineage(all_routes)
     near = cut_lineage(ops.nearest_of(all_routes))
-    write_route_report(route_report_rows(all_routes, rooms), f"{out}/reports/by_exit", by_origin=True)
-    write_route_report(route_report_rows(all_routes, rooms), f"{out}/reports/combined")
-    write_route_report(route_report_rows(near, rooms), f"{out}/reports/nearest")
+    # Reports are pure functions of the routes, so a resumed run rewrites them.
+    write_route_report(route_report_rows(all_routes, rooms), f"{out}/reports/by_exit", by_origin=True, mode="overwrite")
+    write_route_report(route_report_rows(all_routes, rooms), f"{out}/reports/combined", mode="overwrite")
+    write_route_report(route_report_rows(near, rooms), f"{out}/reports/nearest", mode="overwrite")
     return near.select("origin", "id", "dist", "path")
 
 

@@ -19,11 +19,11 @@ def route_report_rows(routes: DataFrame, rooms: DataFrame) -> DataFrame:
         F.array_join(F.col("path").cast("array<string>"), "->").alias("path"))
 
 
-def write_route_report(rows: DataFrame, path: str, by_origin: bool = False) -> None:
+def write_route_report(rows: DataFrame, path: str, by_origin: bool = False, mode: str = "errorifexists") -> None:
     """Write ``name<TAB>shortest<TAB>path`` files with a header line.
 
-    With ``by_origin`` there is one report folder per origin (``origin=<id>``). Fails if
-    ``path`` already exists, writing nothing.
+    With ``by_origin`` there is one report folder per origin (``origin=<id>``). By default
+    fails if ``path`` already exists, writing nothing; ``mode="overwrite"`` replaces it.
     """
     cols = ["name", "shortest", "path"] + (["origin"] if by_origin else [])
     rows = rows.select(*cols)
@@ -32,7 +32,7 @@ def write_route_report(rows: DataFrame, path: str, by_origin: bool = False) -> N
         # folder holds a few files instead of one per task, and a very large origin is
         # still written in parallel.
         rows = rows.repartition("origin", F.pmod(F.xxhash64(*cols), F.lit(8)))
-    writer = rows.write.mode("errorifexists").option("sep", "\t").option("header", True)
+    writer = rows.write.mode(mode).option("sep", "\t").option("header", True)
     if by_origin:
         writer = writer.partitionBy("origin")
     writer.csv(path)

@@ -222,3 +222,15 @@ def test_passage_load_on_example(spark, building):
     assert load[(16, 15)] == 10
     assert load[(1, 3)] == 4 and load[(14, 7)] == 5
     assert sum(load.values()) == sum(len(p) for _, _, p in NEAREST.values())
+
+
+def test_evacuation_job_reports_and_resumes(spark, building):
+    out = work_dir(spark, "test-evacuation")
+    first = sorted(plans.evacuation_routes_job(spark, building, out=out).collect())
+    again = sorted(plans.evacuation_routes_job(spark, building, out=out).collect())
+    assert first == again and len(first) == 28
+    assert plans.read_evacuation_report(spark, out, "nearest").count() == 28
+    assert plans.read_evacuation_report(spark, out, "combined").count() == 58
+    by_exit = spark.read.option("sep", "\t").option("header", True).csv(f"{out}/reports/by_exit")
+    assert {r.origin for r in by_exit.select("origin").distinct().collect()} == {1, 13, 14, 16}
+    assert spark.read.parquet(f"{out}/quarantine").count() == 0
