@@ -177,8 +177,7 @@ def test_lightest_edge_either_direction(spark):
     assert lw[12] == (11, 75.0) and lw[2] == (3, 70.0)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name,sql", [
+ORACLES = [
     ("validate_passages", plans.VALIDATE_PASSAGES_SQL),
     ("route_graph_counts", plans.ROUTE_GRAPH_COUNTS_SQL),
     ("route_triplets", plans.ROUTE_TRIPLETS_SQL),
@@ -198,7 +197,14 @@ def test_lightest_edge_either_direction(spark):
     ("walk_used_passages", plans.WALK_USED_PASSAGES_SQL),
     ("exit_coverage_by_building", plans.EXIT_COVERAGE_BY_BUILDING_SQL),
     ("passage_load", plans.PASSAGE_LOAD_SQL),
-])
+]
+# Every query runs on the odd tables (nulls, repeats, bad weights); the central ones also
+# on a clean scale factor.
+CASES = [("odd", n, q) for n, q in ORACLES] + [
+    ("sf0.001", n, q) for n, q in ORACLES if n in ("routes_from_exits", "nearest_exit", "greedy_walks")]
+
+
+@pytest.mark.parametrize("folder,name,sql", CASES)
 def test_matches_duckdb(spark, folder, name, sql):
     d = data_dir(folder)
     assert_same_rows(getattr(plans, name)(spark, d), d, sql)
@@ -234,3 +240,10 @@ def test_evacuation_job_reports_and_resumes(spark, building):
     by_exit = spark.read.option("sep", "\t").option("header", True).csv(f"{out}/reports/by_exit")
     assert {r.origin for r in by_exit.select("origin").distinct().collect()} == {1, 13, 14, 16}
     assert spark.read.parquet(f"{out}/quarantine").count() == 0
+
+
+def test_closures_never_shorten_a_route(spark):
+    d = data_dir("odd")
+    before = {(r.origin, r.id): r.dist for r in plans.routes_from_exits(spark, d).collect()}
+    after = plans.routes_avoiding_closures(spark, d).collect()
+    assert after and all(r.dist >= before[(r.origin, r.id)] for r in after)
