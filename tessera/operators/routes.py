@@ -231,8 +231,13 @@ def union_routes(*parts: DataFrame) -> DataFrame:
     return out
 
 
-def reachable(spark: SparkSession, edges: DataFrame, origins: DataFrame, work: str) -> DataFrame:
-    """``(id)`` of every vertex some origin reaches, by breadth-first expansion."""
+def reachable(spark: SparkSession, edges: DataFrame, origins: DataFrame, work: str,
+              steps_per_round: int = 4) -> DataFrame:
+    """``(id)`` of every vertex some origin reaches, by breadth-first expansion.
+
+    Each round expands the newly found vertices by up to ``steps_per_round`` edges
+    (deduplicating after every step) and keeps those not seen before.
+    """
     seeds = origins.select(F.col("origin").alias("id")).distinct().withColumn("level", F.lit(0))
     found = write_observed(seeds, f"{work}/level=0", n=F.count(F.lit(1)))["n"]
     edges.select("src", "dst").distinct().write.parquet(f"{work}/edges")
@@ -240,9 +245,15 @@ def reachable(spark: SparkSession, edges: DataFrame, origins: DataFrame, work: s
     k = 0
     while found:
         seen = spark.read.parquet(*[f"{work}/level={i}" for i in range(k + 1)])
-        frontier = spark.read.parquet(f"{work}/level={k}")
-        new = (frontier.join(e, frontier.id == e.src).select(F.col("dst").alias("id")).distinct()
-               .join(seen, "id", "left_anti").withColumn("level", F.lit(k + 1)))
+        cur = spark.read.parquet(f"{work}/level={k}").select("id")
+        steps = []
+        for _ in range(steps_per_round):
+            cur = cur.join(e, cur.id == e.src).select(F.col("dst").alias("id")).distinct()
+            steps.append(cur)
+        new = steps[0]
+        for st in steps[1:]:
+            new = new.unionByName(st)
+        new = new.distinct().join(seen, "id", "left_anti").withColumn("level", F.lit(k + 1))
         found = write_observed(new, f"{work}/level={k + 1}", n=F.count(F.lit(1)))["n"]
         k += 1
     return spark.read.parquet(*[f"{work}/level={i}" for i in range(k + 1)]).select("id")
