@@ -113,3 +113,31 @@ def test_word_count_plan_reads_one_column_and_combines_before_shuffle(spark):
     assert "ReadSchema: struct<value:string>" in plan
     assert "partial_count" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_word_count_stream_survives_restart(spark, tmp_path):
+    import time
+
+    import pyarrow.parquet as pq
+
+    from tessera.streaming.words import current_counts, read_lines_stream, count_words_stream
+
+    table = pq.read_table(f"{data_dir('odd')}/text_lines.parquet")
+    src = tmp_path / "lines"
+    src.mkdir()
+    third = table.num_rows // 3
+    out = work_dir(spark, "test-word-stream")
+
+    def run():
+        count_words_stream(read_lines_stream(spark, str(src), glob="part*.parquet", max_files_per_trigger=1),
+                           out).awaitTermination()
+
+    pq.write_table(table.slice(0, third), str(src / "part1.parquet"))
+    pq.write_table(table.slice(third, third), str(src / "part2.parquet"))
+    run()
+    time.sleep(1.1)
+    pq.write_table(table.slice(2 * third), str(src / "part3.parquet"))
+    run()
+    got = {r.word: r.n for r in current_counts(spark, out).collect()}
+    expected = {r.word: r.n for r in plans.word_count(spark, data_dir("odd")).collect()}
+    assert got == expected
