@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import pairs as ops
 from tessera.session import work_dir
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, stream_location
 from tessera.sources.topic import read_records, write_messages
 from tessera.streaming.averages import current_average_stream as key_snapshots
 from tessera.streaming.averages import running_average_stream
@@ -19,8 +19,8 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_records(spark, data_dir, stream=True, glob="topic_records.parquet",
-                        max_files_per_trigger=max_files_per_trigger)
+    folder, glob = stream_location(spark, data_dir, "topic_records")
+    return read_records(spark, folder, stream=True, glob=glob, max_files_per_trigger=max_files_per_trigger)
 
 
 def distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import is_dir
+
 TABLE_SCHEMAS = {
     # text files as a line reader returns them
     "text_lines": "path string, line_no bigint, value string",
@@ -37,3 +39,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter from which a stream reads a table's files.
+
+    A table stored as one ``<name>.parquet`` file is read from the data folder through a
+    file-name filter; a table stored as a folder of part files is read from that folder.
+    """
+    path = table_path(data_dir, name)
+    if is_dir(spark, path):
+        return path, None
+    return data_dir, f"{name}.parquet"

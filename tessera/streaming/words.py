@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.text import word_count
 from tessera.session import work_dir
-from tessera.sources.tables import TABLE_SCHEMAS
+from tessera.sources.tables import TABLE_SCHEMAS, stream_location
 from tessera.streaming.runner import run_batches
 
 
@@ -45,10 +45,11 @@ def current_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_word_count_stream(spark: SparkSession, data_dir: str, out: str | None = None,
-                          trigger: str = "available_now", max_files_per_trigger: int | None = None,
-                          glob: str | None = "text_lines.parquet") -> DataFrame:
-    """Run (or resume, given the same ``out``) the counting stream and return current counts."""
+                          trigger: str = "available_now", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run (or resume, given the same ``out``) the counting stream over a data folder's
+    ``text_lines`` table and return the current counts."""
     out = out or work_dir(spark, "word-count-stream")
-    q = count_words_stream(read_lines_stream(spark, data_dir, glob, max_files_per_trigger), out, trigger)
+    folder, glob = stream_location(spark, data_dir, "text_lines")
+    q = count_words_stream(read_lines_stream(spark, folder, glob, max_files_per_trigger), out, trigger)
     q.awaitTermination()
     return current_counts(spark, out)

@@ -153,3 +153,12 @@ def test_strict_parsing_fails_on_malformed(spark):
     assert ops.parse_pairs(records(spark, ["p,1", "q,2"]), on_error="fail").count() == 2
     with pytest.raises(Exception):
         ops.parse_pairs(records(spark, ["p,1", "p,x"]), on_error="fail").collect()
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark):
+    folder = work_dir(spark, "test-topic-folder")
+    spark.read.parquet(f"{data_dir('odd')}/topic_records.parquet").repartition(3) \
+        .write.parquet(f"{folder}/topic_records.parquet")
+    streamed = sorted(plans.running_average_stream_job(spark, folder).collect())
+    batch = sorted(plans.running_average(spark, data_dir("odd")).select("seq", "key", "mean").collect())
+    assert streamed == batch
