@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 from decimal import Decimal
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -58,12 +59,12 @@ def _new_records(pdf: pd.DataFrame, marks: dict) -> pd.DataFrame:
     """Rows not seen before, in seq order; ``marks`` is updated to the new high offsets."""
     pdf = pdf.sort_values(["seq", "offset"], kind="stable").reset_index(drop=True)
     part = pdf["topic"].astype(str) + "\u0000" + pdf["partition"].astype(str)
-    prior = pdf.groupby(part, sort=False)["offset"].transform(lambda s: s.cummax().shift(1))
-    floor = part.map(lambda p: marks.get(p, -1)).astype("int64")
-    prior = prior.fillna(-1).astype("int64")
+    by_part = pdf["offset"].groupby(part, sort=False)
+    prior = by_part.cummax().groupby(part, sort=False).shift(1).fillna(-1).astype("int64")
+    floor = part.map(marks).fillna(-1).astype("int64")
     keep = pdf["offset"].to_numpy() > np.maximum(prior.to_numpy(), floor.to_numpy())
     fresh = pdf[keep]
-    for p, off in fresh.groupby(part[keep], sort=False)["offset"].max().items():
+    for p, off in fresh["offset"].groupby(part[keep], sort=False).max().items():
         marks[p] = int(max(off, marks.get(p, -1)))
     return fresh
 
@@ -71,11 +72,8 @@ def _new_records(pdf: pd.DataFrame, marks: dict) -> pd.DataFrame:
 def _accumulate(fresh: pd.DataFrame, total: Decimal, n: int):
     """Running (count, exact sum) after each accepted row, starting from the state."""
     good = fresh[fresh["ok"].astype(bool)]
-    sums = []
-    acc = total
-    for x in good["x"]:
-        acc += Decimal(x)
-        sums.append(acc)
+    sums = list(accumulate(map(Decimal, good["x"]), initial=total))[1:]
+    acc = sums[-1] if sums else total
     counts = n + np.arange(1, len(good) + 1, dtype="int64")
     return good, counts, sums, acc, n + len(good)
 
