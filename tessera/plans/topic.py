@@ -62,12 +62,14 @@ def publish_pairs(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def running_average_stream_job(spark: SparkSession, data_dir: str, out: str | None = None,
-                               trigger: str = "available_now", max_files_per_trigger: int | None = None) -> DataFrame:
+                               trigger: str = "available_now", max_files_per_trigger: int | None = 16) -> DataFrame:
     """Stream the topic, emitting each accepted record's running mean; return the sink.
 
     Output lands in ``<out>/means``, with an ``accepted`` flag (rejects keep their
     coordinates and raw payload); state and progress live in
     ``<out>/checkpoint``. Calling again with the same ``out`` resumes where it stopped.
+    Micro-batches take at most ``max_files_per_trigger`` files, which bounds how many
+    records of one key a state update handles at once.
     """
     out = out or work_dir(spark, "running-average")
     q = run_stream(running_average_stream(_stream(spark, data_dir, max_files_per_trigger)),
@@ -89,7 +91,7 @@ def read_stream_rejects(spark: SparkSession, out: str) -> DataFrame:
 
 
 def current_average_stream(spark: SparkSession, data_dir: str, out: str | None = None,
-                           trigger: str = "available_now", max_files_per_trigger: int | None = None) -> DataFrame:
+                           trigger: str = "available_now", max_files_per_trigger: int | None = 16) -> DataFrame:
     """Latest count and mean per key, maintained by a checkpointed stream.
 
     The stream appends one snapshot per key and batch; the current table is each key's

@@ -9,7 +9,10 @@ row is emitted per accepted record (the mean up to and including it), and malfor
 records are emitted once as rejects with their coordinates.
 
 The state survives a stop: restarting from the same checkpoint folder resumes with the
-sums, counts and offset marks of the last committed batch.
+sums, counts and offset marks of the last committed batch. A key's records of one
+micro-batch are handled together (they must be, to be taken in ``seq`` order), so the
+source should bound the micro-batch size (for files, ``maxFilesPerTrigger``); a hot key
+then costs at most one batch's share of memory in one task.
 """
 
 from __future__ import annotations

@@ -45,7 +45,7 @@ def current_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_word_count_stream(spark: SparkSession, data_dir: str, out: str | None = None,
-                          trigger: str = "available_now", max_files_per_trigger: int | None = None) -> DataFrame:
+                          trigger: str = "available_now", max_files_per_trigger: int | None = 16) -> DataFrame:
     """Run (or resume, given the same ``out``) the counting stream over a data folder's
     ``text_lines`` table and return the current counts."""
     out = out or work_dir(spark, "word-count-stream")
