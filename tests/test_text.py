@@ -141,3 +141,15 @@ def test_word_count_stream_survives_restart(spark, tmp_path):
     got = {r.word: r.n for r in current_counts(spark, out).collect()}
     expected = {r.word: r.n for r in plans.word_count(spark, data_dir("odd")).collect()}
     assert got == expected
+
+
+def test_read_lines_from_text_files(spark, tmp_path):
+    from tessera.sources.text import read_lines
+
+    # Made-up text for the test.
+    (tmp_path / "a.txt").write_text("one two two\nthree\n")
+    (tmp_path / "b.txt").write_text("two\tTwo\n\n")
+    lines = read_lines(spark, str(tmp_path))
+    assert lines.count() == 4
+    assert {r.path.rsplit("/", 1)[-1] for r in lines.collect()} == {"a.txt", "b.txt"}
+    assert counts(ops.word_count(lines)) == {"one": 1, "two": 3, "three": 1, "Two": 1}
