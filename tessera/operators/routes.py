@@ -156,13 +156,11 @@ def shortest_distances(spark: SparkSession, edges: DataFrame, origins: DataFrame
 
 def predecessors(state: DataFrame, edges: DataFrame, per_origin: bool = True) -> DataFrame:
     """``(origin, id, pred)`` for every reached vertex other than a route's start."""
-    u = state.select(F.col("origin").alias("u_origin"), F.col("id").alias("src"),
-                     F.col("dist").alias("du"), F.col("hops").alias("hu"))
-    v = state.select(F.col("origin"), F.col("id").alias("dst"), F.col("dist").alias("dv"), F.col("hops").alias("hv"))
-    via = edges.join(u, "src").join(v, "dst").where(
-        (F.col("u_origin") == F.col("origin"))
-        & (F.col("du") + F.col("weight") == F.col("dv"))
-        & (F.col("hu") + 1 == F.col("hv"))
+    u = state.select("origin", F.col("id").alias("src"), F.col("dist").alias("du"), F.col("hops").alias("hu"))
+    v = state.select("origin", F.col("id").alias("dst"), F.col("dist").alias("dv"), F.col("hops").alias("hv"))
+    # Both ends must belong to the same route tree, so the origin is part of the join key.
+    via = edges.join(u, "src").join(v, ["dst", "origin"]).where(
+        (F.col("du") + F.col("weight") == F.col("dv")) & (F.col("hu") + 1 == F.col("hv"))
     )
     best = via.groupBy("origin", F.col("dst").alias("id")).agg(F.max(F.struct("du", (-F.col("src")).alias("neg"))).alias("b"))
     return best.select("origin", "id", (-F.col("b.neg")).alias("pred"))
