@@ -4,12 +4,13 @@ Edges are walked in either direction. At each step a walk takes, among the edges
 its current vertex whose other end it has not visited, the one with the least
 ``(weight, other end, src, dst)``, and stops when none is left.
 
-A single walk is sequential, so the parallelism comes from advancing all walks together:
-each round joins the active walks (one row each, carrying the visited ids) to the
-adjacency of their current vertices and keeps the greedy choice per walk with a
-``min(struct)`` aggregate, which Spark combines partially before the shuffle; a round
-chains several such steps in one query before writing. Finished walks drop out; the loop ends when none is active. Each round is
-written to the work folder and read back, cutting the lineage.
+A single walk is sequential, so the parallelism comes from advancing all walks together.
+Each vertex's lightest edges are precomputed as a short sorted list; a step joins every
+walk (one row each, carrying its visited ids) to the list of its current vertex and takes
+the first unvisited entry, which needs no shuffle. When a list cut short runs out, that
+walk's next step is taken exactly from all its edges with a join and a per-walk minimum.
+A round chains several steps in one query and is written to the work folder and read
+back, cutting the lineage.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.common import top_n_per_group
 from tessera.session import write_observed
 
 
@@ -70,30 +72,92 @@ def _advance(active: DataFrame, adj: DataFrame, steps: int) -> DataFrame:
     return w.select("origin", "step", "id", "seen", "moves", F.col("moving").alias("active"))
 
 
+def choice_lists(edges: DataFrame, origins: DataFrame, k: int) -> DataFrame:
+    """``(id, opts, truncated)``: each room's ``k`` lightest incident edges, sorted.
+
+    ``opts`` is ordered by ``(weight, neighbour, src, dst)`` and ``truncated`` tells that
+    the room has more than ``k`` edges. The ranking runs in salted phases, so a room with
+    a very large degree is never ranked in one task, and lists never exceed ``k``
+    entries. Origins without edges get an empty list, so every room a walk can stand on
+    has exactly one row.
+    """
+    ranked = top_n_per_group(adjacency(edges), ["id"],
+                             [F.col("weight"), F.col("neighbour"), F.col("src"), F.col("dst")], k + 1)
+    entry = F.struct("weight", "neighbour", "src", "dst")
+    lists = ranked.groupBy("id").agg(F.array_sort(F.collect_list(entry)).alias("all"))
+    lists = lists.select("id", F.slice("all", 1, k).alias("opts"), (F.size("all") > k).alias("truncated"))
+    bare = origins.select(F.col("origin").alias("id")).distinct().join(lists, "id", "left_anti").select(
+        "id", F.array().cast(lists.schema["opts"].dataType).alias("opts"), F.lit(False).alias("truncated"))
+    return lists.unionByName(bare)
+
+
+def _advance_by_lists(walking: DataFrame, lists: DataFrame, steps: int) -> DataFrame:
+    """Advance walks up to ``steps`` steps using the per-room choice lists, with no shuffle.
+
+    Each step joins every walk to the list of the room it stands on (one row per room, so
+    no walk is duplicated) and takes the first entry leading to an unvisited room. A walk
+    with no such entry is stuck, unless the list was cut short, in which case it stalls
+    and its next step is taken exactly from all edges.
+    """
+    w = walking
+    for _ in range(steps):
+        j = w.join(lists.withColumnRenamed("id", "at"), w.id == F.col("at"))
+        free = F.filter("opts", lambda x: ~F.array_contains(F.col("seen"), x["neighbour"]))
+        j = j.withColumn("pick", F.get(free, 0))
+        pick = F.col("pick")
+        going = F.col("status") == "moving"
+        moved = going & pick.isNotNull()
+        status = (F.when(moved, "moving").when(going & F.col("truncated"), "stalled")
+                  .when(going, "stuck").otherwise(F.col("status")))
+        move = F.struct((F.col("step") + 1).alias("step"), pick["neighbour"].alias("id"), pick["src"].alias("src"),
+                        pick["dst"].alias("dst"), pick["weight"].alias("weight"))
+        w = j.select(
+            "origin",
+            F.when(moved, F.col("step") + 1).otherwise(F.col("step")).alias("step"),
+            F.when(moved, pick["neighbour"]).otherwise(F.col("id")).alias("id"),
+            F.when(moved, F.array_append("seen", pick["neighbour"])).otherwise(F.col("seen")).alias("seen"),
+            F.when(moved, F.array_append("moves", move)).otherwise(F.col("moves")).alias("moves"),
+            status.alias("status"))
+    return w
+
+
 def greedy_walks(spark: SparkSession, edges: DataFrame, origins: DataFrame, work: str,
-                 steps_per_round: int = 8) -> DataFrame:
+                 steps_per_round: int = 8, list_size: int = 16) -> DataFrame:
     """``(origin, step, id, src, dst, weight)``: every step of every walk (step 0 has null edge).
 
-    Each round advances all active walks by up to ``steps_per_round`` steps (see
-    :func:`_advance`); round ``k`` stores, per walk, the steps it took, the room it
-    reached and its visited ids. A walk that took fewer steps than allowed is stuck.
+    Each round advances all moving walks by up to ``steps_per_round`` steps through the
+    per-room choice lists (the ``list_size`` lightest edges of each room); a walk that
+    exhausted a cut-short list takes its next step exactly from all edges (see
+    :func:`_advance`) at the start of the next round. Round ``k`` stores, per walk, the
+    steps taken so far in that round, the room reached, the visited ids and the status.
     """
     adjacency(edges).write.parquet(f"{work}/adjacency")
     adj = spark.read.parquet(f"{work}/adjacency")
     start = origins.select("origin").distinct()
+    choice_lists(edges, start, list_size).write.parquet(f"{work}/lists")
+    lists = spark.read.parquet(f"{work}/lists")
     first = start.select(
         "origin", F.lit(0).alias("step"), F.col("origin").alias("id"), F.array(F.col("origin")).alias("seen"),
         F.array(F.struct(F.lit(0).alias("step"), F.col("origin").alias("id"), F.lit(None).cast("long").alias("src"),
                          F.lit(None).cast("long").alias("dst"), F.lit(None).cast("double").alias("weight"))
                 ).cast(f"array<{MOVE}>").alias("moves"),
-        F.lit(True).alias("active"))
-    running = write_observed(first, f"{work}/rounds/round=0", n=F.count(F.lit(1)))["n"]
+        F.lit("moving").alias("status"))
+    counts = write_observed(first, f"{work}/rounds/round=0", going=F.count(F.lit(1)), stalled=F.lit(0))
     k = 0
-    while running:
-        active = spark.read.parquet(f"{work}/rounds/round={k}").where("active").select("origin", "step", "id", "seen")
-        nxt = _advance(active, adj, steps_per_round)
-        running = write_observed(nxt, f"{work}/rounds/round={k + 1}",
-                                 n=F.sum(F.col("active").cast("int")))["n"]
+    while counts["going"]:
+        prev = spark.read.parquet(f"{work}/rounds/round={k}")
+        walking = prev.where(F.col("status") == "moving").select(
+            "origin", "step", "id", "seen", F.array().cast(f"array<{MOVE}>").alias("moves"), "status")
+        if counts["stalled"]:
+            stalled = prev.where(F.col("status") == "stalled").select("origin", "step", "id", "seen")
+            exact = _advance(stalled, adj, 1).select(
+                "origin", "step", "id", "seen", "moves",
+                F.when(F.col("active"), "moving").otherwise("stuck").alias("status"))
+            walking = walking.unionByName(exact)
+        nxt = _advance_by_lists(walking, lists, steps_per_round)
+        counts = write_observed(nxt, f"{work}/rounds/round={k + 1}",
+                                going=F.sum(F.col("status").isin("moving", "stalled").cast("int")),
+                                stalled=F.sum((F.col("status") == "stalled").cast("int")))
         k += 1
     taken = spark.read.parquet(f"{work}/rounds").select("origin", F.explode("moves").alias("m"))
     return taken.select("origin", F.col("m.step").cast("int").alias("step"), F.col("m.id").alias("id"),

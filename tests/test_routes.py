@@ -247,3 +247,13 @@ def test_closures_never_shorten_a_route(spark):
     before = {(r.origin, r.id): r.dist for r in plans.routes_from_exits(spark, d).collect()}
     after = plans.routes_avoiding_closures(spark, d).collect()
     assert after and all(r.dist >= before[(r.origin, r.id)] for r in after)
+
+
+def test_walks_with_cut_short_choice_lists(spark):
+    valid = small_graph(spark, EDGES).edges
+    origins = spark.createDataFrame([(o,) for o in WALKS], "origin long")
+    w = walks.greedy_walks(spark, valid, origins, work_dir(spark, "test-walk-lists"), steps_per_round=3, list_size=1)
+    got = {}
+    for r in sorted(w.collect(), key=lambda r: (r.origin, r.step)):
+        got.setdefault(r.origin, []).append(r.id)
+    assert got == WALKS
