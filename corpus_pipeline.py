@@ -40,7 +40,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def trimmed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages of 200 bytes or more that occur more than once."""
     trimmed = without_repeats(docs, carry=("lang", "source"))
-    text = F.regexp_replace(F.decode("kept", "UTF-8"), "�", "")  # halves of characters at the cuts
+    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")  # halves of characters at the cuts
     return trimmed.select("doc_id", text.alias("text"), "lang", "source", F.length(text).cast("long").alias("n_chars"))
 
 
