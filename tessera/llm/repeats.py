@@ -36,7 +36,7 @@ ANCHOR = 16
 REACH = LENGTH - ANCHOR  # farthest an anchor lies behind the start of its string
 SEGMENT = 1 << 22  # longer texts are read in overlapping parts
 GROUP_RUNS = 40_000  # runs sorted together, about 16 MB
-MOST_RUNS = 1000  # different runs around one anchor before it is split by string
+MOST_RUNS = 40_000  # different runs around one anchor that still fit one sort; beyond, it is split by string
 
 RUNS = "anchor long, run long, key long, start long, n int, lead int"
 
