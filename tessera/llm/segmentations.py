@@ -27,9 +27,9 @@ from tessera.llm.words import mix, running_sums, small_groups, span_hashes
 
 SAMPLES = 2
 SMOOTHING = 0.5  # exponent on piece probabilities; lower values sample more evenly
-GROUP_CHARS = 1 << 22
-HEAD = 128  # units of a text in which later samples can branch off; longer if the text is predictable
-FAR = 45.0  # nats below the best beyond which noise from 53-bit numbers cannot reach
+GROUP_CHARS = 1 << 22  # texts that share one lattice; words repeated among them are built once
+HEAD = 64  # units of a text in which later samples can branch off; longer if the text is predictable
+FAR = 30.0  # nats below the best beyond which noise from 32-bit numbers cannot reach
 FILTER = 1 << 20
 
 OUTPUT = "doc_id long, sample int, ids array<int>, log_prob double, log_inclusion double"
@@ -55,13 +55,16 @@ class Pieces:
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(normal)[order]
         self.scores = SMOOTHING * np.log(weight / weight.sum())[order]
-        self.filter = np.zeros(FILTER, dtype=bool)
-        self.filter[(hashes % np.uint64(FILTER)).astype(np.int64)] = True
+        self.slot = np.full(FILTER, -1, dtype=np.int32)
+        self.slot[(self.hashes % np.uint64(FILTER)).astype(np.int64)] = np.arange(len(self.hashes))
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of ``hashes`` are pieces, and their places in the table."""
-        maybe = np.flatnonzero(self.filter[(hashes % np.uint64(FILTER)).astype(np.int64)])
-        at = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
+        at = self.slot[(hashes % np.uint64(FILTER)).astype(np.int64)]
+        maybe = np.flatnonzero(at >= 0)
+        at = at[maybe]
+        other = np.flatnonzero(self.hashes[at] != hashes[maybe])  # no piece, or one that shares a slot
+        at[other] = np.minimum(np.searchsorted(self.hashes, hashes[maybe[other]]), len(self.hashes) - 1)
         hit = self.hashes[at] == hashes[maybe]
         return maybe[hit], at[hit]
 
@@ -92,8 +95,8 @@ class Lattice:
         alone = np.flatnonzero(~has_char[char])  # bytes of characters without a piece
         starts.append(alone), lengths.append(np.ones(len(alone), dtype=np.int64))
         ids.append(pieces.bytes[data[alone]]), scores.append(np.full(len(alone), pieces.byte_score))
-        start, length, self.piece, score = map(np.concatenate, (starts, lengths, ids, scores))
-        order = np.lexsort((-length, start))
+        start, length, self.piece, score = (np.concatenate(x[::-1]) for x in (starts, lengths, ids, scores))
+        order = np.argsort(start, kind="stable")  # merges runs that are in order; longer pieces come first
         start, length, self.piece, score = start[order], length[order], self.piece[order], score[order]
         self.next = start + length
         self.last = self.next == end[start]
@@ -103,7 +106,7 @@ class Lattice:
         self.logp = np.zeros(len(start))
         mass = np.full(n + 1, -np.inf)
         distance = (end - at)[start]
-        order = np.argsort(distance, kind="stable")
+        order = np.argsort(distance.astype(np.int16) if n and distance.max(initial=0) < 1 << 15 else distance, kind="stable")
         bounds = np.flatnonzero(np.diff(distance[order], prepend=-1))
         for low, high in zip(bounds, np.append(bounds[1:], len(order))):
             e = order[low:high]
@@ -123,7 +126,7 @@ class Lattice:
 
 def _uniform(key: np.ndarray) -> np.ndarray:
     """Numbers strictly between 0 and 1 from hashed keys."""
-    return ((mix(key) >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
+    return ((mix(key) >> np.uint64(32)).astype(np.float64) + 0.5) * 2.0**-32
 
 
 def _follow(lattice: Lattice, units: np.ndarray, limits: np.ndarray, seeds: np.ndarray, doc, place, node, log_prob, top, round_no, head):
@@ -187,7 +190,7 @@ def _follow(lattice: Lattice, units: np.ndarray, limits: np.ndarray, seeds: np.n
         who, t, edge, noise, best = map(np.concatenate, zip(*passed))
         b, pos = branch[who], begin[who] + t
         prefix = log_prob[b] + sums[pos] - sums[firsts[b]]
-        close = prefix > top[b] - FAR - 40
+        close = prefix > top[b] - FAR
         who, edge, noise, best, b, pos, prefix = (x[close] for x in (who, edge, noise, best, b, pos, prefix))
         with np.errstate(divide="ignore", over="ignore"):
             v = top[b] - (prefix + noise) + np.log1p(-np.exp(noise - best))
@@ -237,7 +240,8 @@ def sample_group(texts: list[str | None], keys: list[int | None], pieces: Pieces
         rows = np.concatenate(queue, axis=1)
         rows = rows[:, np.lexsort((-rows[6], rows[0]))]
         first = np.flatnonzero(np.diff(rows[0], prepend=-1))
-        best, queue = rows[:, first], [np.delete(rows, first, axis=1)]
+        rank = np.arange(rows.shape[1]) - np.repeat(first, np.diff(np.append(first, rows.shape[1])))
+        best, queue = rows[:, first], [rows[:, (rank > 0) & (rank <= samples - round_no)]]  # no more can be needed
         if round_no == samples - 1 or not len(first):
             break
         doc, top, log_prob = best[0].astype(np.int64), best[6], best[5]
