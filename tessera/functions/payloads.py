@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
-# Exact type for sums of payload numbers, so totals do not depend on summation order.
-EXACT_TYPE = "decimal(38,12)"
+# A number is summed in two parts: an exact decimal of up to 15 integer and 12 fraction digits,
+# whose total does not depend on the order, and the double that this leaves over. The second part
+# is zero for everyday numbers and carries those too large or too small for the first.
+EXACT_TYPE = "decimal(27,12)"
+EXACT_LIMIT = 1e15
 
 
 def _col(c: Column | str) -> Column:
@@ -42,8 +45,14 @@ def payload_number(payload: Column | str) -> Column:
 
 
 def exact(value: Column | str) -> Column:
-    """A parsed number as an exact decimal (its shortest decimal form)."""
-    return _col(value).cast(EXACT_TYPE)
+    """The part of a parsed number that is summed as an exact decimal."""
+    x = _col(value)
+    return F.when(F.abs(x) < EXACT_LIMIT, x).otherwise(0.0).cast(EXACT_TYPE)
+
+
+def remainder(value: Column | str) -> Column:
+    """What :func:`exact` leaves over, as a double."""
+    return _col(value) - exact(value).cast("double")
 
 
 def number_text(value: Column | str) -> Column:

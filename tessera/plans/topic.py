@@ -63,13 +63,12 @@ def publish_pairs(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def running_average_stream_job(spark: SparkSession, data_dir: str, out: str | None = None,
                                trigger: str = "available_now", max_files_per_trigger: int | None = 16) -> DataFrame:
-    """Stream the topic, emitting each accepted record's running mean; return the sink.
+    """Stream the topic and return each accepted record's running mean.
 
-    Output lands in ``<out>/means``, with an ``accepted`` flag (rejects keep their
-    coordinates and raw payload); state and progress live in
-    ``<out>/checkpoint``. Calling again with the same ``out`` resumes where it stopped.
-    Micro-batches take at most ``max_files_per_trigger`` files, which bounds how many
-    records of one key a state update handles at once.
+    Distinct records land in ``<out>/means`` with an ``accepted`` flag (rejects keep their
+    coordinates and raw payload); state and progress live in ``<out>/checkpoint``. Calling
+    again with the same ``out`` resumes where it stopped. The result is the same however the
+    topic is split into batches; ``max_files_per_trigger`` only bounds their size.
     """
     out = out or work_dir(spark, "running-average")
     q = run_stream(running_average_stream(_stream(spark, data_dir, max_files_per_trigger)),
@@ -79,9 +78,9 @@ def running_average_stream_job(spark: SparkSession, data_dir: str, out: str | No
 
 
 def read_means(spark: SparkSession, out: str) -> DataFrame:
-    """The accepted running means a stream job has committed so far."""
-    means = spark.read.parquet(f"{out}/means")
-    return means.where(F.col("accepted")).select("seq", "key", "mean")
+    """Running means, in send order, over the accepted records a stream job has committed so far."""
+    pairs = spark.read.parquet(f"{out}/means").where(F.col("accepted")).select("seq", "key", "value")
+    return ops.running_average(pairs).select("seq", "key", "mean")
 
 
 def read_stream_rejects(spark: SparkSession, out: str) -> DataFrame:
@@ -94,8 +93,8 @@ def current_average_stream(spark: SparkSession, data_dir: str, out: str | None =
                            trigger: str = "available_now", max_files_per_trigger: int | None = 16) -> DataFrame:
     """Latest count and mean per key, maintained by a checkpointed stream.
 
-    The stream appends one snapshot per key and batch; the current table is each key's
-    latest snapshot.
+    The stream appends what each batch adds to a key's count and sum; the current table is
+    their total.
     """
     out = out or work_dir(spark, "current-average")
     q = run_stream(key_snapshots(_stream(spark, data_dir, max_files_per_trigger)),
@@ -105,9 +104,10 @@ def current_average_stream(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def read_current(spark: SparkSession, out: str) -> DataFrame:
-    snaps = spark.read.parquet(f"{out}/snapshots")
-    latest = snaps.groupBy("key").agg(F.max_by(F.struct("n", "mean"), "last_seq").alias("s"))
-    return latest.select("key", "s.n", "s.mean")
+    """Each key's count and mean, from what all committed batches added."""
+    added = spark.read.parquet(f"{out}/snapshots")
+    total = F.sum("total").cast("double") + F.sum("rest")
+    return added.groupBy("key").agg(F.sum("n").alias("n"), (total / F.sum("n")).alias("mean"))
 
 
 DISTINCT_CTE = """d AS (SELECT * FROM topic_records QUALIFY row_number() OVER

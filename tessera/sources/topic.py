@@ -29,6 +29,12 @@ def read_records(spark: SparkSession, path: str, stream: bool = False, max_files
     return reader.parquet(path)
 
 
+def header_sequence() -> F.Column:
+    """The producer sequence in the ``headers`` array, or the offset where no header holds it."""
+    header = F.get(F.filter("headers", lambda h: h["key"] == "seq"), F.lit(0))
+    return F.coalesce(F.conv(F.hex(header["value"]), 16, 10).cast("long"), F.col("offset"))
+
+
 def read_kafka(spark: SparkSession, servers: str, topic: str, stream: bool = True, **options) -> DataFrame:
     """Records of a Kafka topic with the record columns.
 
@@ -41,10 +47,8 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, stream: bool = Tru
     for k, v in options.items():
         reader = reader.option(k, v)
     raw = reader.load()
-    header = F.filter("headers", lambda h: h["key"] == "seq")
-    seq = F.coalesce(F.conv(F.hex(header[0]["value"]), 16, 10).cast("long"), F.col("offset"))
     return raw.select(
-        seq.alias("seq"), "topic", "partition", "offset", F.col("timestamp").alias("ts"),
+        header_sequence().alias("seq"), "topic", "partition", "offset", F.col("timestamp").alias("ts"),
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
     )
 

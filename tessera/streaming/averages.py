@@ -1,25 +1,19 @@
-"""Running means over a stream of ``key,number`` records, with checkpointed per-key state.
-
-The stream is grouped by payload key and handled by ``applyInPandasWithState``. Per key
-the state holds the exact running sum, the count, and, per topic partition, the highest
-offset already seen. A topic partition is an ordered log, so a record whose offset is not
-above that mark is a redelivery and is skipped: duplicate removal needs no state per
-record. Within a micro-batch a key's records are processed in ``seq`` order; one output
-row is emitted per accepted record (the mean up to and including it), and malformed
-records are emitted once as rejects with their coordinates.
-
-The state survives a stop: restarting from the same checkpoint folder resumes with the
-sums, counts and offset marks of the last committed batch. A key's records of one
-micro-batch are handled together (they must be, to be taken in ``seq`` order), so the
-source should bound the micro-batch size (for files, ``maxFilesPerTrigger``); a hot key
-then costs at most one batch's share of memory in one task.
+"""Means over a stream of ``key,number`` records that may arrive in any order and more than once.
+
+A record is identified by its coordinates. Per topic partition and block of offsets, checkpointed
+state marks every offset seen, one bit each, so a record counts once however batches are split and
+wherever the stream stops and resumes. Grouping by offset block instead of payload key also keeps a
+hot key spread over many tasks, and bounds both the state and the records that one call handles.
+
+What a stream emits never has to be taken back: new records, or per key the count and sum they add.
+Running means follow send order, and a record arriving late changes the means after it; they are
+therefore taken over the emitted records when they are read.
 """
 
 from __future__ import annotations
 
-import json
-from decimal import Decimal
-from itertools import accumulate
+from collections.abc import Iterator
+from decimal import Context, Decimal
 
 import numpy as np
 import pandas as pd
@@ -27,105 +21,82 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tessera.functions.payloads import exact, payload_key, payload_number
+from tessera.functions.payloads import exact, payload_key, payload_number, remainder
 
-STATE_SCHEMA = "total string, n long, marks string"
+OFFSETS = 1 << 16  # per block: 8 KB of state
+
+STATE_SCHEMA = "seen binary"
 
 RECORD_OUTPUT = (
-    "seq long, key string, n long, mean double, accepted boolean, "
-    "topic string, partition int, offset long, payload string"
+    "seq long, key string, value double, accepted boolean, topic string, partition int, offset long, payload string"
 )
 
-KEY_OUTPUT = "key string, n long, mean double, last_seq long"
+KEY_OUTPUT = "key string, n long, total decimal(38,12), rest double"
+
+_SUMS = Context(prec=60)
 
 
 def prepared(records: DataFrame, payload: str = "value") -> DataFrame:
-    """Columns the state functions read; ``gkey`` is the raw first field (null payloads: null)."""
+    """Columns the state functions read; ``pkey`` and ``number`` are null for malformed payloads."""
     number = payload_number(payload)
     return records.select(
-        "seq", "topic", "partition", "offset",
-        F.col(payload).alias("payload"),
-        F.substring_index(payload, ",", 1).alias("gkey"),
+        "seq", "topic", "partition", "offset", F.floor(F.col("offset") / OFFSETS).alias("block"),
+        F.col(payload).alias("payload"), payload_key(payload).alias("pkey"), number.alias("number"),
+        exact(number).cast("string").alias("whole"), remainder(number).alias("rest"),
         (payload_key(payload).isNotNull() & number.isNotNull()).alias("ok"),
-        exact(number).cast("string").alias("x"),
     )
 
 
-def _load(state) -> tuple[Decimal, int, dict]:
-    if state.exists:
-        total, n, marks = state.get
-        return Decimal(total), int(n), json.loads(marks)
-    return Decimal(0), 0, {}
-
-
-def _new_records(pdf: pd.DataFrame, marks: dict) -> pd.DataFrame:
-    """Rows not seen before, in seq order; ``marks`` is updated to the new high offsets."""
-    pdf = pdf.sort_values(["seq", "offset"], kind="stable").reset_index(drop=True)
-    part = pdf["topic"].astype(str) + "\u0000" + pdf["partition"].astype(str)
-    by_part = pdf["offset"].groupby(part, sort=False)
-    prior = by_part.cummax().groupby(part, sort=False).shift(1).fillna(-1).astype("int64")
-    floor = part.map(marks).fillna(-1).astype("int64")
-    keep = pdf["offset"].to_numpy() > np.maximum(prior.to_numpy(), floor.to_numpy())
-    fresh = pdf[keep]
-    for p, off in fresh["offset"].groupby(part[keep], sort=False).max().items():
-        marks[p] = int(max(off, marks.get(p, -1)))
-    return fresh
-
-
-def _accumulate(fresh: pd.DataFrame, total: Decimal, n: int):
-    """Running (count, exact sum) after each accepted row, starting from the state."""
-    good = fresh[fresh["ok"].astype(bool)]
-    sums = list(accumulate(map(Decimal, good["x"]), initial=total))[1:]
-    acc = sums[-1] if sums else total
-    counts = n + np.arange(1, len(good) + 1, dtype="int64")
-    return good, counts, sums, acc, n + len(good)
-
-
-def running_means_state(key, batches, state):
-    """State function: one output row per new record of this key, in seq order."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    total, n, marks = _load(state)
-    fresh = _new_records(pdf, marks)
-    good, counts, sums, total, n = _accumulate(fresh, total, n)
-    means = np.array([float(s) for s in sums], dtype="float64") / np.maximum(counts, 1)
-    accepted = pd.DataFrame({
-        "seq": good["seq"].astype("int64"), "key": good["gkey"], "n": counts, "mean": means,
-        "accepted": True, "topic": good["topic"], "partition": good["partition"].astype("int32"),
-        "offset": good["offset"].astype("int64"), "payload": None,
-    })
-    bad = fresh[~fresh["ok"].astype(bool)]
-    rejected = pd.DataFrame({
-        "seq": bad["seq"].astype("int64"), "key": bad["gkey"], "n": None, "mean": None,
-        "accepted": False, "topic": bad["topic"], "partition": bad["partition"].astype("int32"),
-        "offset": bad["offset"].astype("int64"), "payload": bad["payload"],
-    })
-    state.update((str(total), n, json.dumps(marks)))
-    parts = [f.astype({"n": "Int64", "mean": "float64"}) for f in (accepted, rejected) if len(f)]
-    if parts:
-        yield pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
-
-
-def key_means_state(key, batches, state):
-    """State function: one row per key and batch with its latest count and mean."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    total, n, marks = _load(state)
-    fresh = _new_records(pdf, marks)
-    good, counts, sums, total, n = _accumulate(fresh, total, n)
-    state.update((str(total), n, json.dumps(marks)))
-    if len(good):
-        yield pd.DataFrame({"key": [good["gkey"].iloc[0]], "n": [n], "mean": [float(total) / n],
-                            "last_seq": [int(good["seq"].iloc[-1])]})
+def _new_records(batches: Iterator[pd.DataFrame], state) -> pd.DataFrame:
+    """Records of one offset block not seen before; the state marks them as seen."""
+    seen = np.unpackbits(np.frombuffer(state.get[0], dtype=np.uint8)) if state.exists else np.zeros(OFFSETS, dtype=np.uint8)
+    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("offset")
+    place = rows["offset"].to_numpy() % OFFSETS
+    new = rows[seen[place] == 0]
+    seen[place] = 1
+    state.update((np.packbits(seen).tobytes(),))
+    return new
+
+
+def emit_records(key, batches, state) -> Iterator[pd.DataFrame]:
+    """State function: every new record once, malformed ones with their payload."""
+    new = _new_records(batches, state)
+    if len(new):
+        ok = new["ok"].astype(bool)
+        yield pd.DataFrame({
+            "seq": new["seq"], "key": new["pkey"], "value": new["number"], "accepted": ok, "topic": new["topic"],
+            "partition": new["partition"], "offset": new["offset"], "payload": new["payload"].where(~ok, None),
+        })
+
+
+def emit_increments(key, batches, state) -> Iterator[pd.DataFrame]:
+    """State function: per payload key the count and sum that new records add."""
+    new = _new_records(batches, state)
+    new = new[new["ok"].astype(bool)]
+    if len(new):
+        sums = new.groupby("pkey").agg(n=("seq", "size"), total=("whole", sum_exactly), rest=("rest", "sum"))
+        yield sums.rename_axis("key").reset_index()
+
+
+def sum_exactly(values) -> Decimal:
+    """The sum of decimal texts without rounding."""
+    total = Decimal(0)
+    for v in values:
+        total = _SUMS.add(total, Decimal(v))
+    return total
+
+
+def _by_offset_block(records: DataFrame, payload: str, function, output: str) -> DataFrame:
+    return prepared(records, payload).groupBy("topic", "partition", "block").applyInPandasWithState(
+        function, output, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def running_average_stream(records: DataFrame, payload: str = "value") -> DataFrame:
-    """Per-record running means (and rejects) of a record stream; see the module docstring."""
-    return prepared(records, payload).groupBy("gkey").applyInPandasWithState(
-        running_means_state, RECORD_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    """The distinct records of a stream, parsed, from which running means are read."""
+    return _by_offset_block(records, payload, emit_records, RECORD_OUTPUT)
 
 
 def current_average_stream(records: DataFrame, payload: str = "value") -> DataFrame:
-    """Per-key snapshots ``(key, n, mean, last_seq)``, one per key touched by a batch."""
-    return prepared(records, payload).groupBy("gkey").applyInPandasWithState(
-        key_means_state, KEY_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    """``(key, n, total, rest)``: what each batch adds to the count and sum of a key."""
+    return _by_offset_block(records, payload, emit_increments, KEY_OUTPUT)

@@ -13,7 +13,7 @@ from conftest import assert_same_rows, data_dir
 from tessera.operators import pairs as ops
 from tessera.plans import topic as plans
 from tessera.session import work_dir
-from tessera.sources.topic import RECORD_SCHEMA, read_records
+from tessera.sources.topic import RECORD_SCHEMA, header_sequence, read_records
 from tessera.streaming.averages import current_average_stream, running_average_stream
 from tessera.streaming.runner import run_stream
 
@@ -162,3 +162,40 @@ def test_stream_reads_a_table_stored_as_a_folder(spark):
     streamed = sorted(plans.running_average_stream_job(spark, folder).collect())
     batch = sorted(plans.running_average(spark, data_dir("odd")).select("seq", "key", "mean").collect())
     assert streamed == batch
+
+
+def test_streams_do_not_depend_on_batch_order(spark, tmp_path):
+    # The topic in three shuffled files, one per batch, with a stop after the first.
+    folder = tmp_path / "shuffled"
+    (folder / "topic_records.parquet").mkdir(parents=True)
+    parts = spark.read.parquet(f"{data_dir('odd')}/topic_records.parquet").randomSplit([1.0, 1.0, 1.0], seed=3)
+    means, current = work_dir(spark, "test-means"), work_dir(spark, "test-current")
+    for take in (parts[:1], parts[1:]):
+        for part in take:
+            _write_file(part, str(folder / f"topic_records.parquet/p{time.time_ns()}.parquet"))
+        got = plans.running_average_stream_job(spark, str(folder), out=means, max_files_per_trigger=1)
+        latest = plans.current_average_stream(spark, str(folder), out=current, max_files_per_trigger=1)
+    assert_same_rows(got, data_dir("odd"), plans.RUNNING_AVERAGE_STREAM_SQL)
+    assert_same_rows(latest, data_dir("odd"), plans.CURRENT_AVERAGE_SQL)
+    rejects = plans.read_stream_rejects(spark, means).select("seq", "partition", "offset", "payload")
+    assert_same_rows(rejects, data_dir("odd"), plans.PAYLOAD_REJECTS_SQL)
+
+
+def test_very_large_and_very_small_numbers(spark, tmp_path):
+    payloads = ["p,1e30", "p,3e30", "q,1e-13", "q,3.5e-12", "r,0.1", "r,0.2"]
+    want = {0: 1e30, 1: 2e30, 2: 1e-13, 3: 1.8e-12, 4: 0.1, 5: 0.15}
+    df = records(spark, payloads)
+    batch = {r.seq: r.mean for r in ops.running_average(ops.parse_pairs(df)).collect()}
+    assert batch == pytest.approx(want, rel=1e-12, abs=0)
+    (tmp_path / "topic_records.parquet").mkdir()
+    _write_file(df, str(tmp_path / "topic_records.parquet/a.parquet"))
+    stream = {r.seq: r.mean for r in plans.running_average_stream_job(spark, str(tmp_path)).collect()}
+    assert stream == pytest.approx(want, rel=1e-12, abs=0)
+    current = {r.key: (r.n, r.mean) for r in plans.current_average_stream(spark, str(tmp_path)).collect()}
+    assert current["p"] == (2, 2e30) and current["q"] == (2, pytest.approx(1.8e-12, rel=1e-12, abs=0))
+
+
+def test_sequence_header(spark):
+    rows = [([("other", b"x"), ("seq", bytes([0] * 7 + [9]))], 5), ([("other", b"x")], 6), ([], 7), (None, 8)]
+    df = spark.createDataFrame(rows, "headers array<struct<key:string,value:binary>>, offset long")
+    assert [r[0] for r in df.select(header_sequence()).collect()] == [9, 6, 7, 8]
