@@ -6,19 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots when a scan yields fewer partitions than slots.
-
-    A small file with one row group is read by one task; CPU-heavy work after the scan
-    (tokenising, parsing) would then run on one core. Large inputs already arrive in many
-    partitions and pass through unchanged, without a shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def top_n_per_group(
     df: DataFrame,
     keys: list[str],

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import Graph
-from tessera.session import list_subdirs, path_exists, remove_own, write_observed
+from tessera.session import fingerprint, list_subdirs, path_exists, remove_own, unused_path, write_observed
 
 
 def problem_reason() -> F.Column:
@@ -76,14 +76,20 @@ def _round_path(work: str, k: int) -> str:
     return f"{work}/round={k:06d}"
 
 
-def _last_step(spark: SparkSession, work: str, prefix: str) -> int | None:
+def _last_step(spark: SparkSession, work: str, prefix: str) -> tuple[int, str] | None:
+    """Number and folder of the last step that was written completely."""
     done = [d for d in list_subdirs(spark, work) if d.startswith(prefix)
             and path_exists(spark, f"{work}/{d}/_SUCCESS")]
-    return max(int(d.split("=")[1]) for d in done) if done else None
+    return max((int(d.split("=")[1].split("-")[0]), f"{work}/{d}") for d in done) if done else None
 
 
-def _last_round(spark: SparkSession, work: str) -> int | None:
-    return _last_step(spark, work, "round=")
+def stored_edges(spark: SparkSession, edges: DataFrame, work: str) -> DataFrame:
+    """The edges as stored under ``work`` by this or an earlier run."""
+    done = _last_step(spark, work, "edges=")
+    path = done[1] if done else unused_path(spark, f"{work}/edges=0")
+    if not done:
+        edges.select("src", "dst", "weight").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _relax(frontier: DataFrame, e: DataFrame, steps: int, changed: int, key: list[str], carried: list[str]) -> DataFrame:
@@ -123,35 +129,34 @@ def shortest_distances(spark: SparkSession, edges: DataFrame, origins: DataFrame
     key = ["origin", "id"] if per_origin else ["id"]
     rank = ["dist", "hops", "changed"] if per_origin else ["dist", "origin", "hops", "changed"]
     carried = [c for c in rank if c not in key]
-    start = _last_round(spark, work)
-    if start is None:
+    done = _last_step(spark, work, "round=")
+    if done is None:
         seeds = origins.select("origin", F.col("origin").alias("id"), F.lit(0.0).alias("dist"),
                                F.lit(0).alias("hops"), F.lit(0).alias("changed"))
         if not per_origin:
             seeds = seeds.groupBy("id").agg(F.min(F.struct(*rank)).alias("b")).select("id", *[f"b.{c}" for c in rank])
-        improved = write_observed(seeds, _round_path(work, 0), n=F.count(F.lit(1)))["n"]
-        start = 0
+        start, at = 0, unused_path(spark, _round_path(work, 0))
+        improved = write_observed(seeds, at, n=F.count(F.lit(1)))["n"]
     else:
-        last = spark.read.parquet(_round_path(work, start))
+        start, at = done
+        last = spark.read.parquet(at)
         improved = last.where(F.col("changed") == start).limit(1).count()
-    edges_path = f"{work}/edges"
-    if not path_exists(spark, f"{edges_path}/_SUCCESS"):
-        edges.select("src", "dst", "weight").write.mode("overwrite").parquet(edges_path)
-    e = spark.read.parquet(edges_path)
+    e = stored_edges(spark, edges, work)
     k = start
     while improved:
         if max_rounds is not None and k >= max_rounds:
             raise RuntimeError(f"no fixed point after {max_rounds} rounds")
-        state = spark.read.parquet(_round_path(work, k))
+        state = spark.read.parquet(at)
         cand = _relax(state.where(F.col("changed") == k), e, steps_per_round, k + 1, key, carried)
         merged = state.unionByName(cand).groupBy(*key).agg(F.min(F.struct(*carried)).alias("b"))
+        following = unused_path(spark, _round_path(work, k + 1))
         improved = write_observed(
-            merged.select(*key, *[f"b.{c}" for c in carried]), _round_path(work, k + 1),
+            merged.select(*key, *[f"b.{c}" for c in carried]), following,
             n=F.sum(F.when(F.col("changed") == k + 1, 1).otherwise(0)))["n"]
         if k > start:
-            remove_own(spark, _round_path(work, k))
-        k += 1
-    return spark.read.parquet(_round_path(work, k)).select("origin", "id", "dist", "hops")
+            remove_own(spark, at)
+        k, at = k + 1, following
+    return spark.read.parquet(at).select("origin", "id", "dist", "hops")
 
 
 def predecessors(state: DataFrame, edges: DataFrame, per_origin: bool = True) -> DataFrame:
@@ -173,38 +178,44 @@ def expand_paths(spark: SparkSession, state: DataFrame, preds: DataFrame, work:
     its last completed step.
     """
     open_rows = F.sum(F.when(F.col("anc").isNotNull(), 1).otherwise(0))
-    start = _last_step(spark, work, "paths=")
-    if start is None:
+    done = _last_step(spark, work, "paths=")
+    if done is None:
         starts = state.where((F.col("id") == F.col("origin")) & (F.col("hops") == 0)).select(
             "origin", "id", F.lit(None).cast("long").alias("anc"), F.array().cast("array<bigint>").alias("seg"))
         others = preds.select("origin", "id", F.col("pred").alias("anc"), F.array(F.col("pred")).alias("seg"))
-        pending = write_observed(starts.unionByName(others), f"{work}/paths=0", n=open_rows)["n"]
-        start = 0
+        start, at = 0, unused_path(spark, f"{work}/paths=0")
+        pending = write_observed(starts.unionByName(others), at, n=open_rows)["n"]
     else:
-        pending = spark.read.parquet(f"{work}/paths={start}").where(F.col("anc").isNotNull()).limit(1).count()
+        start, at = done
+        pending = spark.read.parquet(at).where(F.col("anc").isNotNull()).limit(1).count()
     k = start
     while pending:
-        t = spark.read.parquet(f"{work}/paths={k}")
+        t = spark.read.parquet(at)
         a = t.where(F.col("anc").isNotNull()).alias("a")
         b = t.alias("b")
         jumped = a.join(b, (F.col("a.origin") == F.col("b.origin")) & (F.col("a.anc") == F.col("b.id"))).select(
             F.col("a.origin"), F.col("a.id"), F.col("b.anc").alias("anc"),
             F.concat(F.col("b.seg"), F.col("a.seg")).alias("seg"))
-        pending = write_observed(t.where(F.col("anc").isNull()).unionByName(jumped), f"{work}/paths={k + 1}",
-                                 n=open_rows)["n"]
+        following = unused_path(spark, f"{work}/paths={k + 1}")
+        pending = write_observed(t.where(F.col("anc").isNull()).unionByName(jumped), following, n=open_rows)["n"]
         if k > start:
-            remove_own(spark, f"{work}/paths={k}")
-        k += 1
-    return spark.read.parquet(f"{work}/paths={k}").select("origin", "id", F.col("seg").alias("path"))
+            remove_own(spark, at)
+        k, at = k + 1, following
+    return spark.read.parquet(at).select("origin", "id", F.col("seg").alias("path"))
 
 
 def routes(spark: SparkSession, g: Graph, origins: DataFrame, work: str, per_origin: bool = True,
            with_paths: bool = True, max_rounds: int | None = None) -> DataFrame:
-    """``(origin, id, dist, path)`` routes (``path`` only with ``with_paths``)."""
+    """``(origin, id, dist, path)`` routes (``path`` only with ``with_paths``).
+
+    Steps are stored under ``work`` in a folder named after the edges and origins, so calling
+    again resumes a stopped run, and changed inputs start anew.
+    """
+    work = f"{work}/inputs-{fingerprint(g.edges, origins)}"
     state = shortest_distances(spark, g.edges, origins, f"{work}/dist", per_origin, max_rounds)
     if not with_paths:
         return state.select("origin", "id", "dist")
-    paths = expand_paths(spark, state, predecessors(state, spark.read.parquet(f"{work}/dist/edges"), per_origin),
+    paths = expand_paths(spark, state, predecessors(state, stored_edges(spark, g.edges, f"{work}/dist"), per_origin),
                          f"{work}/path")
     return state.join(paths, ["origin", "id"]).select("origin", "id", "dist", "path")
 

@@ -39,6 +39,12 @@ def word_count_by_file(lines: DataFrame, text: str = "value", path: str = "path"
     )
 
 
+def word_files(lines: DataFrame, text: str = "value", path: str = "path") -> DataFrame:
+    """``(word, n, files)``: occurrences of each token, and the number of files that contain it."""
+    return word_count_by_file(lines, text, path).groupBy("word").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("files"))
+
+
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """``(rank, word, n)``: the ``k`` most frequent words, ties broken by word.
 

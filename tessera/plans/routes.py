@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import routes as ops
 from tessera.operators import walks
-from tessera.operators.graph import Graph, degrees, remove_vertices
+from tessera.operators.graph import Graph, degrees
 from tessera.session import cut_lineage, path_exists, work_dir
 from tessera.sources.reports import read_route_report, route_report_rows, write_route_report
 from tessera.sources.tables import read_table
@@ -33,7 +33,9 @@ def _graph(spark: SparkSession, data_dir: str) -> tuple[Graph, DataFrame]:
 def _blocked_graph(spark: SparkSession, data_dir: str) -> tuple[Graph, DataFrame, DataFrame]:
     rooms, passages, exits = _tables(spark, data_dir)
     blocked = read_table(spark, data_dir, "closures").select(F.col("room_id").alias("id")).distinct()
-    g = remove_vertices(ops.route_graph(rooms, passages), blocked)
+    closed = lambda column: blocked.select(F.col("id").alias(column))
+    open_passages = passages.join(closed("src"), "src", "left_anti").join(closed("dst"), "dst", "left_anti")
+    g = ops.route_graph(rooms.join(blocked, "id", "left_anti"), open_passages.select(*passages.columns))
     return g, ops.origins_of(g, exits), blocked
 
 

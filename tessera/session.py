@@ -76,6 +76,23 @@ def write_observed(df, path: str, **metrics) -> dict:
     return obs.get
 
 
+def unused_path(spark: SparkSession, path: str) -> str:
+    """``path``, or a new name beside it if a stopped run has left something there."""
+    return f"{path}-{uuid.uuid4().hex[:8]}" if path_exists(spark, path) else path
+
+
+def fingerprint(*tables) -> str:
+    """A name for the rows of some tables, whatever their order: equal rows, equal name."""
+    from pyspark.sql import functions as F
+
+    parts = []
+    for df in tables:
+        hashed = df.select(F.xxhash64(*sorted(df.columns)).cast("decimal(20,0)").alias("h"))
+        n, total = hashed.agg(F.count("*"), F.coalesce(F.sum("h"), F.lit(0))).first()
+        parts.append(f"{n:x}.{int(total) & (1 << 64) - 1:016x}")
+    return "-".join(parts)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a text file or folder of files: ``(path, value)``, one row per line."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), "value")
+    """Lines of a text file or folder of files, subfolders included: ``(path, value)``, one row per line.
+
+    Lines end at a line feed; a carriage return before it stays part of the line.
+    """
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True)
+    return reader.text(path).select(F.col("_metadata.file_path").alias("path"), "value")
 
 
 def write_counts(counts: DataFrame, path: str, key: str = "word", count: str = "n") -> None:

@@ -10,7 +10,8 @@ from tessera.operators import routes as ops
 from tessera.operators import walks
 from tessera.operators.graph import Graph, remove_vertices
 from tessera.plans import routes as plans
-from tessera.session import work_dir
+from tessera.session import fingerprint, work_dir
+from tessera.sources.reports import read_route_report, write_route_report
 
 # The example building: out-edges per room as (dst, weight).
 OUT = {
@@ -257,3 +258,40 @@ def test_walks_with_cut_short_choice_lists(spark):
     for r in sorted(w.collect(), key=lambda r: (r.origin, r.step)):
         got.setdefault(r.origin, []).append(r.id)
     assert got == WALKS
+
+
+def test_an_exit_known_only_through_a_closed_room_has_no_route(spark):
+    # Exit 50 is not among the rooms; its only passage leads to room 2, which is closed.
+    folder = write_map(spark, work_dir(spark, "test-hidden-exit"), [(1, 2, 5.0), (2, 1, 5.0), (50, 2, 1.0), (2, 50, 1.0)], closures=[2], exits=[1, 50],
+                       rooms=[1, 2])
+    assert [(r.origin, r.id) for r in plans.routes_avoiding_closures(spark, folder).collect()] == [(1, 1)]
+    lost = {r.id: r.dist_after for r in plans.rerouted_rooms(spark, folder).collect()}
+    assert lost == {50: None}
+
+
+def test_a_stop_in_the_middle_of_a_write_is_resumed(spark):
+    g, o = small_graph(spark, EDGES), spark.createDataFrame([(16,)], "origin long")
+    want = sorted(ops.routes(spark, g, o, work_dir(spark, "test-whole")).collect())
+    work = work_dir(spark, "test-torn")
+    run = f"{work}/inputs-{fingerprint(g.edges, o)}"
+    junk = spark.range(3).select("id", F.lit("half written").alias("junk"))
+    for step in ("dist/round=000000", "dist/round=000002", "dist/edges=0", "path/paths=0", "path/paths=1"):
+        junk.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{run}/{step}")
+    assert sorted(ops.routes(spark, g, o, work).collect()) == want
+    assert sorted(ops.routes(spark, g, o, work).collect()) == want
+
+
+def test_changed_inputs_start_anew(spark):
+    o, work = spark.createDataFrame([(1,)], "origin long"), work_dir(spark, "test-changed")
+    for weight in (5.0, 50.0):
+        got = ops.routes(spark, small_graph(spark, [(1, 2, weight)]), o, work, with_paths=False)
+        assert {r.id: r.dist for r in got.collect()} == {1: 0.0, 2: weight}
+
+
+def test_report_names_read_back_unchanged(spark):
+    names = [" Hall ", "a\tb", "two\nlines", "cr\r", 'say "hi"', '"', "back\\slash", "\\n", "\\", "", "Saal, 1. Stock"]
+    rows = spark.createDataFrame([(n, float(i), "1->2") for i, n in enumerate(names)], "name string, shortest double, path string")
+    out = work_dir(spark, "test-names")
+    write_route_report(rows, f"{out}/report")
+    back = read_route_report(spark, f"{out}/report").collect()
+    assert {int(r.shortest): r.name for r in back} == dict(enumerate(names))
