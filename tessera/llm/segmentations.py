@@ -27,7 +27,7 @@ from tessera.llm.words import mix, running_sums, small_groups, span_hashes
 
 SAMPLES = 2
 SMOOTHING = 0.5  # exponent on piece probabilities; lower values sample more evenly
-GROUP_CHARS = 1 << 22  # texts that share one lattice; words repeated among them are built once
+GROUP_CHARS = 1 << 20  # texts that share one lattice; words repeated among them are built once
 HEAD = 64  # units of a text in which later samples can branch off; longer if the text is predictable
 FAR = 30.0  # nats below the best beyond which noise from 32-bit numbers cannot reach
 FILTER = 1 << 20

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,9 @@ from tessera.session import cut_lineage
 
 END_ID = 0
 DICTIONARY_DOCS, DICTIONARY_BYTES = 2000, 1 << 16
-BLOCK_BYTES = 1 << 22
-CACHED_WORDS = 400_000
+BLOCK_BYTES = 1 << 20
+CACHED_WORDS = 600_000  # about 120 MB in each Python worker
+JOINED_WORDS = 500  # new words encoded as one text
 
 BLOCKS = ("file_no int, block_no int, first_id long, last_id long, doc_ids array<long>, n_tokens array<int>, "
           "ends array<long>, dictionary_hash string, frames binary")
@@ -45,6 +47,11 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.spaced = np.array([t.startswith("Ġ") for t in tokens])  # byte-level vocabularies write a space so
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -54,16 +61,27 @@ class WordEncoder:
             parts.append([split[0], *(" " + p for p in split[1:])] if split[0] else [])
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        new = list({p for words in parts for p in words} - self.known.keys())
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for p, e in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
-                self.known[p] = np.array(e.ids, dtype="<u4").tobytes()
+        new = {p for words in parts for p in words} - self.known.keys()
+        plain = [p for p in new if p[0] == " " and len(p.split()) == 1 and len(p.strip()) == len(p) - 1]
+        for at in range(0, len(plain), JOINED_WORDS * 100):
+            some = [plain[i : i + JOINED_WORDS] for i in range(at, min(at + JOINED_WORDS * 100, len(plain)), JOINED_WORDS)]
+            for words, ids in zip(some, self._ids(["".join(words) for words in some])):
+                starts = np.flatnonzero(self.spaced[ids]) * 4  # a word has one space, at its start
+                data = ids.tobytes()
+                self.known.update(zip(words, (data[i:j] for i, j in zip(starts.tolist(), [*starts[1:].tolist(), len(data)]))))
+        rest = list(new.difference(plain))
+        self.known.update(zip(rest, (ids.tobytes() for ids in self._ids(rest))))
         return [b"".join(map(self.known.__getitem__, words)) for words in parts]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder per Python worker, so that later tasks know the words of earlier ones."""
+    return WordEncoder(tokenizer_json)
+
+
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[tuple[list, list[bytes]]]:
-    encoder, end = WordEncoder(tokenizer_json), np.array([END_ID], dtype="<u4").tobytes()
+    encoder, end = _encoder(tokenizer_json), np.array([END_ID], dtype="<u4").tobytes()
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
@@ -162,7 +180,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpackers = {h: zstandard.ZstdDecompressor(dict_data=_dictionary(d)) for h, d in stored.items()}
         for batch in batches:
-            for before, doc_ids, ends, name, frames in zip(*(c.to_pylist() for c in batch.columns)):
+            for before, doc_ids, ends, name, frames in (tuple(c[i].as_py() for c in batch.columns) for i in range(batch.num_rows)):
                 ids = [unpackers[name].decompress(frames[a:b]) for a, b in zip([0, *ends], ends)]
                 sizes = np.array([len(i) // 4 for i in ids], dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
