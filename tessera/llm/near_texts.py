@@ -29,7 +29,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 3  # a pair at similarity 0.8 is proposed with probability 1 - (1 - 0.8**3)**12 = 0.9998
 FREQUENCY_BUCKETS = 1 << 18  # hashed word frequencies: 1 MB whatever the corpus
-BLOCK_CHARS = 4_000_000  # texts compared with each other in one task
+BLOCK_CHARS = 2_000_000  # texts compared with each other in one task
 
 _draw = np.random.RandomState(21)
 GAMMA = -np.log(1 - _draw.random_sample((2, 1 << 16))).sum(axis=0).astype(np.float32)
