@@ -8,6 +8,7 @@ the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import text as ops
 from tessera.session import work_dir
@@ -34,6 +35,12 @@ def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.word_count_by_file(_lines(spark, data_dir))
 
 
+def word_count_by_source_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each token per top-level folder below ``/corpus/`` (empty for other paths)."""
+    folder = F.regexp_extract("path", "^/corpus/([^/]*)/", 1)
+    return ops.word_count_by_file(_lines(spark, data_dir).select(folder.alias("source_dir"), "value"), path="source_dir")
+
+
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most frequent tokens, ranked by count then word."""
     return ops.top_words(ops.word_count(_lines(spark, data_dir)), 100)
@@ -101,3 +108,8 @@ d AS (SELECT path, count(DISTINCT word)::BIGINT AS n_distinct
 SELECT t.path, n_lines, n_blank, n_tokens, coalesce(n_distinct, 0)::BIGINT AS n_distinct
 FROM t LEFT JOIN d USING (path)
 """
+
+WORD_COUNT_BY_SOURCE_DIR_SQL = r"""
+WITH w AS (SELECT regexp_extract(path, '^/corpus/([^/]*)/', 1) AS source_dir,
+                  unnest(regexp_split_to_array(value, '[ \t\n\f\r]+')) AS word FROM text_lines)
+SELECT source_dir, word, count(*) AS n FROM w WHERE word <> '' GROUP BY ALL"""

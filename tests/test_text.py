@@ -99,6 +99,7 @@ def test_empty_corpus_estimate(spark):
     ("word_count", plans.WORD_COUNT_SQL),
     ("tokenize", plans.TOKENIZE_SQL),
     ("word_count_by_file", plans.WORD_COUNT_BY_FILE_SQL),
+    ("word_count_by_source_dir", plans.WORD_COUNT_BY_SOURCE_DIR_SQL),
     ("top_words", plans.TOP_WORDS_SQL),
     ("file_token_totals", plans.FILE_TOKEN_TOTALS_SQL),
     ("word_count_job", plans.WORD_COUNT_SQL),
