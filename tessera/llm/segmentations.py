@@ -31,6 +31,7 @@ GROUP_CHARS = 1 << 20  # texts that share one lattice; words repeated among them
 HEAD = 64  # units of a text in which later samples can branch off; longer if the text is predictable
 FAR = 30.0  # nats below the best beyond which noise from 32-bit numbers cannot reach
 FILTER = 1 << 20
+KNOWN_BYTES = 4_000_000  # text units whose lattices a task remembers, about 250 MB
 
 OUTPUT = "doc_id long, sample int, ids array<int>, log_prob double, log_inclusion double"
 
@@ -122,6 +123,49 @@ class Lattice:
         self.reach = np.cumsum(np.exp(self.logp))
         self.reach -= np.repeat(self.reach[self.offset[self.degree > 0]] - np.exp(self.logp[self.offset[self.degree > 0]]),
                                 self.degree[self.degree > 0])
+        self.reach[(self.offset + self.degree - 1)[self.degree > 0]] = 1.0
+        for name in ("start", "offset", "degree", "next", "piece"):
+            setattr(self, name, getattr(self, name).astype(np.int32))
+
+    def extend(self, other: Lattice) -> None:
+        """Add the units of ``other`` behind those held."""
+        nodes, edges = len(self.degree), len(self.piece)
+        if not len(other.degree):
+            return
+        for name, shift in (("start", nodes), ("next", nodes), ("offset", edges), ("degree", 0), ("piece", 0),
+                            ("last", None), ("logp", None), ("reach", None)):
+            more = getattr(other, name)
+            setattr(self, name, np.concatenate([getattr(self, name), more + np.int32(shift) if shift else more]))
+
+
+class Units:
+    """One lattice for the text units met so far; later texts add only the units that are new."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+        self._forget()
+
+    def _forget(self) -> None:
+        self.lattice = Lattice(np.zeros(0, dtype=np.uint8), np.zeros(0, dtype=np.int64), self.pieces)
+        self.hashes, self.places = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+
+    def find(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The number of each unit ``data[start:end]`` in the lattice."""
+        if len(self.lattice.degree) > KNOWN_BYTES:
+            self._forget()
+        hashes, first, units = np.unique(span_hashes(running_sums(data), starts, ends), return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), dtype=bool)
+        inside = at < len(self.hashes)
+        new[inside] = self.hashes[at[inside]] != hashes[inside]
+        sizes = (ends - starts)[first[new]]
+        skip = starts[first[new]] - (np.cumsum(sizes) - sizes)
+        numbers = np.empty(len(hashes), dtype=np.int64)
+        numbers[~new] = self.places[at[~new]]
+        numbers[new] = np.arange(len(sizes)) + len(self.hashes)
+        self.lattice.extend(Lattice(data[np.arange(sizes.sum()) + np.repeat(skip, sizes)], sizes, self.pieces))
+        self.hashes, self.places = np.insert(self.hashes, at[new], hashes[new]), np.insert(self.places, at[new], numbers[new])
+        return numbers[units]
 
 
 def _uniform(key: np.ndarray) -> np.ndarray:
@@ -142,45 +186,46 @@ def _follow(lattice: Lattice, units: np.ndarray, limits: np.ndarray, seeds: np.n
     at = np.where(nth == 0, node[branch], lattice.start[units[np.minimum(where, len(units) - 1)]]) if len(branch) else branch
     key = mix(seeds[doc][branch] + np.uint64(round_no) * np.uint64(0x51_7C_C1_B7_27_22_0A_95)) + where.astype(np.uint64) - limits[doc][branch].astype(np.uint64)
     key = mix(key)
-    noisy = nth < head
-    live, step, steps = np.arange(len(branch)), 0, np.zeros(len(branch), dtype=np.int64)
-    taken, passed = [], []
-    while len(live):
-        v, k = at[live], key[live] + np.uint64(step * 1000003)
-        edge = lattice.offset[v].copy()
-        loud = np.flatnonzero(noisy[live])
-        if len(loud):
-            runs = lattice.degree[v[loud]]
-            begin = np.cumsum(runs) - runs
-            nth_edge = np.arange(runs.sum()) - np.repeat(begin, runs)
-            e = np.repeat(edge[loud], runs) + nth_edge
-            noise = lattice.logp[e] - np.log(-np.log(_uniform(np.repeat(k[loud], runs) + nth_edge.astype(np.uint64) * np.uint64(7919))))
-            best = np.maximum.reduceat(noise, begin)
-            won = np.flatnonzero(noise == np.repeat(best, runs))
-            owner = np.repeat(np.arange(len(loud)), runs)
-            won = won[np.unique(owner[won], return_index=True)[1]]
-            edge[loud] = e[won]
-            other = np.ones(len(e), dtype=bool)
-            other[won] = False
-            other = np.flatnonzero(other)
-            passed.append((live[loud][owner[other]], np.full(len(other), step), e[other], noise[other], best[owner[other]]))
-        quiet = np.flatnonzero(~noisy[live])
-        if len(quiet):
-            u, more = _uniform(k[quiet]), quiet
-            limit = lattice.offset[v[quiet]] + lattice.degree[v[quiet]] - 1
-            go = (lattice.reach[edge[more]] < u) & (edge[more] < limit)
-            while go.any():
-                more, u, limit = more[go], u[go], limit[go]
-                edge[more] += 1
-                go = (lattice.reach[edge[more]] < u) & (edge[more] < limit)
-        taken.append((live, edge))
+    steps, taken, passed = np.zeros(len(branch), dtype=np.int64), [], []
+
+    def take(live: np.ndarray, step: int, edge: np.ndarray) -> np.ndarray:
+        """Note the edges chosen at a step; the units that go on."""
+        taken.append((live, step, edge))
         steps[live] += 1
-        at[live] = lattice.next[edge]
-        live = live[~lattice.last[edge]]
-        step += 1
+        return ~lattice.last[edge]
+
+    live, step = np.flatnonzero(nth < head), 0
+    v, k = at[live], key[live]
+    while len(live):  # with noise on every edge, as later samples may branch off here
+        runs = lattice.degree[v]
+        begin = np.cumsum(runs) - runs
+        owner = np.repeat(np.arange(len(live)), runs)
+        nth_edge = np.arange(len(owner)) - begin[owner]
+        e = lattice.offset[v][owner] + nth_edge
+        noise = (k + np.uint64(step * 1000003))[owner] + nth_edge.astype(np.uint64) * np.uint64(7919)
+        noise = lattice.logp[e] - np.log(-np.log(_uniform(noise)))
+        best = np.maximum.reduceat(noise, begin)
+        won = np.flatnonzero(noise == best[owner])
+        won = won[np.diff(owner[won], prepend=-1) != 0]
+        other = np.ones(len(e), dtype=bool)
+        other[won] = False
+        other = np.flatnonzero(other)
+        passed.append((live[owner[other]], np.full(len(other), step), e[other], noise[other], best[owner[other]]))
+        on = take(live, step, e[won])
+        live, k, v, step = live[on], k[on], lattice.next[e[won][on]], step + 1
+    live, step = np.flatnonzero(nth >= head), 0
+    v, k = at[live], key[live]
+    while len(live):  # further on one draw a node is enough
+        u, edge = _uniform(k + np.uint64(step * 1000003)), lattice.offset[v]
+        more = np.flatnonzero(lattice.reach[edge] < u)
+        while len(more):
+            edge[more] += 1
+            more = more[lattice.reach[edge[more]] < u[more]]
+        on = take(live, step, edge)
+        live, k, v, step = live[on], k[on], lattice.next[edge[on]], step + 1
     begin = np.cumsum(steps) - steps
     edges = np.zeros(int(steps.sum()), dtype=np.int64)
-    for t, (who, edge) in enumerate(taken):
+    for who, t, edge in taken:
         edges[begin[who] + t] = edge
     owner = np.repeat(branch, steps)
     firsts = np.searchsorted(owner, np.arange(len(doc)))
@@ -204,7 +249,7 @@ def _follow(lattice: Lattice, units: np.ndarray, limits: np.ndarray, seeds: np.n
     return edges, owner, total, siblings, reach > top - FAR
 
 
-def sample_group(texts: list[str | None], keys: list[int | None], pieces: Pieces, samples: int = SAMPLES, head: int = HEAD):
+def sample_group(texts: list[str | None], keys: list[int | None], known: Units, samples: int = SAMPLES, head: int = HEAD):
     """Per text a list of ``(ids, log_prob, log_inclusion)``, in order of perturbed score."""
     out = [[] if text else [([], 0.0, 0.0)] for text in texts]
     parts = [b" " + text.encode("utf-8", "replace") if text else b"" for text in texts]
@@ -217,10 +262,7 @@ def sample_group(texts: list[str | None], keys: list[int | None], pieces: Pieces
     first[limits[:-1][np.diff(limits) > 0]] = True
     starts = np.flatnonzero(first)
     ends = np.append(starts[1:], len(data))
-    _, at, units = np.unique(span_hashes(running_sums(data), starts, ends), return_index=True, return_inverse=True)
-    sizes = (ends - starts)[at]
-    skip = starts[at] - (np.cumsum(sizes) - sizes)
-    lattice = Lattice(data[np.arange(sizes.sum()) + np.repeat(skip, sizes)], sizes, pieces)
+    units, lattice = known.find(data, starts, ends), known.lattice
     limits = np.searchsorted(starts, limits)
     seeds = mix(np.array([(k or 0) & 0xFFFFFFFFFFFFFFFF for k in keys], dtype=np.uint64) + np.uint64(77))
     doc = np.flatnonzero(np.diff(limits))
@@ -259,7 +301,7 @@ def sample_group(texts: list[str | None], keys: list[int | None], pieces: Pieces
             out[d].append((lattice.piece[edge], float(logp), inclusion))
     if again:  # so predictable that later samples can branch off further on
         rest = sorted(again)
-        for d, each in zip(rest, sample_group([texts[d] for d in rest], [keys[d] for d in rest], pieces, samples, head * 16)):
+        for d, each in zip(rest, sample_group([texts[d] for d in rest], [keys[d] for d in rest], known, samples, head * 16)):
             out[d] = each
     return out
 
@@ -273,11 +315,11 @@ def sample_segmentations(docs: DataFrame, model: bytes, samples: int = SAMPLES)
     """
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model)
+        known = Units(Pieces(model))
         for batch in batches:
             keys, texts = (c.to_pylist() for c in batch.columns)
             for at, group in small_groups(texts, GROUP_CHARS):
-                rows = [(keys[at + i], n + 1, *s) for i, each in enumerate(sample_group(group, keys[at : at + len(group)], pieces, samples))
+                rows = [(keys[at + i], n + 1, *s) for i, each in enumerate(sample_group(group, keys[at : at + len(group)], known, samples))
                         for n, s in enumerate(each)]
                 doc, n, ids, logp, inclusion = zip(*rows)
                 ends = np.cumsum([0] + [len(i) for i in ids])
