@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import Graph
-from tessera.session import fingerprint, list_subdirs, path_exists, remove_own, unused_path, write_observed
+from tessera.session import cut_lineage, fingerprint, list_subdirs, path_exists, remove_own, unused_path, write_observed
 
 
 def problem_reason() -> F.Column:
@@ -220,6 +220,40 @@ def routes(spark: SparkSession, g: Graph, origins: DataFrame, work: str, per_ori
     return state.join(paths, ["origin", "id"]).select("origin", "id", "dist", "path")
 
 
+def single_closures(spark: SparkSession, g: Graph, origins: DataFrame, closed: DataFrame, lone: DataFrame,
+                    work: str) -> DataFrame:
+    """``(closed, id, dist_before, dist_after)``: routes to the nearest origin that each closure alone changes or risks.
+
+    Only vertices whose nearest route passes the closed vertex can get farther away, so only these
+    are routed anew, all closures in one loop: from their neighbours outside that set, whose
+    distances stand, and then among themselves. ``lone(closed, id)`` lists vertices that leave the
+    map together with a closed one. ``dist_after`` is null where no route is left.
+    """
+    near = cut_lineage(routes(spark, g, origins, f"{work}/before", per_origin=False))
+    dist = near.select("id", "dist")
+    passing = near.select("id", "dist", F.explode("path").alias("closed")).join(closed, "closed", "left_semi")
+    gone = lone.join(closed, "closed", "left_semi").join(dist, "id")
+    columns = ["closed", "id", "dist"]
+    hit = cut_lineage(passing.select(*columns).union(gone.select(*columns)).where("closed != id").distinct())
+    rerouted = hit.join(lone, ["closed", "id"], "left_anti").select("closed", "id")
+
+    into = rerouted.join(g.edges, rerouted.id == g.edges.dst).where("src != closed").select("closed", "src", "dst", "weight")
+    inner = into.join(rerouted.withColumnRenamed("id", "src"), ["closed", "src"], "left_semi")
+    border = (into.join(rerouted.withColumnRenamed("id", "src"), ["closed", "src"], "left_anti")
+              .join(dist.withColumnRenamed("id", "src"), "src").select("closed", "dst", (F.col("dist") + F.col("weight")).alias("weight")))
+    starts = rerouted.join(origins.withColumnRenamed("origin", "id"), "id").select("closed", F.col("id").alias("dst"), F.lit(0.0).alias("weight"))
+
+    # One graph for all closures: a vertex is (closed, true, id), and (closed, false, closed) leads into its part.
+    vertex = lambda column: F.struct("closed", F.lit(True).alias("inner"), F.col(column).alias("id"))
+    source = F.struct("closed", F.lit(False).alias("inner"), F.col("closed").alias("id"))
+    entries = border.union(starts).groupBy("closed", "dst").agg(F.min("weight").alias("weight"))
+    edges = inner.select(vertex("src").alias("src"), vertex("dst").alias("dst"), "weight").union(
+        entries.select(source.alias("src"), vertex("dst").alias("dst"), "weight"))
+    after = shortest_distances(spark, edges, entries.select(source.alias("origin")).distinct(), f"{work}/after", per_origin=False)
+    after = after.where("id.inner").select("id.closed", "id.id", F.col("dist").alias("dist_after"))
+    return hit.withColumnRenamed("dist", "dist_before").join(after, ["closed", "id"], "left")
+
+
 def nearest_of(all_routes: DataFrame) -> DataFrame:
     """Reduce per-origin routes to each vertex's nearest origin (ties to the smaller origin)."""
     rest = [c for c in all_routes.columns if c not in ("origin", "id", "dist")]

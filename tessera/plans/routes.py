@@ -82,6 +82,28 @@ def rerouted_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", F.col("dist").alias("dist_before"), "dist_after", "origin_after")
 
 
+def closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per closed room, how many rooms get a longer way from their nearest exit, or none, if it alone is closed.
+
+    An exit that is no listed room and has passages only to the closed room is lost with it.
+    """
+    rooms, passages, exits = _tables(spark, data_dir)
+    closed = read_table(spark, data_dir, "closures").select(F.col("room_id").alias("closed")).distinct()
+    g = ops.route_graph(rooms, passages)
+    origins = ops.origins_of(g, exits)
+    ends = ops.valid_passages(passages).select(F.explode(F.array(
+        F.struct(F.col("src").alias("id"), F.col("dst").alias("other")),
+        F.struct(F.col("dst").alias("id"), F.col("src").alias("other")))).alias("e")).select("e.*")
+    lone = (ends.join(origins, ends.id == origins.origin, "left_semi").join(rooms, "id", "left_anti")
+            .groupBy("id").agg(F.min("other").alias("closed"), F.max("other").alias("last"))
+            .where("closed = last").select("closed", "id"))
+    changes = ops.single_closures(spark, g, origins, closed, lone, work_dir(spark, "closure-impact"))
+    counts = changes.groupBy("closed").agg(F.count_if(F.col("dist_after") > F.col("dist_before")).alias("longer"),
+                                           F.count_if(F.col("dist_after").isNull()).alias("lost"))
+    return closed.join(counts, "closed", "left").select(
+        F.col("closed").alias("room_id"), *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("longer", "lost")])
+
+
 def unreachable_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rooms that no exit reaches along valid passages."""
     rooms = read_table(spark, data_dir, "rooms")

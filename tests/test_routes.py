@@ -123,6 +123,38 @@ def test_closures_and_rerouting(spark):
     assert rer[4] == (195, 480) and rer[11] == (175, 325)
 
 
+def distances(edges, rooms, exits):
+    """Least distances from any exit, by plain relaxation."""
+    vertices = set(rooms) | {v for s, d, _ in edges for v in (s, d)}
+    dist = {e: 0.0 for e in exits if e in vertices}
+    for _ in vertices:
+        for s, d, w in edges:
+            if s in dist and dist[s] + w < dist.get(d, float("inf")):
+                dist[d] = dist[s] + w
+    return dist
+
+
+def test_each_closure_alone(spark):
+    # Room 40 is not on the map; exit 30 is no listed room and leads only to room 8; 31 ties with exit 13.
+    edges = EDGES + [(30, 8, 5.0), (13, 31, 0.0), (31, 9, 380.0)]
+    rooms, exits, closures = list(range(1, 29)), [*EXITS, 30, 31], [*range(1, 29), 31, 40, 3, 3]
+    folder = write_map(spark, work_dir(spark, "test-closures"), edges, rooms, exits, closures)
+    before, expected = distances(edges, rooms, exits), {}
+    for c in closures:
+        after = distances([e for e in edges if c not in e[:2]], [r for r in rooms if r != c], [e for e in exits if e != c])
+        others = [v for v in before if v != c]
+        expected[c] = (sum(after.get(v, 0) > before[v] for v in others), sum(v not in after for v in others))
+    got = plans.closure_impact(spark, folder).collect()
+    assert len(got) == len(expected) and {r.room_id: (r.longer, r.lost) for r in got} == expected
+    assert expected[8][1] == 1 and expected[40] == (0, 0)
+
+
+def test_closure_impact_by_hand(spark):
+    folder = write_map(spark, work_dir(spark, "test-closures"), EDGES, closures=[1, 2, 3])
+    # Without 3, rooms 4, 10 and 20 are reached from 16 by 11. Without exit 1, room 3 is lost as well.
+    assert {tuple(r) for r in plans.closure_impact(spark, folder).collect()} == {(1, 6, 1), (2, 0, 0), (3, 3, 0)}
+
+
 def test_greedy_walks(spark, building):
     w = plans.greedy_walks(spark, building).collect()
     got = {}
