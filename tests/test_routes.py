@@ -155,6 +155,23 @@ def test_closure_impact_by_hand(spark):
     assert {tuple(r) for r in plans.closure_impact(spark, folder).collect()} == {(1, 6, 1), (2, 0, 0), (3, 3, 0)}
 
 
+def test_map_views_by_hand(spark):
+    # Room 6 is known from a passage only; the passage 5->1 is unusable; 4 and 5 are reached from nowhere.
+    edges = [(1, 2, 4.0), (2, 3, 1.0), (2, 3, 9.0), (3, 2, 1.0), (3, 6, 2.0), (5, 1, -1.0)]
+    folder = write_map(spark, work_dir(spark, "test-views"), edges, rooms=range(1, 6), exits=[1])
+    rows = lambda query: sorted(tuple(r) for r in query(spark, folder).collect())
+    assert rows(plans.route_graph_counts) == [(6, 5, 1)]
+    assert rows(plans.route_degrees) == [(1, 0, 1, False), (2, 2, 2, True), (3, 2, 2, True), (4, 0, 0, True),
+                                         (5, 0, 0, True), (6, 1, 0, False)]
+    assert rows(plans.route_triplets) == [
+        (1, "N1", "B", 2, "N2", "B", 4.0), (2, "N2", "B", 3, "N3", "B", 1.0), (2, "N2", "B", 3, "N3", "B", 9.0),
+        (3, "N3", "B", 2, "N2", "B", 1.0), (3, "N3", "B", 6, None, None, 2.0)]
+    assert [r[0] for r in rows(plans.unreachable_rooms)] == [4, 5]
+    assert rows(plans.exit_load) == [(1, 4, 7.0, 4.0)]  # rooms 1, 2, 3 and 6 at 0, 4, 5 and 7
+    assert rows(plans.closest_non_exit_room) == [(2, 1, 4.0)]
+    assert rows(plans.exit_coverage_by_building) == [("B", 5, 3, 3)]
+
+
 def test_greedy_walks(spark, building):
     w = plans.greedy_walks(spark, building).collect()
     got = {}
