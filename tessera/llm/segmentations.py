@@ -31,7 +31,7 @@ GROUP_CHARS = 1 << 20  # texts that share one lattice; words repeated among them
 HEAD = 64  # units of a text in which later samples can branch off; longer if the text is predictable
 FAR = 30.0  # nats below the best beyond which noise from 32-bit numbers cannot reach
 FILTER = 1 << 20
-KNOWN_BYTES = 4_000_000  # text units whose lattices a task remembers, about 250 MB
+KNOWN_BYTES = 3_000_000  # text units whose lattices a task remembers, about 200 MB
 
 OUTPUT = "doc_id long, sample int, ids array<int>, log_prob double, log_inclusion double"
 
