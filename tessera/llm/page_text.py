@@ -4,9 +4,10 @@ The element trees of all pages of a host are merged into one style tree: a node
 elements with their class, and knows on how many pages it stands and what it holds there. A node is
 important if its content or its make-up differs between pages, and unimportant if pages repeat it
 (Yi, Liu and Li 2003). Unimportant branches are removed from every page. What elements say about
-themselves is a prior on top: navigation, adverts, forms and comments are never main text, and an
-``article`` or ``main`` element is never removed for looking alike, so hosts with few pages or many
-copies of one page work as well.
+themselves weighs on top: navigation, adverts, forms and comments go, and text beside an ``article``
+or ``main`` element goes, but only while they are the smaller part of the page's text. A form around
+a whole page or a marked headline thus decides nothing. An ``article`` or ``main`` element is never
+removed for looking alike, so hosts with few pages or many copies of one page work as well.
 
 Definitions for odd input: null, empty and text-free pages have an empty text; pages without a
 usable URL share one style tree; broken markup is read leniently. Rows keep their number and ids.
@@ -30,12 +31,14 @@ from tessera.session import cut_lineage
 LEAST_IMPORTANCE = 0.3
 LEAST_PAGES = 4  # a node seen on fewer pages has no say
 DECAY = 0.9  # how much a node's importance rests on its content rather than its make-up
+LINK_WEIGHT = 0.1  # of a character in a link, so that long menus do not outweigh short articles
 
 HIDDEN = "script|style|template|noscript|svg|iframe|object|textarea|select|title"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_ABOUT = re.compile(r"(?<![^\s_-])(?:no|has|with|without|category|tag|topic)[_-]\S*")  # the layout or subject, not the element
 _UNSEEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?(?:false|until))|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 # Elements that start a new block of text; all others are part of the running text.
@@ -49,27 +52,34 @@ ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb b
                         "cookies disclaimer disqus footer masthead menu modal nav navbar navigation newsletter notice notices pager pagination "
                         "popup promo related respond share sharing sidebar social sponsor sponsored subscribe".split())
 MAIN = frozenset(("article", "main"))
+NAMED_ASIDE = " aside"  # ends the name of such an element in a chain
 
 
-def blocks(page: str | None) -> list[tuple[tuple[str, ...], int, str]]:
-    """The text blocks of a page: chain of elements, role (-1 aside, 1 main, 0 neither) and text."""
-    stack: list[tuple[str, str, int]] = [("body", "body", 0)]
-    found, text = [], []
+def blocks(page: str | None) -> list[tuple[tuple[str, ...], bool, str, float]]:
+    """The text blocks of a page: chain of elements, whether in a marked article, text and its weight."""
+    stack: list[tuple[str, str, bool]] = [("body", "body", False)]
+    found, text, linked, in_link = [], [], 0, False
 
     def end_block() -> None:
+        nonlocal linked
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            found.append((tuple(s[1] for s in stack), stack[-1][2], joined))
+            found.append((tuple(s[1] for s in stack), stack[-1][2], joined,
+                          max(1, len(joined) - linked) + LINK_WEIGHT * min(linked, len(joined))))
         text.clear()
+        linked = 0
 
     for hidden, closing, tag, attributes, words in _TOKEN.findall(page or ""):
         if words:
             text.append(words)
+            linked += len(words) * (in_link or words.isspace())
         elif not tag:
             continue
         elif (tag := tag.lower()) not in BLOCKS:
             if tag in ("br", "img", "wbr", "input"):
                 text.append(" " if tag == "br" else "")
+            elif tag == "a":
+                in_link = not closing
         elif tag in ("html", "body"):
             end_block()
         elif closing:
@@ -91,13 +101,10 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], int, str]]:
                         break
             elif stack[-1][0] == "p":  # a paragraph holds no blocks
                 stack.pop()
-            names = [n for m in _NAMES.findall(attributes) for n in re.split(r"[\s_-]+", "".join(m).lower())] if attributes else []
-            role = stack[-1][2]
-            if tag in ASIDE or not ASIDE_NAMES.isdisjoint(names) or (tag == "header" and role != 1) or (attributes and _UNSEEN.search(attributes)):
-                role = -1
-            elif (tag in MAIN or "main" in names) and role == 0:
-                role = 1
-            stack.append((tag, ".".join([tag, *names[:1]]) + " aside"[: 6 * (role == -1)], role))
+            names = [n for m in _NAMES.findall(attributes) for n in re.split(r"[\s_-]+", _ABOUT.sub("", "".join(m).lower())) if n] if attributes else []
+            main = stack[-1][2]
+            aside = tag in ASIDE or not ASIDE_NAMES.isdisjoint(names) or (tag == "header" and not main) or bool(attributes and _UNSEEN.search(attributes))
+            stack.append((tag, ".".join([tag, *names[:1]]) + NAMED_ASIDE * aside, main or tag in MAIN or ("main" in names and not aside)))
     end_block()
     return found
 
@@ -114,8 +121,8 @@ def _nodes(pages: DataFrame) -> DataFrame:
             rows = set()
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 key, inside = _hash(page or ""), {}
-                for chain, role, text in blocks(page):
-                    rows.add((host, _hash(*chain), key, _hash(text), False, role))
+                for chain, main, text, _ in blocks(page):
+                    rows.add((host, _hash(*chain), key, _hash(text), False, int(main)))
                     for i in range(1, len(chain)):
                         inside.setdefault(chain[:i], {})[chain[: i + 1]] = None
                 rows |= {(host, _hash(*chain), key, _hash(*(c[-1] for c in children)), True, None) for chain, children in inside.items()}
@@ -131,8 +138,8 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
 
     With m pages that hold a node, content found on c of them has entropy log c / log m; its
     importance is one less that, averaged over the node's texts. The make-up of a node is important
-    by the entropy of the different child sequences it has. Copies of a page count once. Nodes that
-    name themselves navigation, adverts and the like have no importance, article nodes have it all.
+    by the entropy of the different child sequences it has. Copies of a page count once. Article nodes
+    have full importance.
     """
     seen = _nodes(pages).distinct()
     features = seen.groupBy("host", "node", "makeup", "feature").agg(F.count("*").alias("n"))
@@ -146,7 +153,24 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
     importance = F.when(F.col("content").isNull(), F.lit(1.0)).otherwise(
         DECAY * F.col("content") + (1 - DECAY) * F.coalesce("makeup", "content"))
     repeats = (importance < LEAST_IMPORTANCE) & (F.col("pages") >= LEAST_PAGES) & (F.coalesce("role", F.lit(0)) == 0)
-    return nodes.where(repeats | (F.col("role") == -1)).groupBy("host").agg(F.collect_list("node").alias("nodes"))
+    return nodes.where(repeats).groupBy("host").agg(F.collect_list("node").alias("nodes"))
+
+
+def _main_blocks(found: list[tuple[tuple[str, ...], bool, str, float]], drop: set[int]) -> list[str]:
+    """The blocks that are main text, given the style nodes that repeat from page to page."""
+    repeated = {chain: any(_hash(*chain[: i + 1]) in drop for i in range(len(chain))) for chain in {f[0] for f in found}} if drop else {}
+    left = [f for f in found if not repeated.get(f[0])]
+    inside: dict[tuple[str, ...], float] = {}
+    for chain, _, _, weight in left:
+        for i in range(1, len(chain)):
+            if chain[i].endswith(NAMED_ASIDE):
+                inside[chain[: i + 1]] = inside.get(chain[: i + 1], 0) + weight
+    half = sum(f[3] for f in left) / 2
+    aside = {branch for branch, weight in inside.items() if weight <= half}
+    if aside:
+        left = [f for f in left if not any(f[0][: i + 1] in aside for i in range(1, len(f[0])))]
+    marked = sum(f[3] for f in left if f[1]) > sum(f[3] for f in left) / 2
+    return [text for _, main, text, _ in left if main or not marked]
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -158,12 +182,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for page, nodes in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                drop = set(nodes or ())
-                found = blocks(page)
-                kept = [(role, text) for chain, role, text in found
-                        if not any(_hash(*chain[: i + 1]) in drop for i in range(0 if role < 1 else len(chain) - 1, len(chain)))]
-                marked = max((role for role, _ in kept), default=0)  # beside a marked article nothing else is main text
-                texts.append("\n\n".join(text for role, text in kept if role == marked))
+                texts.append("\n\n".join(_main_blocks(blocks(page), set(nodes or ()))))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                                              names=["page_id", "url", "text", "n_chars"])
 

@@ -97,6 +97,22 @@ def test_main_text(spark):
     assert sorted(got) == sorted((i, t, len(t)) for i, t in want)
 
 
+STORY = "<p>A long story that fills most of the page.</p><p>It goes on and then ends.</p>"
+
+
+@pytest.mark.parametrize("page, more", [
+    (f"<form id=aspnetForm><div class=menu>Home</div><div>{STORY}</div></form>", ""),
+    (f"<div class='content no-sidebar'>{STORY}</div><div class=sidebar>Latest</div>", ""),
+    (f"<article class='post category-social'>{STORY}</article><div class=social>Share</div>", ""),
+    (f"<h1 class='main-title'>Title</h1><div>{STORY}</div>", "Title\n\n"),
+    (f"<article>Teaser</article><div>{STORY}</div><footer>me</footer>", "Teaser\n\n"),
+    (f"<div class=sidebar-layout><nav>{'<a>Menu entry</a> ' * 50}</nav>{STORY}</div>", "")])
+def test_names_do_not_outweigh_the_text(spark, page, more):
+    # Layouts made up for the test.
+    row = main_texts(spark.createDataFrame([(1, "http://a.example/", page)], "page_id long, url string, html string")).first()
+    assert row.text == more + "A long story that fills most of the page.\n\nIt goes on and then ends."
+
+
 def test_lists_as_of_fetch_time(spark):
     days = lambda *d: [date(2026, 1, x) for x in d]
     changes = [("spam", "bad.example", a, d) for a, d in zip(("add", "remove", "add"), days(3, 5, 9))]
