@@ -3,11 +3,12 @@
 The element trees of all pages of a host are merged into one style tree: a node is a chain of
 elements with their class, and knows on how many pages it stands and what it holds there. A node is
 important if its content or its make-up differs between pages, and unimportant if pages repeat it
-(Yi, Liu and Li 2003). Unimportant branches are removed from every page. What elements say about
+(Yi, Liu and Li 2003). Unimportant texts and branches are removed from every page, but no branch that
+holds most of what else the page has. What elements say about
 themselves weighs on top: navigation, adverts, forms and comments go, and text beside an ``article``
 or ``main`` element goes, but only while they are the smaller part of the page's text. A form around
-a whole page or a marked headline thus decides nothing. An ``article`` or ``main`` element is never
-removed for looking alike, so hosts with few pages or many copies of one page work as well.
+a whole page or a marked headline thus decides nothing. An ``article`` or ``main`` element that mostly
+repeats is taken for a copy and stays, so hosts with few pages or many copies of one page work as well.
 
 Definitions for odd input: null, empty and text-free pages have an empty text; pages without a
 usable URL share one style tree; broken markup is read leniently. Rows keep their number and ids.
@@ -113,62 +114,83 @@ def _hash(*parts: str) -> int:
     return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _nodes(pages: DataFrame) -> DataFrame:
-    """Per page and style node: a hash of the node, its parent, its make-up and each text in it."""
+def _parts(pages: DataFrame) -> DataFrame:
+    """What each page holds of its host's style tree: ``(page, node, part, size)``.
+
+    ``part`` is a text in the node with its ``size``, or the node's make-up with size 0. Rows
+    without a page name the node's ancestors and itself. Hashes of nodes and texts include the host.
+    """
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = set()
-            for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                key, inside = _hash(page or ""), {}
-                for chain, main, text, _ in blocks(page):
-                    rows.add((host, _hash(*chain), key, _hash(text), False, int(main)))
-                    for i in range(1, len(chain)):
-                        inside.setdefault(chain[:i], {})[chain[: i + 1]] = None
-                rows |= {(host, _hash(*chain), key, _hash(*(c[-1] for c in children)), True, None) for chain, children in inside.items()}
+            rows, placed = set(), set()
+            for host, page, key in zip(*(c.to_pylist() for c in batch.columns)):
+                inside: dict[tuple[str, ...], dict[str, None]] = {}
+                for chain, _, text, _ in blocks(page):
+                    if chain not in inside:
+                        inside[chain] = {}
+                        for i in range(len(chain) - 1, 0, -1):
+                            inside.setdefault(chain[:i], {})[chain[i]] = None
+                    rows.add((key, _hash(host, *chain), _hash(host, *chain, "", text), len(text)))
+                for chain, children in inside.items():
+                    node = _hash(host, *chain)
+                    rows.add((key, node, _hash(*children), 0))
+                    if node not in placed:
+                        placed.add(node)
+                        rows |= {(None, node, _hash(host, *chain[:i]), 0) for i in range(1, len(chain) + 1)}
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], schema=pa.schema(
-                    [("host", pa.string()), ("node", pa.int64()), ("page", pa.int64()), ("feature", pa.int64()), ("makeup", pa.bool_()), ("role", pa.int32())]))
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=["page", "node", "part", "size"])
 
-    return pages.select("host", "html").mapInArrow(walk, "host string, node long, page long, feature long, makeup boolean, role int")
+    return pages.select("host", "html", "page").mapInArrow(walk, "page long, node long, part long, size long")
 
 
-def unimportant_nodes(pages: DataFrame) -> DataFrame:
-    """``(host, nodes)``: the style nodes of each host whose branches repeat from page to page.
+def repeated_parts(pages: DataFrame) -> DataFrame:
+    """``(page, parts)``: the texts and branches of each page that its host repeats from page to page.
 
-    With m pages that hold a node, content found on c of them has entropy log c / log m; its
-    importance is one less that, averaged over the node's texts. The make-up of a node is important
-    by the entropy of the different child sequences it has. Copies of a page count once. Article nodes
-    have full importance.
+    With m pages that hold a node, a text found in it on n of them has importance 1 - log n / log m.
+    A branch is as important as all texts in it and below, by their length, and to a small part as
+    its make-up: the entropy of the different child sequences it has. Copies of a page count once.
     """
-    seen = _nodes(pages).distinct()
-    features = seen.groupBy("host", "node", "makeup", "feature").agg(F.count("*").alias("n"))
-    totals = seen.groupBy("host", "node").agg(F.approx_count_distinct("page", 0.02).alias("pages"), F.max("role").alias("role"))
-    log_m = F.log(F.greatest(F.col("pages"), F.lit(2)))
-    spread = F.least(F.lit(1.0), F.log("n") / log_m)
-    share = F.col("n") / F.col("pages")
-    nodes = features.join(totals, ["host", "node"]).groupBy("host", "node", "pages", "role").agg(
-        (1 - F.sum(F.when(~F.col("makeup"), F.col("n") * spread)) / F.sum(F.when(~F.col("makeup"), F.col("n")))).alias("content"),
-        F.least(F.lit(1.0), F.sum(F.when(F.col("makeup"), -share * F.log(share) / log_m))).alias("makeup"))
-    importance = F.when(F.col("content").isNull(), F.lit(1.0)).otherwise(
-        DECAY * F.col("content") + (1 - DECAY) * F.coalesce("makeup", "content"))
-    repeats = (importance < LEAST_IMPORTANCE) & (F.col("pages") >= LEAST_PAGES) & (F.coalesce("role", F.lit(0)) == 0)
-    return nodes.where(repeats).groupBy("host").agg(F.collect_list("node").alias("nodes"))
-
-
-def _main_blocks(found: list[tuple[tuple[str, ...], bool, str, float]], drop: set[int]) -> list[str]:
-    """The blocks that are main text, given the style nodes that repeat from page to page."""
-    repeated = {chain: any(_hash(*chain[: i + 1]) in drop for i in range(len(chain))) for chain in {f[0] for f in found}} if drop else {}
-    left = [f for f in found if not repeated.get(f[0])]
+    seen = cut_lineage(_parts(pages).distinct())
+    held = seen.where("page is not null")
+    counts = held.groupBy("node", "part", "size").agg(F.count("*").alias("n"))
+    text, spread = F.col("n") * F.col("size"), F.col("n") * F.log("n")
+    nodes = counts.groupBy("node").agg(
+        F.sum(F.when(F.col("size") == 0, F.col("n"))).alias("pages"), F.sum(F.when(F.col("size") == 0, spread)).alias("shapes"),
+        F.sum(text).alias("text"), F.sum(spread * F.col("size")).alias("common"))
+    nodes = cut_lineage(nodes.withColumn("log_m", F.log(F.greatest(F.col("pages"), F.lit(2)))))
+    below = seen.where("page is null").select("node", F.col("part").alias("branch")).join(nodes, "node").groupBy("branch").agg(
+        (1 - F.sum(F.col("common") / F.col("log_m")) / F.sum("text")).alias("content"))
+    makeup = 1 - F.col("shapes") / F.col("pages") / F.col("log_m")
+    known = nodes.where(F.col("pages") >= LEAST_PAGES)
+    branches = known.join(below, F.col("node") == F.col("branch")).where(
+        DECAY * F.col("content") + (1 - DECAY) * makeup < LEAST_IMPORTANCE).select(F.col("node").alias("part"))
+    texts = counts.where("size > 0 and n > 1").join(known.select("node", "log_m"), "node").where(
+        1 - F.log("n") / F.col("log_m") < LEAST_IMPORTANCE).select("part")
+    own = held.select("page", F.when(F.col("size") == 0, F.col("node")).otherwise(F.col("part")).alias("part"))
+    return own.join(texts.union(branches), "part").groupBy("page").agg(F.collect_set("part").alias("parts"))
+
+
+def _main_blocks(host: str, found: list[tuple[tuple[str, ...], bool, str, float]], repeated: set[int]) -> list[str]:
+    """The blocks that are main text, given the hashes of texts and branches that the host repeats."""
+    left = found
+    if repeated:
+        again = [_hash(host, *chain, "", text) in repeated for chain, _, text, _ in found]
+        # An article that mostly repeats has near copies; a notice in it is the smaller part.
+        copied = sum(f[3] for f, r in zip(found, again) if f[1] and r) > sum(f[3] for f in found if f[1]) / 2
+        left = [f for f, r in zip(found, again) if not r or (copied and f[1])]
     inside: dict[tuple[str, ...], float] = {}
-    for chain, _, _, weight in left:
-        for i in range(1, len(chain)):
-            if chain[i].endswith(NAMED_ASIDE):
-                inside[chain[: i + 1]] = inside.get(chain[: i + 1], 0) + weight
+    spared = set()
+    for chain, main, _, weight in left:
+        for i in range(2, len(chain) + 1):
+            inside[chain[:i]] = inside.get(chain[:i], 0) + weight
+            if main and repeated and copied:
+                spared.add(chain[:i])
     half = sum(f[3] for f in left) / 2
-    aside = {branch for branch, weight in inside.items() if weight <= half}
-    if aside:
-        left = [f for f in left if not any(f[0][: i + 1] in aside for i in range(1, len(f[0])))]
+    gone = {branch for branch, weight in inside.items() if weight <= half and (
+        branch[-1].endswith(NAMED_ASIDE) or (repeated and branch not in spared and _hash(host, *branch) in repeated))}
+    if gone:
+        left = [f for f in left if not any(f[0][:i] in gone for i in range(2, len(f[0]) + 1))]
     marked = sum(f[3] for f in left if f[1]) > sum(f[3] for f in left) / 2
     return [text for _, main, text, _ in left if main or not marked]
 
@@ -176,15 +198,14 @@ def _main_blocks(found: list[tuple[tuple[str, ...], bool, str, float]], drop: se
 def main_texts(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text, n_chars)``: the main text of every page, blocks parted by a blank line."""
     rows = pages.select("page_id", "url", "html", F.coalesce(host_of(F.col("url")), F.lit("")).alias("host"))
-    removed = cut_lineage(unimportant_nodes(rows))
+    rows = rows.withColumn("page", F.xxhash64("host", "html"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for page, nodes in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                texts.append("\n\n".join(_main_blocks(blocks(page), set(nodes or ()))))
+            texts = ["\n\n".join(_main_blocks(host, blocks(page), set(parts or ())))
+                     for host, page, parts in zip(*(c.to_pylist() for c in batch.columns[2:]))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                                              names=["page_id", "url", "text", "n_chars"])
 
-    return rows.join(removed, "host", "left").select("page_id", "url", "html", "nodes").mapInArrow(
+    return rows.join(cut_lineage(repeated_parts(rows)), "page", "left").select("page_id", "url", "host", "html", "parts").mapInArrow(
         extract, "page_id long, url string, text string, n_chars long")

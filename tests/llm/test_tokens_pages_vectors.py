@@ -113,6 +113,17 @@ def test_names_do_not_outweigh_the_text(spark, page, more):
     assert row.text == more + "A long story that fills most of the page.\n\nIt goes on and then ends."
 
 
+def test_repeated_parts_go_inside_and_outside_articles(spark):
+    # Pages made up for the test: a notice in every article, a plain frame with varying teasers, and near copies of one article.
+    story = lambda i: f"<p>Story {i} is told here at length, with words of its own {i}.</p>"
+    pages = [("notice", i, f"<article>{story(i)}<p>Read our other offers</p></article>", story(i)) for i in range(9)]
+    pages += [("frame", i, f"<div class=x><p>{'The same long list of links. ' * 9}</p><p>Teaser {i}</p></div><div class=y>{story(i)}</div>", story(i)) for i in range(9)]
+    pages += [("copies", i, f"<article>{story(0)}</article><div class=z>{i}</div>", story(0)) for i in range(9)]
+    rows = [(n, f"http://{host}.example/{i}", page) for n, (host, i, page, _) in enumerate(pages)]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {n: want[3:-4] for n, (*_, want) in enumerate(pages)}
+
+
 def test_lists_as_of_fetch_time(spark):
     days = lambda *d: [date(2026, 1, x) for x in d]
     changes = [("spam", "bad.example", a, d) for a, d in zip(("add", "remove", "add"), days(3, 5, 9))]
