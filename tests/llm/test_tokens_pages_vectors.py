@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tessera.llm.near_vectors import near_vector_classes
-from tessera.llm.page_text import main_texts
+from tessera.llm.page_text import main_texts, repeated_parts
 from tessera.llm.revisits import resolve_revisits
 from tessera.llm.segmentations import decode_segmentations, sample_segmentations
 from tessera.llm.token_files import read_document, read_token_files, write_token_files
@@ -124,6 +124,13 @@ def test_repeated_parts_go_inside_and_outside_articles(spark):
     assert got == {n: want[3:-4] for n, (*_, want) in enumerate(pages)}
 
 
+def test_generated_names_make_no_list_of_the_host(spark):
+    # Pages made up for the test: each has a form and a box with names of their own.
+    rows = [(i, f"box{i}", f"<div id=p{i}><form>Reply {i}</form></div><article>Story {i}</article><div>Same</div>", "h") for i in range(40)]
+    parts = repeated_parts(spark.createDataFrame(rows, "page long, url string, html string, host string")).collect()
+    assert parts and max(len(r.parts) for r in parts) <= 2
+
+
 def test_lists_as_of_fetch_time(spark):
     days = lambda *d: [date(2026, 1, x) for x in d]
     changes = [("spam", "bad.example", a, d) for a, d in zip(("add", "remove", "add"), days(3, 5, 9))]
