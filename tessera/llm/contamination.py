@@ -1,7 +1,8 @@
 """Benchmark passages inside training documents, exact or edited.
 
-Rare word triples of each test item seed the search; documents that contain one are aligned with
-the item word by word (Smith-Waterman), which scores copies with changed, added or dropped words.
+All word triples of a test item seed the search, as a paraphrase may leave only common ones; documents
+that contain one are aligned with the item word by word (Smith-Waterman), which scores copies with
+changed, added or dropped words.
 
 Definitions for odd input: null and empty texts hold nothing and match nothing; items of fewer
 than three words match nothing, as they name no passage; rows with a null id are left out; rows
@@ -18,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.near_texts import inverse_frequencies
 from tessera.llm.words import shingle_hashes, small_groups, word_hashes
 from tessera.session import cut_lineage
 
@@ -28,8 +28,8 @@ SCORE = 0.6  # share of a perfect alignment; a copy with every fifth word replac
 FILTER_BITS = 1 << 23  # the seed filter sent to tasks takes 8 MB at most, whatever the benchmark
 
 
-def _seeds(items: DataFrame, idf: np.ndarray) -> DataFrame:
-    """``(seed, item_id, at, n_words)``: the rarer half of each item's word triples."""
+def _seeds(items: DataFrame) -> DataFrame:
+    """``(seed, item_id, at, n_words)``: each item's word triples."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -37,11 +37,8 @@ def _seeds(items: DataFrame, idf: np.ndarray) -> DataFrame:
             for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words, _ = word_hashes([text])
                 if len(words) >= SEED_WORDS:
-                    each = idf[(words % np.uint64(len(idf))).astype(np.int64)]
-                    rarity = np.convolve(each, np.ones(SEED_WORDS), "valid")
-                    at = np.flatnonzero(rarity >= np.median(rarity))
-                    seeds = shingle_hashes(words, SEED_WORDS)[at].view(np.int64)
-                    out.append(pd.DataFrame({"seed": seeds, "item_id": item, "at": at, "n_words": len(words)}))
+                    seeds = shingle_hashes(words, SEED_WORDS).view(np.int64)
+                    out.append(pd.DataFrame({"seed": seeds, "item_id": item, "at": np.arange(len(seeds)), "n_words": len(words)}))
             if out:
                 yield pa.RecordBatch.from_pandas(pd.concat(out), preserve_index=False)
 
@@ -123,7 +120,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     items = benchmark.where("item_id is not null").select("item_id", F.col("text").alias("item_text"))
-    seeds = cut_lineage(_seeds(benchmark, inverse_frequencies(docs)))
+    seeds = cut_lineage(_seeds(benchmark))
     hits = _hits(docs, _seed_filter(seeds)).join(seeds, "seed")
     pairs = cut_lineage(hits.groupBy("doc_id", "item_id").agg(F.collect_set(F.col("pos") - F.col("at")).alias("offsets")))
     found = pairs.join(docs, "doc_id").join(items, "item_id").select(

@@ -91,6 +91,17 @@ def test_contamination(spark):
     assert contaminated(docs(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_contamination_with_rare_words_replaced(spark):
+    # Each item has rare names among common words; the copies replace every name.
+    names = [[f"name{i}x{k}" for k in range(5)] for i in range(6)]
+    common = [RANDOM.sample(WORDS, 20) for _ in names]
+    mixed = lambda words, few: " ".join(w for k in range(5) for w in [*words[4 * k : 4 * k + 4], few[k]])
+    items = [(i, mixed(c, n)) for i, (c, n) in enumerate(zip(common, names))]
+    copies = [(i, mixed(c, ["someone"] * 5)) for i, c in enumerate(common)] + [(100 + i, " ".join(c)) for i, c in enumerate(common * 5)]
+    got = contaminated(docs(spark, copies), spark.createDataFrame(items, "item_id long, text string")).where("doc_id < 100").collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(6)}
+
+
 def test_quality_on_held_out_documents(spark):
     table, labels = read(spark, data_dir("sf0.1"), "documents"), read(spark, data_dir("sf0.1"), "labels")
     rows = quality_scores(table, labels).where("held_out").join(labels.where("quality is not null"), "doc_id").collect()
