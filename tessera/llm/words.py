@@ -1,17 +1,30 @@
 """Vectorised word and shingle hashes of a batch of texts.
 
-A word is a run of letters, digits and non-ASCII characters, compared in lower case. Words are
+A word is a run of characters without spaces or punctuation, compared in lower case. In scripts
+written without spaces, such as Chinese, Japanese and Thai, each character is a word. Words are
 hashed with differences of one running polynomial sum over the bytes of many texts, so the cost
 is a few array operations per byte and no Python object per word.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 SEPARATORS = bytes(32 if i < 128 and not chr(i).isalnum() else i for i in range(256))
+# Texts of ASCII and Latin letters up to U+017F, in UTF-8, have no other separators; most texts pass this quick test.
+PLAIN = bytes([*range(128), *range(0x80, 0xC0), 0xC3, 0xC4, 0xC5])
+_BREAKS = "".join(re.escape(chr(i)) for i in range(128, 1 << 16) if unicodedata.category(chr(i))[0] in "PZ") + "\x85\u200b"
+_UNSPACED = [chr(i) for low, high in ((0x0E01, 0x0EDF), (0x1000, 0x109F), (0x1780, 0x17DD), (0x1950, 0x19DF), (0x1A20, 0x1AAD))
+             for i in range(low, high + 1)]  # Thai, Lao, Burmese, Khmer, Tai
+_LETTERS = "".join(c for c in _UNSPACED if unicodedata.category(c)[0] == "L") + (
+    "\u2e80-\u2fdf\u3005-\u3007\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3105-\u312f\u31a0-\u31bf\u31f0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")  # Chinese and Japanese
+_MARKS = "".join(c for c in _UNSPACED if unicodedata.category(c)[0] == "M") + "\u3099\u309a"
+_APART = re.compile(f"[{_BREAKS}]+|([{_LETTERS}][{_MARKS}]*)")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 BYTE_VALUES = np.random.RandomState(11).randint(1, 1 << 62, 256).astype(np.uint64) | np.uint64(1)
@@ -50,9 +63,16 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * powers(len(sums), inverse=True)[starts])
 
 
+def _encoded(text: str | None) -> bytes:
+    """A text in lower case and UTF-8, with ASCII spaces wherever other characters part words."""
+    lower = (text or "").lower()
+    data = lower.encode("utf-8", "replace")
+    return _APART.sub(r" \1 ", lower).encode("utf-8", "replace") if data.translate(None, PLAIN) else data
+
+
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` in order, and the bounds of each text in that array."""
-    parts = [(t or "").lower().encode("utf-8", "replace") for t in texts]
+    parts = [_encoded(t) for t in texts]
     data = np.frombuffer(b" ".join(parts).translate(SEPARATORS) + b" ", dtype=np.uint8)
     inside = np.empty(len(data) + 1, dtype=bool)
     inside[0] = False

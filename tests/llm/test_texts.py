@@ -15,6 +15,7 @@ from tessera.llm.contamination import contaminated
 from tessera.llm.near_texts import near_text_classes
 from tessera.llm.quality import quality_scores
 from tessera.llm.tables import read
+from tessera.llm.words import word_hashes
 
 RANDOM = random.Random(7)
 WORDS = ["".join(RANDOM.choices("abcdefgh", k=RANDOM.randint(2, 8))) for _ in range(400)]
@@ -102,6 +103,17 @@ def test_contamination_with_rare_words_replaced(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(6)}
 
 
+def test_words_of_scripts_without_spaces(spark):
+    count = lambda text: len(word_hashes([text])[0])
+    assert [count(t) for t in ("我们喜欢猫。他们喜欢狗。", "ที่นี่", "«a»\u00a0b – c", "漢字abc def", "été naïve")] == [10, 2, 3, 4, 2]
+    text = "".join(chr(0x4E00 + RANDOM.randrange(3000)) for _ in range(400))
+    near = text[:200] + "一" + text[201:]
+    rows = [(1, text), (2, near), (3, text[::-1])]
+    assert {r.doc_id: r.class_id for r in near_text_classes(docs(spark, rows)).collect()} == {1: 1, 2: 1, 3: 3}
+    items = spark.createDataFrame([(1, text[50:90])], "item_id long, text string")
+    assert {r.doc_id for r in contaminated(docs(spark, rows), items).collect()} == {1, 2}
+
+
 def test_quality_on_held_out_documents(spark):
     table, labels = read(spark, data_dir("sf0.1"), "documents"), read(spark, data_dir("sf0.1"), "labels")
     rows = quality_scores(table, labels).where("held_out").join(labels.where("quality is not null"), "doc_id").collect()
