@@ -17,12 +17,11 @@ def latest_before(asked: DataFrame, known: DataFrame, value: str, strict: bool =
 
     Both sides are first reduced to one row per key and time. Rows are then ordered within the
     hours of a key, and only one row per hour is ordered across them, so no task sorts more than
-    3600 seconds or the hours of one key, however many rows share it.
+    the distinct times of one hour or the hours of one key, however many rows share it.
     """
     both = (asked.select("k", "t", F.lit(None).alias("v"), F.lit(True).alias("asked"))
             .unionByName(known.select("k", "t", F.col(value).alias("v"), F.lit(False).alias("asked")))
-            .where("k is not null and t is not null")
-            .withColumn("t", F.date_trunc("second", "t")))
+            .where("k is not null and t is not null"))
     rows = both.groupBy("k", "t").agg(F.max("v").alias("v"), F.max("asked").alias("asked"))
     rows = rows.withColumn("hour", (F.unix_timestamp("t") / BUCKET_SECONDS).cast("long"))
     until = Window.partitionBy("k", "hour").orderBy("t").rowsBetween(

@@ -34,11 +34,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     revisit has one, else ``last-modified``), ``changed`` if they differ, ``unverified`` if the revisit has none to compare, and ``missing``
     without an earlier response. ``headers`` are those of the response, updated with
     what a 304 may change, for resolved rows and null otherwise; ``response_id`` names the response
-    found in every case but ``missing``. Of responses in one second the greatest id counts. Revisits
+    found in every case but ``missing``. Of responses at one time the greatest id counts. Revisits
     with a null URL or time are ``missing``. Record ids must be unique.
     """
     rows = records.select("record_id", "url", "fetched_at", "kind", "headers",
-                          canonical_url(F.col("url")).alias("k"), F.date_trunc("second", "fetched_at").alias("t"))
+                          canonical_url(F.col("url")).alias("k"), F.col("fetched_at").alias("t"))
     asked, full = rows.where("kind = 'revisit'"), rows.where("kind = 'response'")
     found = latest_before(asked.select("k", "t"), full.select("k", "t", F.col("record_id").alias("response_id")),
                           "response_id", strict=True)

@@ -157,3 +157,11 @@ def test_revisits(spark):
         rows, "record_id long, url string, fetched_at timestamp, kind string, headers map<string,string>")).collect()}
     assert got == {3: ("resolved", 1, {"etag": 'W/"a"', "content-length": "9", "date": "new"}), 4: ("changed", 2, None), 5: ("missing", None, None),
                    6: ("unverified", 2, None), 7: ("missing", None, None), 8: ("missing", None, None)}
+
+
+def test_revisits_within_a_second(spark):
+    at = lambda tenth: datetime(2026, 1, 1, 10, 0, 0, tenth * 100_000)
+    rows = [(1, at(1), "response"), (2, at(5), "response"), (3, at(9), "revisit"), (4, at(5), "revisit"), (5, at(1), "revisit")]
+    got = resolve_revisits(spark.createDataFrame([(i, "http://a.example/", t, kind, {"etag": "a"}) for i, t, kind in rows],
+                                                 "record_id long, url string, fetched_at timestamp, kind string, headers map<string,string>"))
+    assert {r.record_id: r.response_id for r in got.collect()} == {3: 2, 4: 1, 5: None}
