@@ -13,6 +13,7 @@ from tessera.llm.near_texts import near_text_classes
 from tessera.llm.near_vectors import near_vector_classes
 from tessera.llm.page_text import main_texts
 from tessera.llm.quality import quality_scores
+from tessera.llm.quality_votes import vote_on_quality
 from tessera.llm.repeats import without_repeats
 from tessera.llm.segmentations import sample_segmentations
 from tessera.llm.tables import read
@@ -43,6 +44,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_scores(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
 
 
+def document_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts over every document, and whether the votes of the quality rules keep it."""
+    return vote_on_quality(read(spark, data_dir, "documents"))
+
+
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of near-duplicate documents and the one to keep of each."""
     return near_text_classes(read(spark, data_dir, "documents"))
