@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import pairs as ops
 from tessera.session import work_dir
 from tessera.sources.tables import read_table, stream_location
 from tessera.sources.topic import read_records, write_messages
-from tessera.streaming.averages import current_average_stream as key_snapshots
-from tessera.streaming.averages import running_average_stream
-from tessera.streaming.runner import run_stream
+from tessera.streaming import averages
+from tessera.streaming.runner import run_in_two_stages
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,49 +64,65 @@ def running_average_stream_job(spark: SparkSession, data_dir: str, out: str | No
                                trigger: str = "available_now", max_files_per_trigger: int | None = 16) -> DataFrame:
     """Stream the topic and return each accepted record's running mean.
 
-    Distinct records land in ``<out>/means`` with an ``accepted`` flag (rejects keep their
-    coordinates and raw payload); state and progress live in ``<out>/checkpoint``. Calling
-    again with the same ``out`` resumes where it stopped. The result is the same however the
-    topic is split into batches; ``max_files_per_trigger`` only bounds their size.
+    Every distinct record lands in ``<out>/means`` with the mean of its key up to it; malformed ones
+    keep their coordinates and payload. Sums and progress live in ``<out>/checkpoint``. Calling again
+    with the same ``out`` resumes where it stopped. The result is the same however the topic is split
+    into batches; ``max_files_per_trigger`` only bounds their size.
     """
     out = out or work_dir(spark, "running-average")
-    q = run_stream(running_average_stream(_stream(spark, data_dir, max_files_per_trigger)),
-                   f"{out}/means", f"{out}/checkpoint", trigger=trigger)
-    q.awaitTermination()
+    run_in_two_stages(averages.new_records(_stream(spark, data_dir, max_files_per_trigger)), averages.RECORD,
+                      averages.running_means, out, "means", trigger)
     return read_means(spark, out)
 
 
 def read_means(spark: SparkSession, out: str) -> DataFrame:
-    """Running means, in send order, over the accepted records a stream job has committed so far."""
-    pairs = spark.read.parquet(f"{out}/means").where(F.col("accepted")).select("seq", "key", "value")
-    return ops.running_average(pairs).select("seq", "key", "mean")
+    """``(seq, key, mean)`` for the accepted records a stream job has committed so far.
+
+    A mean stands as it was emitted, unless a record of its key came in after records sent later; only
+    the means of such keys are taken again.
+    """
+    rows = spark.read.schema(averages.MEAN_OUTPUT).parquet(f"{out}/means").where(F.col("key").isNotNull())
+    late = rows.where("late").select("key").distinct()
+    again = ops.running_average(rows.join(late, "key", "left_semi").select("seq", "key", "value"))
+    return rows.join(late, "key", "left_anti").select("seq", "key", "mean").union(again.select("seq", "key", "mean"))
 
 
 def read_stream_rejects(spark: SparkSession, out: str) -> DataFrame:
     """The malformed records a stream job has set aside."""
-    means = spark.read.parquet(f"{out}/means")
-    return means.where(~F.col("accepted")).select("seq", "topic", "partition", "offset", "payload")
+    means = spark.read.schema(averages.MEAN_OUTPUT).parquet(f"{out}/means")
+    return means.where(F.col("key").isNull()).select("seq", "topic", "partition", "offset", "payload")
+
+
+def _run_averages(spark: SparkSession, data_dir: str, out: str, trigger: str, max_files_per_trigger: int | None,
+                  period: Column | None = None) -> DataFrame:
+    """Run or resume a stream of means and return the newest of each key and period."""
+    run_in_two_stages(averages.new_increments(_stream(spark, data_dir, max_files_per_trigger), period=period),
+                      averages.INCREMENT, averages.current_means, out, "snapshots", trigger)
+    return read_current(spark, out)
+
+
+def read_current(spark: SparkSession, out: str) -> DataFrame:
+    """``(period, key, n, mean)`` as of the last batch: counts only grow, so the highest is the newest."""
+    newest = spark.read.schema(averages.KEY_OUTPUT).parquet(f"{out}/snapshots").groupBy("period", "key")
+    return newest.agg(F.max("n").alias("n"), F.max_by("mean", "n").alias("mean"))
 
 
 def current_average_stream(spark: SparkSession, data_dir: str, out: str | None = None,
                            trigger: str = "available_now", max_files_per_trigger: int | None = 16) -> DataFrame:
-    """Latest count and mean per key, maintained by a checkpointed stream.
-
-    The stream appends what each batch adds to a key's count and sum; the current table is
-    their total.
-    """
+    """``(key, n, mean)``: the latest count and mean per key, maintained by a checkpointed stream."""
     out = out or work_dir(spark, "current-average")
-    q = run_stream(key_snapshots(_stream(spark, data_dir, max_files_per_trigger)),
-                   f"{out}/snapshots", f"{out}/checkpoint", trigger=trigger)
-    q.awaitTermination()
-    return read_current(spark, out)
+    return _run_averages(spark, data_dir, out, trigger, max_files_per_trigger).drop("period")
 
 
-def read_current(spark: SparkSession, out: str) -> DataFrame:
-    """Each key's count and mean, from what all committed batches added."""
-    added = spark.read.parquet(f"{out}/snapshots")
-    total = F.sum("total").cast("double") + F.sum("rest")
-    return added.groupBy("key").agg(F.sum("n").alias("n"), (total / F.sum("n")).alias("mean"))
+def hourly_average_stream(spark: SparkSession, data_dir: str, out: str | None = None,
+                          trigger: str = "available_now", max_files_per_trigger: int | None = 16) -> DataFrame:
+    """``(hour, key, n, mean)`` per key and UTC hour of producer time, maintained by a checkpointed stream.
+
+    A record counts in its own hour however late it arrives.
+    """
+    out = out or work_dir(spark, "hourly-average")
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("ts") / 3_600_000_000) * 3600)
+    return _run_averages(spark, data_dir, out, trigger, max_files_per_trigger, hour).withColumnRenamed("period", "hour")
 
 
 DISTINCT_CTE = """d AS (SELECT * FROM topic_records QUALIFY row_number() OVER
@@ -142,6 +157,11 @@ CURRENT_AVERAGE_SQL = f"""WITH {PARSED_CTE}
 SELECT key, count(*)::BIGINT AS n, sum(value::DECIMAL(38,12))::DOUBLE / count(*) AS mean
 FROM pairs GROUP BY key"""
 
+HOURLY_AVERAGE_SQL = f"""WITH {PARSED_CTE}
+SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, pkey AS key, count(*)::BIGINT AS n,
+       sum(number::DECIMAL(38,12))::DOUBLE / count(*) AS mean
+FROM q WHERE number IS NOT NULL GROUP BY ALL"""
+
 PREVIEW_RECORDS_SQL = f"WITH {PARSED_CTE} SELECT seq, key, value FROM pairs ORDER BY seq LIMIT 10"
 
 PUBLISH_PAIRS_SQL = f"""WITH {PARSED_CTE}

@@ -109,6 +109,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    fs, hpath = _fs_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly below ``path`` (empty if it does not exist)."""
     fs, hpath = _fs_path(spark, path)

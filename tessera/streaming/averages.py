@@ -1,23 +1,24 @@
 """Means over a stream of ``key,number`` records that may arrive in any order and more than once.
 
-A record is identified by its coordinates. Per topic partition and block of offsets, checkpointed
-state marks every offset seen, one bit each, so a record counts once however batches are split and
-wherever the stream stops and resumes. Grouping by offset block instead of payload key also keeps a
-hot key spread over many tasks, and bounds both the state and the records that one call handles.
-
-What a stream emits never has to be taken back: new records, or per key the count and sum they add.
-Running means follow send order, and a record arriving late changes the means after it; they are
-therefore taken over the emitted records when they are read.
+Two streams follow each other, each with its state in the checkpoint. The first counts every record
+once: per topic partition and block of offsets it marks the offsets seen, one bit each. Grouping by
+offsets instead of payload keys keeps a hot key spread over many tasks and bounds the state. What it
+writes is the source of the second, which keeps the count and sum of each key, or of each key and hour.
+
+For means per key the first stream passes on only what a block of offsets adds to a key, so a hot key
+costs a few rows per batch. Running means need every record; a batch's records of one key meet in one
+task, and the size of a batch bounds them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from decimal import Context, Decimal
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -25,25 +26,26 @@ from tessera.functions.payloads import exact, payload_key, payload_number, remai
 
 OFFSETS = 1 << 16  # per block: 8 KB of state
 
-STATE_SCHEMA = "seen binary"
+SEEN_STATE = "seen binary"
+RECORD = "seq long, key string, value double, whole string, rest double, topic string, partition int, offset long, payload string"
+INCREMENT = "key string, period timestamp, n long, total string, rest double"
 
-RECORD_OUTPUT = (
-    "seq long, key string, value double, accepted boolean, topic string, partition int, offset long, payload string"
-)
-
-KEY_OUTPUT = "key string, n long, total decimal(38,12), rest double"
+SUM_STATE = "n long, total string, rest double, newest long"
+MEAN_OUTPUT = ("seq long, key string, value double, n long, mean double, late boolean, topic string, partition int, "
+               "offset long, payload string")
+KEY_OUTPUT = "key string, period timestamp, n long, mean double"
 
 _SUMS = Context(prec=60)
 
 
-def prepared(records: DataFrame, payload: str = "value") -> DataFrame:
-    """Columns the state functions read; ``pkey`` and ``number`` are null for malformed payloads."""
-    number = payload_number(payload)
+def prepared(records: DataFrame, payload: str = "value", period: Column | None = None) -> DataFrame:
+    """Columns the first stream reads; ``pkey`` and ``number`` are both null for malformed payloads."""
+    number = F.when(payload_key(payload).isNotNull(), payload_number(payload))
     return records.select(
         "seq", "topic", "partition", "offset", F.floor(F.col("offset") / OFFSETS).alias("block"),
-        F.col(payload).alias("payload"), payload_key(payload).alias("pkey"), number.alias("number"),
-        exact(number).cast("string").alias("whole"), remainder(number).alias("rest"),
-        (payload_key(payload).isNotNull() & number.isNotNull()).alias("ok"),
+        F.when(number.isNull(), F.col(payload)).alias("payload"), F.when(number.isNotNull(), payload_key(payload)).alias("pkey"),
+        number.alias("number"), exact(number).cast("string").alias("whole"), remainder(number).alias("rest"),
+        (F.lit(None) if period is None else period).cast("timestamp").alias("period"),
     )
 
 
@@ -59,44 +61,84 @@ def _new_records(batches: Iterator[pd.DataFrame], state) -> pd.DataFrame:
 
 
 def emit_records(key, batches, state) -> Iterator[pd.DataFrame]:
-    """State function: every new record once, malformed ones with their payload."""
+    """First stream: every new record once, malformed ones without key and number."""
     new = _new_records(batches, state)
     if len(new):
-        ok = new["ok"].astype(bool)
-        yield pd.DataFrame({
-            "seq": new["seq"], "key": new["pkey"], "value": new["number"], "accepted": ok, "topic": new["topic"],
-            "partition": new["partition"], "offset": new["offset"], "payload": new["payload"].where(~ok, None),
-        })
+        names = [field.split()[0] for field in RECORD.split(", ")]
+        yield new.rename(columns={"pkey": "key", "number": "value"})[names]
 
 
 def emit_increments(key, batches, state) -> Iterator[pd.DataFrame]:
-    """State function: per payload key the count and sum that new records add."""
+    """First stream: per payload key and period the count and sum that new records add."""
     new = _new_records(batches, state)
-    new = new[new["ok"].astype(bool)]
+    new = new[new["pkey"].notna()]
     if len(new):
-        sums = new.groupby("pkey").agg(n=("seq", "size"), total=("whole", sum_exactly), rest=("rest", "sum"))
-        yield sums.rename_axis("key").reset_index()
+        sums = new.groupby(["pkey", "period"], dropna=False).agg(n=("seq", "size"), total=("whole", _sum_exactly), rest=("rest", "sum"))
+        yield sums.reset_index().rename(columns={"pkey": "key"})
 
 
-def sum_exactly(values) -> Decimal:
+def _sum_exactly(texts) -> str:
     """The sum of decimal texts without rounding."""
     total = Decimal(0)
-    for v in values:
-        total = _SUMS.add(total, Decimal(v))
-    return total
+    for text in texts:
+        total = _SUMS.add(total, Decimal(text))
+    return str(total)
 
 
-def _by_offset_block(records: DataFrame, payload: str, function, output: str) -> DataFrame:
-    return prepared(records, payload).groupBy("topic", "partition", "block").applyInPandasWithState(
-        function, output, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def emit_means(key, batches, state) -> Iterator[pd.DataFrame]:
+    """Second stream: every record with its key's count and mean up to it, as far as records have arrived.
+
+    ``late`` marks records sent before one that an earlier batch already counted. Malformed records
+    pass without a mean.
+    """
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
+    if key[0] is None:
+        yield rows.assign(n=None, mean=None, late=False)[_MEAN_COLUMNS]
+        return
+    n, total, rest, newest = state.get if state.exists else (0, "0", 0.0, None)
+    totals = list(accumulate(map(Decimal, rows["whole"]), _SUMS.add, initial=Decimal(total)))[1:]
+    rests = rest + rows["rest"].to_numpy().cumsum()
+    counts = n + np.arange(1, len(rows) + 1)
+    means = (np.array([float(t) for t in totals]) + rests) / counts
+    late = rows["seq"] < newest if newest is not None else False
+    last = int(rows["seq"].iloc[-1])
+    state.update((int(counts[-1]), str(totals[-1]), float(rests[-1]), last if newest is None else max(newest, last)))
+    yield rows.assign(n=counts, mean=means, late=late)[_MEAN_COLUMNS]
+
+
+_MEAN_COLUMNS = [field.split()[0] for field in MEAN_OUTPUT.split(", ")]
+
+
+def emit_totals(key, batches, state) -> Iterator[pd.DataFrame]:
+    """Second stream: the count and mean of one key and period, whenever a batch adds to them."""
+    added = pd.concat(list(batches), ignore_index=True)
+    n, total, rest, _ = state.get if state.exists else (0, "0", 0.0, None)
+    n, rest = n + int(added["n"].sum()), rest + float(added["rest"].sum())
+    total = _sum_exactly([total, *added["total"]])
+    state.update((n, total, rest, None))
+    yield pd.DataFrame({"key": [key[0]], "period": pd.Series([added["period"].iloc[0]]), "n": [n], "mean": [(float(total) + rest) / n]})
+
+
+def _stage(rows: DataFrame, by: list[str], function, output: str, state: str) -> DataFrame:
+    return rows.groupBy(*by).applyInPandasWithState(function, output, state, "append", GroupStateTimeout.NoTimeout)
+
+
+def new_records(records: DataFrame, payload: str = "value") -> DataFrame:
+    """First stream of running means: the columns of ``RECORD`` for every distinct record."""
+    return _stage(prepared(records, payload), ["topic", "partition", "block"], emit_records, RECORD, SEEN_STATE)
+
+
+def running_means(new: DataFrame) -> DataFrame:
+    """Second stream of running means: ``new`` records with the count and mean of their key."""
+    spread = F.when(F.col("key").isNull(), F.floor(F.col("offset") / OFFSETS)).otherwise(0)  # many malformed records share no task
+    return _stage(new.withColumn("spread", spread), ["key", "spread"], emit_means, MEAN_OUTPUT, SUM_STATE)
 
 
-def running_average_stream(records: DataFrame, payload: str = "value") -> DataFrame:
-    """The distinct records of a stream, parsed, from which running means are read."""
-    return _by_offset_block(records, payload, emit_records, RECORD_OUTPUT)
+def new_increments(records: DataFrame, payload: str = "value", period: Column | None = None) -> DataFrame:
+    """First stream of means per key, and per ``period`` if given: what distinct records add to them."""
+    return _stage(prepared(records, payload, period), ["topic", "partition", "block"], emit_increments, INCREMENT, SEEN_STATE)
 
 
-def current_average_stream(records: DataFrame, payload: str = "value") -> DataFrame:
-    """``(key, n, total, rest)``: what each batch adds to the count and sum of a key."""
-    return _by_offset_block(records, payload, emit_increments, KEY_OUTPUT)
+def current_means(added: DataFrame) -> DataFrame:
+    """Second stream of means per key: ``(key, period, n, mean)`` wherever a batch adds to them."""
+    return _stage(added, ["key", "period"], emit_totals, KEY_OUTPUT, SUM_STATE)

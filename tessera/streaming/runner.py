@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.session import make_dir
+
 
 def run_stream(
     df: DataFrame,
@@ -31,6 +35,26 @@ def run_stream(
     return writer.start(sink)
 
 
+def run_in_two_stages(first: DataFrame, between: str, second: Callable[[DataFrame], DataFrame], out: str, sink: str,
+                      trigger: str = "10 seconds") -> None:
+    """Run ``first`` into ``<out>/<sink>-source`` and ``second`` of that folder into ``<out>/<sink>``, until both end.
+
+    Spark allows one stage of custom state per stream, so the second stage is a stream of its own over
+    what the first has committed. ``between`` is the schema of the rows passed on. Each stage has its
+    checkpoint below ``<out>/checkpoint``.
+    """
+    spark, source = first.sparkSession, f"{out}/{sink}-source"
+    for folder in (source, f"{out}/{sink}"):
+        make_dir(spark, folder)
+    head = run_stream(first, source, f"{out}/checkpoint/source", trigger=trigger)
+    if trigger == "available_now":
+        head.awaitTermination()
+    passed = spark.readStream.schema(between).option("maxBytesPerTrigger", 1 << 30).parquet(source)
+    tail = run_stream(second(passed), f"{out}/{sink}", f"{out}/checkpoint/{sink}", trigger=trigger)
+    tail.awaitTermination()
+    head.awaitTermination()
+
+
 def run_batches(df: DataFrame, handle, checkpoint: str, trigger: str = "10 seconds",
                 output_mode: str = "update") -> StreamingQuery:
     """Start ``df`` with a ``foreachBatch`` handler ``handle(batch_df, batch_id)``.

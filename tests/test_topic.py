@@ -14,8 +14,8 @@ from tessera.operators import pairs as ops
 from tessera.plans import topic as plans
 from tessera.session import work_dir
 from tessera.sources.topic import RECORD_SCHEMA, header_sequence, read_records
-from tessera.streaming.averages import current_average_stream, running_average_stream
-from tessera.streaming.runner import run_stream
+from tessera.streaming import averages
+from tessera.streaming.runner import run_in_two_stages
 
 T0 = datetime.datetime(2026, 1, 5)
 
@@ -89,8 +89,7 @@ def test_stream_equals_batch_across_restart(spark, tmp_path):
 
     def run():
         stream = read_records(spark, str(src), stream=True, max_files_per_trigger=1, glob="b*.parquet")
-        q = run_stream(running_average_stream(stream), f"{out}/means", f"{out}/checkpoint", trigger="available_now")
-        q.awaitTermination()
+        run_in_two_stages(averages.new_records(stream), averages.RECORD, averages.running_means, out, "means", "available_now")
 
     _write_file(batch1, str(src / "b1.parquet"))
     run()
@@ -101,14 +100,26 @@ def test_stream_equals_batch_across_restart(spark, tmp_path):
     assert got == MEANS
 
 
+def test_sink_holds_means_and_checkpoint_holds_sums(spark, tmp_path):
+    (tmp_path / "topic_records.parquet").mkdir()
+    out = work_dir(spark, "test-live")
+    for name, part in (("a", records(spark, FIXTURE[:3])), ("b", records(spark, [*FIXTURE[3:], "p"], start=3))):
+        _write_file(part, str(tmp_path / f"topic_records.parquet/{name}.parquet"))
+        plans.running_average_stream_job(spark, str(tmp_path), out=out)
+    rows = spark.read.parquet(f"{out}/means").collect()
+    assert {r.seq: r.mean for r in rows} == {**MEANS, 6: None} and not any(r.late for r in rows)
+    state = spark.read.format("statestore").load(f"{out}/checkpoint/means").select("key.key", "value.groupState.*")
+    assert {r.key: (r.n, float(r.total), r.newest) for r in state.collect()} == {"p": (3, 45, 3), "a": (2, 4, 4), "z": (1, 7, 5)}
+
+
 def test_key_snapshots_fixture(spark, tmp_path):
     src = tmp_path / "topic"
     src.mkdir()
     _write_file(records(spark, FIXTURE, copies=(0, 4)), str(src / "b1.parquet"))
     out = work_dir(spark, "test-current")
     stream = read_records(spark, str(src), stream=True, glob="b*.parquet")
-    run_stream(current_average_stream(stream), f"{out}/snapshots", f"{out}/checkpoint",
-               trigger="available_now").awaitTermination()
+    run_in_two_stages(averages.new_increments(stream), averages.INCREMENT, averages.current_means, out, "snapshots",
+                      "available_now")
     got = {r.key: (r.n, r.mean) for r in plans.read_current(spark, out).collect()}
     assert got == {"a": (2, 2.0), "p": (3, 15.0), "z": (1, 7.0)}
 
@@ -143,6 +154,7 @@ def test_published_payloads_parse_back(spark):
     ("publish_pairs", plans.PUBLISH_PAIRS_SQL),
     ("running_average_stream_job", plans.RUNNING_AVERAGE_STREAM_SQL),
     ("current_average_stream", plans.CURRENT_AVERAGE_SQL),
+    ("hourly_average_stream", plans.HOURLY_AVERAGE_SQL),
 ])
 def test_matches_duckdb(spark, folder, name, sql):
     d = data_dir(folder)
@@ -169,14 +181,16 @@ def test_streams_do_not_depend_on_batch_order(spark, tmp_path):
     folder = tmp_path / "shuffled"
     (folder / "topic_records.parquet").mkdir(parents=True)
     parts = spark.read.parquet(f"{data_dir('odd')}/topic_records.parquet").randomSplit([1.0, 1.0, 1.0], seed=3)
-    means, current = work_dir(spark, "test-means"), work_dir(spark, "test-current")
+    means, current, hourly = (work_dir(spark, f"test-{name}") for name in ("means", "current", "hourly"))
     for take in (parts[:1], parts[1:]):
         for part in take:
             _write_file(part, str(folder / f"topic_records.parquet/p{time.time_ns()}.parquet"))
         got = plans.running_average_stream_job(spark, str(folder), out=means, max_files_per_trigger=1)
         latest = plans.current_average_stream(spark, str(folder), out=current, max_files_per_trigger=1)
+        hours = plans.hourly_average_stream(spark, str(folder), out=hourly, max_files_per_trigger=1)
     assert_same_rows(got, data_dir("odd"), plans.RUNNING_AVERAGE_STREAM_SQL)
     assert_same_rows(latest, data_dir("odd"), plans.CURRENT_AVERAGE_SQL)
+    assert_same_rows(hours, data_dir("odd"), plans.HOURLY_AVERAGE_SQL)
     rejects = plans.read_stream_rejects(spark, means).select("seq", "partition", "offset", "payload")
     assert_same_rows(rejects, data_dir("odd"), plans.PAYLOAD_REJECTS_SQL)
 
