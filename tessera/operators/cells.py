@@ -111,6 +111,28 @@ def sum_by_prefix(rows: DataFrame) -> DataFrame:
     return _counted(rows).groupBy("prefix").agg(F.sum(F.col("amount").cast("long")).alias("total"))
 
 
+def total_history(puts: DataFrame, families: DataFrame, family: str = "cf", qualifier: str = "sales") -> DataFrame:
+    """``(prefix, as_of, orders, total, change)``: totals per prefix at the end of each date with puts.
+
+    A put's version is the time it takes effect. Every row key's last put of a date becomes a signed
+    change to its prefix's count and total; running sums over the dates of a prefix give the totals, so
+    no date looks at earlier puts again.
+    """
+    amounts = declared(puts.where((F.col("family") == family) & (F.col("qualifier") == qualifier)), families)
+    date = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("version") / 86_400_000).cast("int"))
+    last = (amounts.where(key_prefix("row_key") != "").groupBy("row_key", date.alias("as_of"))
+            .agg(F.max(F.struct("version", "value")).alias("put")).withColumn("amount", int_from_ascii("put.value").cast("long")))
+    before = F.lag("amount").over(Window.partitionBy("row_key").orderBy("as_of"))
+    changes = last.select(
+        key_prefix("row_key").alias("prefix"), "as_of",
+        (F.col("amount").isNotNull().cast("long") - before.isNotNull().cast("long")).alias("orders"),
+        (F.coalesce("amount", F.lit(0)) - F.coalesce(before, F.lit(0))).alias("change"))
+    daily = changes.groupBy("prefix", "as_of").agg(F.sum("orders").alias("orders"), F.sum("change").alias("change"))
+    so_far = Window.partitionBy("prefix").orderBy("as_of")
+    return daily.select("prefix", "as_of", F.sum("orders").over(so_far).alias("orders"),
+                        F.sum("change").over(so_far).alias("total"), "change")
+
+
 def rejected_sales(rows: DataFrame) -> DataFrame:
     """``(row_key, reason, raw)`` for row keys the roll-up skips."""
     reason = (

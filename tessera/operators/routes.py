@@ -22,7 +22,7 @@ excluded) are expanded by pointer doubling in logarithmically many rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import Graph
@@ -159,6 +159,38 @@ def shortest_distances(spark: SparkSession, edges: DataFrame, origins: DataFrame
     return spark.read.parquet(at).select("origin", "id", "dist", "hops")
 
 
+def nearest_origins(spark: SparkSession, edges: DataFrame, origins: DataFrame, work: str, n: int = 2,
+                    steps_per_round: int = 4) -> DataFrame:
+    """``(id, origin, dist, rank)``: the ``n`` nearest distinct origins of every vertex, ties to the smaller id.
+
+    An origin among the ``n`` nearest of a vertex is also among those of every vertex on the way, so
+    each round passes on only the improved rows and keeps ``n`` per vertex: the state never grows with
+    the number of origins.
+    """
+    stored = stored_edges(spark, edges, work)
+    nearest = Window.partitionBy("id").orderBy("dist", "origin")
+
+    def best(rows: DataFrame) -> DataFrame:
+        once = rows.groupBy("id", "origin").agg(F.min(F.struct("dist", "changed")).alias("b")).select("id", "origin", "b.*")
+        return once.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= n)
+
+    k, at = 0, f"{work}/nearest=0"
+    seeds = origins.select(F.col("origin").alias("id"), "origin", F.lit(0.0).alias("dist"), F.lit(0).alias("changed")).distinct()
+    improved = write_observed(seeds.withColumn("rank", F.lit(1)), at, n=F.count(F.lit(1)))["n"]
+    while improved:
+        state = spark.read.parquet(at).drop("rank")
+        rows, front = state, state.where(F.col("changed") == k)
+        for _ in range(steps_per_round):
+            front = best(front.join(stored, front.id == stored.src).select(
+                F.col("dst").alias("id"), "origin", (F.col("dist") + F.col("weight")).alias("dist"), F.lit(k + 1).alias("changed"))).drop("rank")
+            rows = rows.union(front)
+        following = f"{work}/nearest={k + 1}"
+        improved = write_observed(best(rows), following, n=F.count_if(F.col("changed") == k + 1))["n"]
+        remove_own(spark, at)
+        k, at = k + 1, following
+    return spark.read.parquet(at).select("id", "origin", "dist", "rank")
+
+
 def predecessors(state: DataFrame, edges: DataFrame, per_origin: bool = True) -> DataFrame:
     """``(origin, id, pred)`` for every reached vertex other than a route's start."""
     u = state.select("origin", F.col("id").alias("src"), F.col("dist").alias("du"), F.col("hops").alias("hu"))

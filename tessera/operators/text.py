@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import tokens
+from tessera.operators.common import top_n_per_group
 
 
 def tokenize(lines: DataFrame, text: str = "value", keep: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
@@ -45,6 +46,20 @@ def word_files(lines: DataFrame, text: str = "value", path: str = "path") -> Dat
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("files"))
 
 
+def file_keywords(lines: DataFrame, text: str = "value", path: str = "path", k: int = 10) -> DataFrame:
+    """``(path, rank, word, n, score)``: the ``k`` words of each file that are frequent in it and rare elsewhere.
+
+    ``score`` is the word's count in the file times the logarithm of all files per file with the word.
+    Ranking is salted, so a file with a very large vocabulary is spread over tasks.
+    """
+    n_files = lines.agg(F.count_distinct(path)).first()[0]
+    counts = word_count_by_file(lines, text, path)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    score = F.round(F.col("n") * F.log(F.lit(n_files) / F.col("files")), 6)
+    scored = counts.join(spread, "word").select(path, "word", "n", score.alias("score"))
+    return top_n_per_group(scored, [path], [F.desc("score"), F.asc("word")], k).select(path, "rank", "word", "n", "score")
+
+
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """``(rank, word, n)``: the ``k`` most frequent words, ties broken by word.
 

@@ -56,6 +56,16 @@ def nearest_exit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.routes(spark, g, origins, work_dir(spark, "nearest-exit"), per_origin=False)
 
 
+def backup_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every room's nearest exit, and the next nearest in case that one is locked; nulls where there is none."""
+    g, origins = _graph(spark, data_dir)
+    near = ops.nearest_origins(spark, g.edges, origins, work_dir(spark, "backup-exits"))
+    pick = lambda column, rank: F.max(F.when(F.col("rank") == rank, F.col(column)))
+    pairs = near.groupBy("id").agg(pick("origin", 1).alias("exit_id"), pick("dist", 1).alias("dist"),
+                                   pick("origin", 2).alias("backup_id"), pick("dist", 2).alias("backup_dist"))
+    return read_table(spark, data_dir, "rooms").select("id").join(pairs, "id", "left")
+
+
 def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance and route from the smallest exit id to every room (null when unreachable)."""
     g, origins = _graph(spark, data_dir)
@@ -309,6 +319,11 @@ NEAREST_EXIT_SQL = f"""WITH {PER_ORIGIN_CTE}
 SELECT origin, id, dist, path FROM route
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY dist, origin) = 1"""
 
+BACKUP_EXITS_SQL = f"""WITH {PER_ORIGIN_CTE}, n AS (
+  SELECT id, origin, dist, row_number() OVER (PARTITION BY id ORDER BY dist, origin) AS place FROM sp)
+SELECT r.id, a.origin AS exit_id, a.dist, b.origin AS backup_id, b.dist AS backup_dist FROM rooms r
+LEFT JOIN n a ON a.id = r.id AND a.place = 1 LEFT JOIN n b ON b.id = r.id AND b.place = 2"""
+
 SHORTEST_PATHS_SQL = f"""WITH {PER_ORIGIN_CTE}
 SELECT v.id, r.dist, r.path FROM verts v
 LEFT JOIN (SELECT * FROM route WHERE origin = (SELECT min(origin) FROM o)) r ON r.id = v.id"""

@@ -65,6 +65,11 @@ def sum_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sum_by_prefix(_sales_rows(spark, data_dir))
 
 
+def sales_total_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day prefix's valid sales as they stood at the end of every date on which they were put or corrected."""
+    return ops.total_history(*_inputs(spark, data_dir))
+
+
 def rejected_sales_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row keys the roll-up skips, with the reason."""
     puts, families = _inputs(spark, data_dir)
@@ -178,3 +183,15 @@ TOP_SALES_DAYS_SQL = f"""WITH {ROWS_CTE}, t AS (
   WHERE amount IS NOT NULL AND prefix <> '' GROUP BY prefix)
 SELECT (row_number() OVER (ORDER BY total DESC, prefix))::INTEGER AS rank, prefix, total
 FROM t ORDER BY total DESC, prefix LIMIT 10"""
+
+SALES_TOTAL_HISTORY_SQL = """
+WITH puts AS (SELECT row_key, split_part(row_key, '#', 1) AS prefix, version, value,
+                     CAST(make_timestamp(version * 1000) AS DATE) AS day
+              FROM sales_cells WHERE family = 'cf' AND qualifier = 'sales' AND 'cf' IN (SELECT family FROM cell_families)),
+dates AS (SELECT DISTINCT prefix, day AS as_of FROM puts WHERE prefix != ''),
+current AS (SELECT d.prefix, as_of, row_key, arg_max(value, (version, value)) AS value
+            FROM dates d JOIN puts p ON p.prefix = d.prefix AND p.day <= as_of GROUP BY ALL),
+amounts AS (SELECT prefix, as_of, CASE WHEN regexp_full_match(decode(value), '[+-]?[0-9]+')
+                                       THEN TRY_CAST(decode(value) AS INTEGER) END AS amount FROM current),
+totals AS (SELECT prefix, as_of, count(amount)::BIGINT AS orders, coalesce(sum(amount), 0)::BIGINT AS total FROM amounts GROUP BY ALL)
+SELECT *, total - lag(total, 1, 0) OVER (PARTITION BY prefix ORDER BY as_of) AS change FROM totals"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph as ops
+from tessera.operators import influence
+from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
 
@@ -77,6 +79,19 @@ def likes_received(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def like_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's influence: high when liked often by users of high influence. Scores add up to 1."""
+    likes = read_table(spark, data_dir, "likes")
+    ids = read_table(spark, data_dir, "people").select("id").union(likes.select("src")).union(likes.select("dst")).distinct()
+    given = likes.where("times > 0 and src != dst").select("src", "dst", F.col("times").alias("weight"))
+    return influence.scores(spark, ids, given, work_dir(spark, "like-ranks"))
+
+
+def like_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten users per user whom they do not like yet but whom those they like do."""
+    return influence.suggestions(read_table(spark, data_dir, "likes"))
+
+
 def social_graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices, likes, and likes given more than five times."""
     counts = ops.graph_counts(social_graph(spark, data_dir), where=F.col("times") > 5)
@@ -155,3 +170,10 @@ SELECT 5, id, coalesce(name, 'null') || ' likes and is liked by ' || in_degree |
 FROM prof WHERE in_degree = out_degree
 UNION ALL
 SELECT 6, id, message FROM rep"""
+
+LIKE_SUGGESTIONS_SQL = """
+WITH p AS (SELECT DISTINCT src, dst FROM likes WHERE src != dst),
+c AS (SELECT a.src AS id, b.dst AS suggested_id, count(*) AS via FROM p a JOIN p b ON a.dst = b.src
+      WHERE a.src != b.dst AND NOT EXISTS (FROM p WHERE p.src = a.src AND p.dst = b.dst) GROUP BY ALL)
+SELECT id, (row_number() OVER (PARTITION BY id ORDER BY via DESC, suggested_id))::INTEGER AS rank, suggested_id, via
+FROM c QUALIFY rank <= 10"""

@@ -41,6 +41,11 @@ def word_count_by_source_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.word_count_by_file(_lines(spark, data_dir).select(folder.alias("source_dir"), "value"), path="source_dir")
 
 
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that best characterise each file."""
+    return ops.file_keywords(_lines(spark, data_dir))
+
+
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most frequent tokens, ranked by count then word."""
     return ops.top_words(ops.word_count(_lines(spark, data_dir)), 100)
@@ -113,3 +118,11 @@ WORD_COUNT_BY_SOURCE_DIR_SQL = r"""
 WITH w AS (SELECT regexp_extract(path, '^/corpus/([^/]*)/', 1) AS source_dir,
                   unnest(regexp_split_to_array(value, '[ \t\n\f\r]+')) AS word FROM text_lines)
 SELECT source_dir, word, count(*) AS n FROM w WHERE word <> '' GROUP BY ALL"""
+
+FILE_KEYWORDS_SQL = r"""
+WITH t AS (SELECT path, unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word FROM text_lines),
+c AS (SELECT path, word, count(*) AS n FROM t GROUP BY ALL),
+s AS (SELECT path, word, n, round(n * ln((SELECT count(DISTINCT path) FROM text_lines) / count(*) OVER (PARTITION BY word)), 6)
+      AS score FROM c)
+SELECT path, (row_number() OVER (PARTITION BY path ORDER BY score DESC, word))::INTEGER AS rank, word, n, score
+FROM s QUALIFY rank <= 10"""
