@@ -11,8 +11,9 @@ edges among least-distance routes) makes zero-weight cycles harmless. Two key ch
   nearest-exit table never needs the per-origin state (its size is the vertex count, not
   vertices times origins).
 
-Every round is written to the job's work folder and read back, which cuts the lineage,
-survives executor loss, and lets a stopped job resume from the last completed round.
+Every round writes only the rows it improved to the job's work folder; the state is what all rounds
+wrote, merged now and then. That cuts the lineage, survives executor loss, and lets a stopped job resume
+from the last completed round.
 
 Routes are built after distances converge. A vertex's predecessor ``u`` satisfies
 ``dist(u) + w = dist(v)`` and ``hops(u) + 1 = hops(v)``; among several, the greatest
@@ -29,6 +30,9 @@ from tessera.operators.graph import Graph
 from tessera.session import cut_lineage, fingerprint, list_subdirs, path_exists, remove_own, unused_path, write_observed
 
 
+MERGE = 8  # rounds of improved rows read side by side before they are merged
+
+
 def problem_reason() -> F.Column:
     """Why a passage weight is unusable: ``null``, ``nan``, ``infinite``, ``negative``; else null."""
     return (
@@ -76,11 +80,16 @@ def _round_path(work: str, k: int) -> str:
     return f"{work}/round={k:06d}"
 
 
-def _last_step(spark: SparkSession, work: str, prefix: str) -> tuple[int, str] | None:
-    """Number and folder of the last step that was written completely."""
+def _steps(spark: SparkSession, work: str, prefix: str) -> list[tuple[int, str]]:
+    """Number and folder of every step that was written completely, in order."""
     done = [d for d in list_subdirs(spark, work) if d.startswith(prefix)
             and path_exists(spark, f"{work}/{d}/_SUCCESS")]
-    return max((int(d.split("=")[1].split("-")[0]), f"{work}/{d}") for d in done) if done else None
+    return sorted((int(d.split("=")[1].split("-")[0]), f"{work}/{d}") for d in done)
+
+
+def _last_step(spark: SparkSession, work: str, prefix: str) -> tuple[int, str] | None:
+    """Number and folder of the last step that was written completely."""
+    return (_steps(spark, work, prefix) or [None])[-1]
 
 
 def stored_edges(spark: SparkSession, edges: DataFrame, work: str) -> DataFrame:
@@ -122,41 +131,43 @@ def shortest_distances(spark: SparkSession, edges: DataFrame, origins: DataFrame
     for its nearest origin (ties to the smaller origin id). Each round relaxes up to
     ``steps_per_round`` edges beyond the rows that improved in the previous round, which
     divides the number of rounds without changing the fixed point (every candidate is a
-    real route). Rounds are stored under ``work``; an existing ``work`` folder resumes
-    from its last completed round. Raises when ``max_rounds`` rounds do not reach the
+    real route). Rounds store their improved rows under ``work``; an existing ``work`` folder
+    resumes from its last completed round. Raises when ``max_rounds`` rounds do not reach the
     fixed point, never returning partial distances.
     """
     key = ["origin", "id"] if per_origin else ["id"]
     rank = ["dist", "hops", "changed"] if per_origin else ["dist", "origin", "hops", "changed"]
     carried = [c for c in rank if c not in key]
-    done = _last_step(spark, work, "round=")
-    if done is None:
+    rounds = _steps(spark, work, "round=")
+    if not rounds:
         seeds = origins.select("origin", F.col("origin").alias("id"), F.lit(0.0).alias("dist"),
                                F.lit(0).alias("hops"), F.lit(0).alias("changed"))
         if not per_origin:
             seeds = seeds.groupBy("id").agg(F.min(F.struct(*rank)).alias("b")).select("id", *[f"b.{c}" for c in rank])
-        start, at = 0, unused_path(spark, _round_path(work, 0))
-        improved = write_observed(seeds, at, n=F.count(F.lit(1)))["n"]
+        rounds = [(0, unused_path(spark, _round_path(work, 0)))]
+        improved = write_observed(seeds, rounds[0][1], n=F.count(F.lit(1)))["n"]
     else:
-        start, at = done
-        last = spark.read.parquet(at)
-        improved = last.where(F.col("changed") == start).limit(1).count()
+        improved = spark.read.parquet(rounds[-1][1]).limit(1).count()
     e = stored_edges(spark, edges, work)
-    k = start
-    while improved:
+    least = lambda rows: rows.groupBy(*key).agg(F.min(F.struct(*carried)).alias("b")).select(*key, *[f"b.{c}" for c in carried])
+    whole = _last_step(spark, work, "whole=")
+    while True:
+        k = rounds[-1][0]
+        since = [path for n, path in rounds if whole is None or n > whole[0]]
+        if since and (not improved or len(since) == MERGE):
+            path = unused_path(spark, f"{work}/whole={k:06d}")
+            least(spark.read.parquet(*since, *([whole[1]] if whole else []))).write.parquet(path)
+            whole, since = (k, path), []
+        if not improved:
+            return spark.read.parquet(whole[1]).select("origin", "id", "dist", "hops")
         if max_rounds is not None and k >= max_rounds:
             raise RuntimeError(f"no fixed point after {max_rounds} rounds")
-        state = spark.read.parquet(at)
-        cand = _relax(state.where(F.col("changed") == k), e, steps_per_round, k + 1, key, carried)
-        merged = state.unionByName(cand).groupBy(*key).agg(F.min(F.struct(*carried)).alias("b"))
+        cand = _relax(spark.read.parquet(rounds[-1][1]), e, steps_per_round, k + 1, key, carried)
+        state = spark.read.parquet(*since, *([whole[1]] if whole else []))
         following = unused_path(spark, _round_path(work, k + 1))
-        improved = write_observed(
-            merged.select(*key, *[f"b.{c}" for c in carried]), following,
-            n=F.sum(F.when(F.col("changed") == k + 1, 1).otherwise(0)))["n"]
-        if k > start:
-            remove_own(spark, at)
-        k, at = k + 1, following
-    return spark.read.parquet(at).select("origin", "id", "dist", "hops")
+        better = least(state.unionByName(cand)).where(F.col("changed") == k + 1)
+        improved = write_observed(better, following, n=F.count(F.lit(1)))["n"]
+        rounds.append((k + 1, following))
 
 
 def nearest_origins(spark: SparkSession, edges: DataFrame, origins: DataFrame, work: str, n: int = 2,
@@ -203,6 +214,29 @@ def predecessors(state: DataFrame, edges: DataFrame, per_origin: bool = True) ->
     return best.select("origin", "id", (-F.col("b.neg")).alias("pred"))
 
 
+def subtree_sizes(spark: SparkSession, preds: DataFrame, work: str) -> DataFrame:
+    """``(id, pred, n)``: how many vertices' routes end in or pass through each vertex that has a predecessor.
+
+    Every vertex counts those fewer than 2, 4, 8 ... steps behind it on the tree of predecessors: each
+    round adds the counts of the vertices just beyond. No route is ever written out.
+    """
+    at, k = f"{work}/sizes=0", 0
+    waiting = F.count("ahead")
+    rows = preds.select("id", "pred", F.col("pred").alias("ahead"), F.lit(1).cast("long").alias("n"))
+    left = write_observed(rows, at, left=waiting)["left"]
+    while left:
+        t = spark.read.parquet(at)
+        added = t.where("ahead is not null").groupBy(F.col("ahead").alias("id")).agg(F.sum("n").alias("more"))
+        jump = t.select(F.col("id").alias("ahead"), F.col("ahead").alias("next"))
+        rows = t.join(added, "id", "left").join(jump, "ahead", "left").select(
+            "id", "pred", F.col("next").alias("ahead"), (F.col("n") + F.coalesce("more", F.lit(0))).alias("n"))
+        following = f"{work}/sizes={k + 1}"
+        left = write_observed(rows, following, left=waiting)["left"]
+        remove_own(spark, at)
+        k, at = k + 1, following
+    return spark.read.parquet(at).select("id", "pred", "n")
+
+
 def expand_paths(spark: SparkSession, state: DataFrame, preds: DataFrame, work: str) -> DataFrame:
     """``(origin, id, path)`` by pointer doubling over the predecessor trees.
 
@@ -237,13 +271,14 @@ def expand_paths(spark: SparkSession, state: DataFrame, preds: DataFrame, work:
 
 
 def routes(spark: SparkSession, g: Graph, origins: DataFrame, work: str, per_origin: bool = True,
-           with_paths: bool = True, max_rounds: int | None = None) -> DataFrame:
+           with_paths: bool = True, max_rounds: int | None = None, resumable: bool = True) -> DataFrame:
     """``(origin, id, dist, path)`` routes (``path`` only with ``with_paths``).
 
     Steps are stored under ``work`` in a folder named after the edges and origins, so calling
-    again resumes a stopped run, and changed inputs start anew.
+    again resumes a stopped run, and changed inputs start anew. With a new ``work`` folder that
+    nobody will name again, ``resumable=False`` saves reading all edges for that name.
     """
-    work = f"{work}/inputs-{fingerprint(g.edges, origins)}"
+    work = f"{work}/inputs-{fingerprint(g.edges, origins)}" if resumable else work
     state = shortest_distances(spark, g.edges, origins, f"{work}/dist", per_origin, max_rounds)
     if not with_paths:
         return state.select("origin", "id", "dist")

@@ -47,13 +47,13 @@ def validate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def routes_from_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes from each exit to every room it reaches."""
     g, origins = _graph(spark, data_dir)
-    return ops.routes(spark, g, origins, work_dir(spark, "routes-from-exits"))
+    return ops.routes(spark, g, origins, work_dir(spark, "routes-from-exits"), resumable=False)
 
 
 def nearest_exit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reachable room's closest exit (ties to the smaller exit id), distance and route."""
     g, origins = _graph(spark, data_dir)
-    return ops.routes(spark, g, origins, work_dir(spark, "nearest-exit"), per_origin=False)
+    return ops.routes(spark, g, origins, work_dir(spark, "nearest-exit"), resumable=False, per_origin=False)
 
 
 def backup_exits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,22 +70,22 @@ def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance and route from the smallest exit id to every room (null when unreachable)."""
     g, origins = _graph(spark, data_dir)
     first = origins.agg(F.min("origin").alias("origin")).where(F.col("origin").isNotNull())
-    r = ops.routes(spark, g, first, work_dir(spark, "shortest-paths"))
+    r = ops.routes(spark, g, first, work_dir(spark, "shortest-paths"), resumable=False)
     return g.vertices.select("id").join(r, "id", "left").select("id", "dist", "path")
 
 
 def routes_avoiding_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes from each exit with every closed room and its passages removed."""
     g, origins, _ = _blocked_graph(spark, data_dir)
-    return ops.routes(spark, g, origins, work_dir(spark, "routes-avoiding"))
+    return ops.routes(spark, g, origins, work_dir(spark, "routes-avoiding"), resumable=False)
 
 
 def rerouted_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open rooms whose nearest-exit distance grows, or is lost, when closed rooms are removed."""
     g, origins = _graph(spark, data_dir)
     gb, origins_b, blocked = _blocked_graph(spark, data_dir)
-    before = ops.routes(spark, g, origins, work_dir(spark, "rerouted-before"), per_origin=False, with_paths=False)
-    after = ops.routes(spark, gb, origins_b, work_dir(spark, "rerouted-after"), per_origin=False, with_paths=False)
+    before = ops.routes(spark, g, origins, work_dir(spark, "rerouted-before"), resumable=False, per_origin=False, with_paths=False)
+    after = ops.routes(spark, gb, origins_b, work_dir(spark, "rerouted-after"), resumable=False, per_origin=False, with_paths=False)
     joined = (before.join(blocked, "id", "left_anti")
               .join(after.select("id", F.col("dist").alias("dist_after"), F.col("origin").alias("origin_after")), "id", "left"))
     return joined.where(F.col("dist_after").isNull() | (F.col("dist_after") > F.col("dist"))).select(
@@ -124,7 +124,7 @@ def unreachable_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _nearest_distances(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
     g, origins = _graph(spark, data_dir)
-    return ops.routes(spark, g, origins, work_dir(spark, name), per_origin=False, with_paths=False), origins
+    return ops.routes(spark, g, origins, work_dir(spark, name), resumable=False, per_origin=False, with_paths=False), origins
 
 
 def exit_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,10 +163,10 @@ def evacuation_routes_job(spark: SparkSession, data_dir: str, out: str | None =
     Returns the nearest-exit rows.
     """
     rooms, passages, exits = _tables(spark, data_dir)
-    out = out or work_dir(spark, "evacuation-routes")
+    resumable, out = out is not None, out or work_dir(spark, "evacuation-routes")
     ops.passage_problems(passages).write.mode("overwrite").parquet(f"{out}/quarantine")
     g = ops.route_graph(rooms, passages)
-    all_routes = ops.routes(spark, g, ops.origins_of(g, exits), f"{out}/work")
+    all_routes = ops.routes(spark, g, ops.origins_of(g, exits), f"{out}/work", resumable=resumable)
     all_routes = cut_lineage(all_routes)
     near = cut_lineage(ops.nearest_of(all_routes))
     # Reports are pure functions of the routes, so a resumed run rewrites them.
@@ -197,16 +197,15 @@ def exit_coverage_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per passage used by a nearest-exit route: how many rooms' routes pass along it.
 
-    A route from exit ``o`` to room ``v`` with path ``[o, a, b]`` walks the passages
-    ``o->a``, ``a->b`` and ``b->v``. Hops are counted with a partial aggregate, so a
-    corridor next to a large exit never gathers its routes in one task.
+    The passage into a room carries the routes of that room and of all rooms behind it, so the
+    counts add up along the tree of predecessors.
     """
     g, origins = _graph(spark, data_dir)
-    near = ops.routes(spark, g, origins, work_dir(spark, "passage-load"), per_origin=False)
-    stops = near.where(F.size("path") > 0).select(F.array_append("path", F.col("id")).alias("stops"))
-    hops = stops.select(F.explode(F.arrays_zip(F.slice("stops", 1, F.size("stops") - 1),
-                                               F.slice("stops", 2, F.size("stops") - 1))).alias("h"))
-    return hops.groupBy(F.col("h.0").alias("src"), F.col("h.1").alias("dst")).agg(F.count(F.lit(1)).alias("routes"))
+    work = work_dir(spark, "passage-load")
+    near = ops.shortest_distances(spark, g.edges, origins, f"{work}/dist", per_origin=False)
+    preds = ops.predecessors(near, ops.stored_edges(spark, g.edges, f"{work}/dist"), per_origin=False)
+    return ops.subtree_sizes(spark, preds, f"{work}/load").select(
+        F.col("pred").alias("src"), F.col("id").alias("dst"), F.col("n").alias("routes"))
 
 
 def read_evacuation_report(spark: SparkSession, out: str, which: str = "nearest") -> DataFrame:
