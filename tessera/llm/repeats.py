@@ -141,15 +141,18 @@ def _sort_runs(table: pa.Table) -> pa.Table:
         file.seek(0)
         del flat, texts
         columns = (np.frombuffer(file.read(2 * n), dtype=np.int16) for _ in range(width))
-        found = [(row := np.flatnonzero(ends >= LENGTH), np.full(len(row), c)) for c, ends in enumerate(shared_ends(columns, n))]
-    row, c = (np.concatenate(x) for x in zip(*found))
-    order = np.lexsort((c, row))
-    row, c = row[order], c[order]
-    at = c - REACH + lead[row] - LENGTH + 1
-    first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
-    n_each = np.diff(np.append(first, len(row)))
-    return pa.table({"key": table["key"].to_numpy()[row[first]], "start": table["start"].to_numpy()[row[first]] + at[first],
-                     "n": n_each.astype(np.int32)})
+        since, found = np.full(n, -1, dtype=np.int32), []  # per run, where its current range of repeated strings began
+        for c, ends in enumerate(shared_ends(columns, n)):
+            repeated = ends >= LENGTH
+            over = np.flatnonzero(~repeated & (since >= 0))
+            found.append((over, since[over], np.full(len(over), c)))
+            since[over] = -1
+            since[repeated & (since < 0)] = c
+        last = np.flatnonzero(since >= 0)
+        found.append((last, since[last], np.full(len(last), width)))
+    row, first, end = (np.concatenate(x) for x in zip(*found))
+    return pa.table({"key": table["key"].to_numpy()[row], "start": table["start"].to_numpy()[row] + first - REACH + lead[row] - LENGTH + 1,
+                     "n": (end - first).astype(np.int32)})
 
 
 def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
