@@ -31,8 +31,12 @@ ROW = "coalesce(doc_id, xxhash64(text, lang, source) | shiftleft(1L, 63))"  # id
 
 def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Documents whose row is not among those that ``rejected`` finds in ``(doc_id, text)``."""
+    return _rows_without(docs, rejected).drop("row")
+
+
+def _rows_without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
     found = rejected(docs.select(F.expr(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias("row")).distinct()
-    return docs.withColumn("row", F.expr(ROW)).join(found, "row", "left_anti").drop("row")
+    return docs.withColumn("row", F.expr(ROW)).join(found, "row", "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,10 +47,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of near duplicates, in one row."""
-    kept = _without(docs, lambda rows: near_text_classes(rows).where("not kept")).withColumn("row", F.expr(ROW))
-    often = kept.groupBy("row").agg(F.count("*").alias("n")).where("n > 1").select("row")  # few, so few texts are compared
-    repeated = kept.join(often, "row", "left_semi").dropDuplicates(["row", "text"])
-    return kept.join(often, "row", "left_anti").union(repeated).drop("row")
+    kept = _rows_without(docs, lambda rows: near_text_classes(rows).where("not kept"))
+    return kept.dropDuplicates(["row", "text"]).drop("row")  # equal rows lie together after the join: no second shuffle
 
 
 def trimmed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
