@@ -97,7 +97,7 @@ def _run_averages(spark: SparkSession, data_dir: str, out: str, trigger: str, ma
                   period: Column | None = None) -> DataFrame:
     """Run or resume a stream of means and return the newest of each key and period."""
     run_in_two_stages(averages.new_increments(_stream(spark, data_dir, max_files_per_trigger), period=period),
-                      averages.INCREMENT, averages.current_means, out, "snapshots", trigger)
+                      averages.INCREMENT, averages.current_means, out, "snapshots", trigger, updates=True)
     return read_current(spark, out)
 
 

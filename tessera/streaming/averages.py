@@ -109,16 +109,6 @@ def emit_means(key, batches, state) -> Iterator[pd.DataFrame]:
 _MEAN_COLUMNS = [field.split()[0] for field in MEAN_OUTPUT.split(", ")]
 
 
-def emit_totals(key, batches, state) -> Iterator[pd.DataFrame]:
-    """Second stream: the count and mean of one key and period, whenever a batch adds to them."""
-    added = pd.concat(list(batches), ignore_index=True)
-    n, total, rest, _ = state.get if state.exists else (0, "0", 0.0, None)
-    n, rest = n + int(added["n"].sum()), rest + float(added["rest"].sum())
-    total = _sum_exactly([total, *added["total"]])
-    state.update((n, total, rest, None))
-    yield pd.DataFrame({"key": [key[0]], "period": pd.Series([added["period"].iloc[0]]), "n": [n], "mean": [(float(total) + rest) / n]})
-
-
 def _stage(rows: DataFrame, by: list[str], function, output: str, state: str) -> DataFrame:
     return rows.groupBy(*by).applyInPandasWithState(function, output, state, "append", GroupStateTimeout.NoTimeout)
 
@@ -140,5 +130,7 @@ def new_increments(records: DataFrame, payload: str = "value", period: Column |
 
 
 def current_means(added: DataFrame) -> DataFrame:
-    """Second stream of means per key: ``(key, period, n, mean)`` wherever a batch adds to them."""
-    return _stage(added, ["key", "period"], emit_totals, KEY_OUTPUT, SUM_STATE)
+    """Second stream of means per key: ``(key, period, n, mean)``, an aggregate that updates as batches add to it."""
+    sums = added.groupBy("key", "period").agg(F.sum("n").alias("n"), F.sum(F.col("total").cast("decimal(38,12)")).alias("total"),
+                                              F.sum("rest").alias("rest"))
+    return sums.select("key", "period", "n", ((F.col("total").cast("double") + F.col("rest")) / F.col("n")).alias("mean"))

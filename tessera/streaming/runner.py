@@ -36,12 +36,13 @@ def run_stream(
 
 
 def run_in_two_stages(first: DataFrame, between: str, second: Callable[[DataFrame], DataFrame], out: str, sink: str,
-                      trigger: str = "10 seconds") -> None:
+                      trigger: str = "10 seconds", updates: bool = False) -> None:
     """Run ``first`` into ``<out>/<sink>-source`` and ``second`` of that folder into ``<out>/<sink>``, until both end.
 
     Spark allows one stage of custom state per stream, so the second stage is a stream of its own over
     what the first has committed. ``between`` is the schema of the rows passed on. Each stage has its
-    checkpoint below ``<out>/checkpoint``.
+    checkpoint below ``<out>/checkpoint``. With ``updates`` the second stage is an aggregate, whose
+    changed rows each batch writes to a folder of its own.
     """
     spark, source = first.sparkSession, f"{out}/{sink}-source"
     for folder in (source, f"{out}/{sink}"):
@@ -50,7 +51,11 @@ def run_in_two_stages(first: DataFrame, between: str, second: Callable[[DataFram
     if trigger == "available_now":
         head.awaitTermination()
     passed = spark.readStream.schema(between).option("maxBytesPerTrigger", 1 << 30).parquet(source)
-    tail = run_stream(second(passed), f"{out}/{sink}", f"{out}/checkpoint/{sink}", trigger=trigger)
+    if updates:
+        write = lambda batch, i: batch.write.mode("overwrite").parquet(f"{out}/{sink}/batch={i}")
+        tail = run_batches(second(passed), write, f"{out}/checkpoint/{sink}", trigger=trigger)
+    else:
+        tail = run_stream(second(passed), f"{out}/{sink}", f"{out}/checkpoint/{sink}", trigger=trigger)
     tail.awaitTermination()
     head.awaitTermination()
 

@@ -119,7 +119,7 @@ def test_key_snapshots_fixture(spark, tmp_path):
     out = work_dir(spark, "test-current")
     stream = read_records(spark, str(src), stream=True, glob="b*.parquet")
     run_in_two_stages(averages.new_increments(stream), averages.INCREMENT, averages.current_means, out, "snapshots",
-                      "available_now")
+                      "available_now", updates=True)
     got = {r.key: (r.n, r.mean) for r in plans.read_current(spark, out).collect()}
     assert got == {"a": (2, 2.0), "p": (3, 15.0), "z": (1, 7.0)}
 
