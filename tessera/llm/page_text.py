@@ -7,7 +7,8 @@ important if its content or its make-up differs between pages, and unimportant i
 holds most of what else the page has. What elements say about
 themselves weighs on top: navigation, adverts, forms and comments go, and text beside an ``article``
 or ``main`` element goes, but only while they are the smaller part of the page's text. A form around
-a whole page or a marked headline thus decides nothing. An ``article`` or ``main`` element that mostly
+a whole page or a marked headline thus decides nothing. Footers and navigation beside a marked article
+go whatever their length. An ``article`` or ``main`` element that mostly
 repeats is taken for a copy and stays, so hosts with few pages or many copies of one page work as well.
 
 Definitions for odd input: null, empty and text-free pages have an empty text; pages without a
@@ -20,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -54,6 +56,8 @@ ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb b
                         "popup promo related respond share sharing sidebar social sponsor sponsored subscribe".split())
 MAIN = frozenset(("article", "main"))
 NAMED_ASIDE = " aside"  # ends the name of such an element in a chain
+FRAME = frozenset(("footer", "nav"))
+NAMED_FRAME = " frame" + NAMED_ASIDE  # ends the name of a footer or navigation
 
 
 def blocks(page: str | None) -> list[tuple[tuple[str, ...], bool, str, float]]:
@@ -105,7 +109,8 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], bool, str, float]]:
             names = [n for m in _NAMES.findall(attributes) for n in re.split(r"[\s_-]+", _ABOUT.sub("", "".join(m).lower())) if n] if attributes else []
             main = stack[-1][2]
             aside = tag in ASIDE or not ASIDE_NAMES.isdisjoint(names) or (tag == "header" and not main) or bool(attributes and _UNSEEN.search(attributes))
-            stack.append((tag, ".".join([tag, *names[:1]]) + NAMED_ASIDE * aside, main or tag in MAIN or ("main" in names and not aside)))
+            kind = NAMED_FRAME if tag in FRAME or not FRAME.isdisjoint(names) else NAMED_ASIDE
+            stack.append((tag, ".".join([tag, *names[:1]]) + kind * aside, main or tag in MAIN or ("main" in names and not aside)))
     end_block()
     return found
 
@@ -180,15 +185,18 @@ def _main_blocks(host: str, found: list[tuple[tuple[str, ...], bool, str, float]
         copied = sum(f[3] for f, r in zip(found, again) if f[1] and r) > sum(f[3] for f in found if f[1]) / 2
         left = [f for f, r in zip(found, again) if not r or (copied and f[1])]
     inside: dict[tuple[str, ...], float] = {}
+    articles = Counter()
     spared = set()
     for chain, main, _, weight in left:
         for i in range(2, len(chain) + 1):
             inside[chain[:i]] = inside.get(chain[:i], 0) + weight
+            articles[chain[:i]] += main
             if main and repeated and copied:
                 spared.add(chain[:i])
-    half = sum(f[3] for f in left) / 2
-    gone = {branch for branch, weight in inside.items() if weight <= half and (
-        branch[-1].endswith(NAMED_ASIDE) or (repeated and branch not in spared and _hash(host, *branch) in repeated))}
+    half, marked = sum(f[3] for f in left) / 2, sum(f[1] for f in left)
+    gone = {branch for branch, weight in inside.items() if (weight <= half and (
+        branch[-1].endswith(NAMED_ASIDE) or (repeated and branch not in spared and _hash(host, *branch) in repeated)))
+        or (branch[-1].endswith(NAMED_FRAME) and articles[branch] < marked)}
     if gone:
         left = [f for f in left if not any(f[0][:i] in gone for i in range(2, len(f[0]) + 1))]
     marked = sum(f[3] for f in left if f[1]) > sum(f[3] for f in left) / 2
