@@ -15,7 +15,7 @@ from tessera.llm.page_text import main_texts
 from tessera.llm.quality import quality_scores
 from tessera.llm.quality_votes import vote_on_quality
 from tessera.llm.repeats import without_repeats
-from tessera.llm.segmentations import sample_segmentations
+from tessera.llm.segmentations import decode_segmentations, sample_segmentations
 from tessera.llm.tables import read
 from tessera.llm.token_files import read_token_files, write_token_files
 from tessera.session import work_dir
@@ -60,9 +60,10 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Two sampled segmentations of every document."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return sample_segmentations(read(spark, data_dir, "documents"), Path(folder, "piece_bpe_32k.model").read_bytes())
+    """Two sampled segmentations of every document, with a digest of the text that each decodes to."""
+    model = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    decoded = decode_segmentations(sample_segmentations(read(spark, data_dir, "documents"), model), model)
+    return decoded.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.llm.words import mix, running_sums, small_groups, span_hashes
 
@@ -31,6 +33,7 @@ GROUP_CHARS = 1 << 20  # texts that share one lattice; words repeated among them
 HEAD = 64  # units of a text in which later samples can branch off; longer if the text is predictable
 FAR = 30.0  # nats below the best beyond which noise from 32-bit numbers cannot reach
 FILTER = 1 << 20
+DECODED_ROWS = 500
 KNOWN_BYTES = 3_000_000  # text units whose lattices a task remembers, about 200 MB
 
 OUTPUT = "doc_id long, sample int, ids array<int>, log_prob double, log_inclusion double"
@@ -332,12 +335,25 @@ def sample_segmentations(docs: DataFrame, model: bytes, samples: int = SAMPLES)
 
 
 def decode_segmentations(rows: DataFrame, model: bytes) -> DataFrame:
-    """``(doc_id, sample, text)``: the texts that piece ids stand for; the inverse of sampling."""
+    """``rows`` with the ``text`` that their piece ``ids`` stand for; the inverse of sampling.
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text = Pieces(model).text
-        for batch in batches:
-            out = [b"".join(map(text.__getitem__, ids))[1:].decode("utf-8", "replace") for ids in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(out)], names=["doc_id", "sample", "text"])
+    Null and empty ``ids`` stand for the empty text. Ids that end within a character give a replacement character.
+    """
 
-    return rows.select("doc_id", "sample", "ids").mapInArrow(decode, "doc_id long, sample int, text string")
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Pieces(model).text
+        pieces = pa.array([known.get(i, b"") for i in range(max(known) + 1)], pa.large_binary())
+        for whole in batches:
+            for at in range(0, whole.num_rows, DECODED_ROWS):
+                batch = whole.slice(at, DECODED_ROWS)
+                ids = batch.column("ids")
+                spelled = pa.LargeListArray.from_arrays(ids.offsets.cast(pa.int64()), pieces.take(ids.values))
+                data = pc.binary_join(spelled, pa.scalar(b"", pa.large_binary()))
+                try:
+                    text = data.cast(pa.string())
+                except pa.ArrowInvalid:
+                    text = pa.array([d.decode("utf-8", "replace") for d in data.to_pylist()], pa.string())
+                text = pc.utf8_slice_codeunits(text, 1)  # without the leading space
+                yield pa.RecordBatch.from_arrays([*batch.columns, text], names=[*batch.schema.names, "text"])
+
+    return rows.mapInArrow(decode, StructType([*rows.schema, StructField("text", StringType())]))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tessera.llm.near_vectors import near_vector_classes
 from tessera.llm.page_text import main_texts, repeated_parts
 from tessera.llm.revisits import resolve_revisits
-from tessera.llm.segmentations import decode_segmentations, sample_segmentations
+from tessera.llm.segmentations import Pieces, decode_segmentations, sample_segmentations
 from tessera.llm.token_files import read_document, read_token_files, write_token_files
 from tessera.llm.url_lists import screen
 from tessera.session import work_dir
@@ -49,7 +49,12 @@ def test_segmentations_decode_and_are_distinct(spark):
     assert found == {(r.doc_id, r.sample): tuple(r.ids) for r in again.collect()}
     assert len({(d, ids) for (d, _), ids in found.items()}) == len(found)
     texts = {d: t or "" for d, t, _ in table(spark).collect()}
-    assert all(r.text == texts[r.doc_id] for r in decode_segmentations(rows, model).collect())
+    decoded = decode_segmentations(rows, model)
+    assert decoded.columns == [*rows.columns, "text"] and decoded.count() == len(found)
+    assert all(r.text == texts[r.doc_id] and tuple(r.ids) == found[r.doc_id, r.sample] for r in decoded.collect())
+    single = Pieces(model).bytes.tolist()
+    odd = spark.createDataFrame([(1, None), (2, []), (3, [single[32], single[0xC3]])], "doc_id long, ids array<int>")
+    assert [r.text for r in decode_segmentations(odd, model).orderBy("doc_id").collect()] == ["", "", "\ufffd"]
 
 
 def test_segmentation_weights_are_unbiased(spark):
@@ -106,6 +111,8 @@ STORY = "<p>A long story that fills most of the page.</p><p>It goes on and then
     (f"<article class='post category-social'>{STORY}</article><div class=social>Share</div>", ""),
     (f"<h1 class='main-title'>Title</h1><div>{STORY}</div>", "Title\n\n"),
     (f"<article>Teaser</article><div>{STORY}</div><footer>me</footer>", "Teaser\n\n"),
+    (f"<article>{STORY}</article><footer>{'<p>Longer than the article.</p>' * 9}</footer>", ""),
+    (f"<div class=with-footer><article>{STORY}</article></div><div class=footer>{'All rights reserved. ' * 9}</div>", ""),
     (f"<div class=sidebar-layout><nav>{'<a>Menu entry</a> ' * 50}</nav>{STORY}</div>", "")])
 def test_names_do_not_outweigh_the_text(spark, page, more):
     # Layouts made up for the test.
