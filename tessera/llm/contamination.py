@@ -1,8 +1,9 @@
 """Benchmark passages inside training documents, exact or edited.
 
-All word triples of a test item seed the search, as a paraphrase may leave only common ones; documents
-that contain one are aligned with the item word by word (Smith-Waterman), which scores copies with
-changed, added or dropped words.
+Word triples of a test item seed the search. A document that holds one of the item's rarer triples is
+aligned with it word by word (Smith-Waterman), which scores copies with changed, added or dropped words.
+A paraphrase may leave only common triples, which many documents hold: these count if a stretch of the
+document no longer than twice the item has as many of them as any copy with replaced or dropped words must.
 
 Definitions for odd input: null and empty texts hold nothing and match nothing; items of fewer
 than three words match nothing, as they name no passage; rows with a null id are left out; rows
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import shingle_hashes, small_groups, word_hashes
@@ -25,6 +26,7 @@ from tessera.session import cut_lineage
 SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 SCORE = 0.6  # share of a perfect alignment; a copy with every fifth word replaced scores 0.7
+LEAST_KEPT = 0.2  # share of an item's triples, but for two, that follows from the four values above
 FILTER_BITS = 1 << 23  # the seed filter sent to tasks takes 8 MB at most, whatever the benchmark
 
 
@@ -80,6 +82,28 @@ def _hits(docs: DataFrame, marks: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, seed long, pos long")
 
 
+def candidates(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``(doc_id, item_id, offsets)``: pairs worth aligning, and where in the document the item may start.
+
+    A triple is rare for an item if the documents have fewer than half of the item's triples less often.
+    Of n words, a copy that reaches the score with replaced or dropped words keeps at least 0.2 n - 2
+    triples, and shifts them by less than n words. Items of up to 15 words may keep only one, so one is enough.
+    """
+    seeds = cut_lineage(_seeds(benchmark))
+    hits = cut_lineage(_hits(docs, _seed_filter(seeds)))
+    counted = seeds.join(hits.groupBy("seed").agg(F.count("*").alias("found")), "seed", "left")
+    seeds = counted.withColumn("rare", F.percent_rank().over(  # triples found nowhere come first
+        Window.partitionBy("item_id", "n_words").orderBy(F.col("found").asc_nulls_first())) < 0.5)
+    shift = F.col("pos") - F.col("at")
+    stretch = F.floor(shift / F.col("n_words"))  # two neighbouring stretches hold every copy whole
+    near = hits.join(seeds, "seed").select(
+        "doc_id", "item_id", "n_words", "rare", "at", shift.alias("offset"), F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
+    held = near.groupBy("doc_id", "item_id", "n_words", "stretch").agg(
+        F.max("rare").alias("rare"), F.collect_set("at").alias("places"), F.collect_set("offset").alias("offsets"))
+    return held.where(F.col("rare") | (F.size("places") >= F.col("n_words") * LEAST_KEPT - 2)).groupBy("doc_id", "item_id").agg(
+        F.array_distinct(F.flatten(F.collect_list("offsets"))).alias("offsets"))
+
+
 def align(passage: np.ndarray, item: np.ndarray) -> tuple[float, int]:
     """Best local alignment of ``item`` in ``passage`` as a share of a perfect one, and where it ends."""
     step = np.arange(len(passage) + 1) * -GAP
@@ -120,10 +144,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     items = benchmark.where("item_id is not null").select("item_id", F.col("text").alias("item_text"))
-    seeds = cut_lineage(_seeds(benchmark))
-    hits = _hits(docs, _seed_filter(seeds)).join(seeds, "seed")
-    pairs = cut_lineage(hits.groupBy("doc_id", "item_id").agg(F.collect_set(F.col("pos") - F.col("at")).alias("offsets")))
-    found = pairs.join(docs, "doc_id").join(items, "item_id").select(
+    found = cut_lineage(candidates(docs, benchmark)).join(docs, "doc_id").join(items, "item_id").select(
         "doc_id", "item_id", "offsets", "text", "item_text").mapInArrow(
         _align_candidates, "doc_id long, item_id long, score double, end_word long")
     return found.groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "end_word")).alias("m")).select(

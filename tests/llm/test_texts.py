@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tessera.llm import repeats
-from tessera.llm.contamination import contaminated
+from tessera.llm.contamination import SCORE, align, candidates, contaminated
 from tessera.llm.near_texts import near_text_classes
 from tessera.llm.quality import quality_scores
 from tessera.llm.tables import read
@@ -103,6 +103,25 @@ def test_contamination_with_rare_words_replaced(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(6)}
 
 
+def test_contamination_equals_aligning_all_pairs(spark):
+    # Every text and item holds one common phrase; copies have words replaced, dropped or added.
+    phrase, items = "one of the", []
+    for n in (12, 25, 40, 90):
+        items += [(len(items) + i, prose(n // 2) + f" {phrase} " + prose(n // 2)) for i in range(3)]
+    changes = [lambda w, k: w, lambda w, k: ["other"] if k % 6 == 3 else w, lambda w, k: [] if k % 5 == 2 else w, lambda w, k: [*w, "more"] if k % 4 == 1 else w,
+               lambda w, k: ["other"] if k % 2 else w]
+    rows = [(i, f"{prose(60)} {phrase} {prose(60)}") for i in range(100)]
+    for i, text in items:
+        rows += [(1000 + 10 * i + c, f"{prose(150)} {' '.join(x for k, w in enumerate(text.split()) for x in change([w], k))} {prose(150)} {phrase}")
+                 for c, change in enumerate(changes)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    words = {i: word_hashes([t])[0] for i, t in items}
+    want = {(d, i) for d, t in rows for passage in [word_hashes([t])[0]] for i in words if align(passage, words[i])[0] >= SCORE}
+    assert len(want) >= 4 * len(items)
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs(spark, rows), benchmark).collect()} == want
+    assert candidates(docs(spark, rows), benchmark).where("item_id >= 3").count() < 2 * len(want)  # of 1440 pairs, all with the phrase
+
+
 def test_words_of_scripts_without_spaces(spark):
     count = lambda text: len(word_hashes([text])[0])
     assert [count(t) for t in ("我们喜欢猫。他们喜欢狗。", "ที่นี่", "«a»\u00a0b – c", "漢字abc def", "été naïve")] == [10, 2, 3, 4, 2]
