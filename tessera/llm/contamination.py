@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.words import shingle_hashes, small_groups, word_hashes
+from tessera.llm.words import one_by_one, shingle_hashes, small_groups, word_hashes
 from tessera.session import cut_lineage
 
 SEED_WORDS = 3
@@ -65,8 +65,8 @@ def _hits(docs: DataFrame, marks: np.ndarray) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.unpackbits(packed).astype(bool)
         for batch in batches:
-            ids, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
-            for first, group in small_groups(texts):
+            ids = batch.column(0).to_numpy()
+            for first, group in small_groups(one_by_one(batch.column(1))):
                 words, bounds = word_hashes(group)
                 if len(words) < SEED_WORDS:
                     continue

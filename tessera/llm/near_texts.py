@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.words import mix, shingle_hashes, small_groups, word_hashes
+from tessera.llm.words import mix, one_by_one, shingle_hashes, small_groups, word_hashes
 from tessera.session import cut_lineage
 
 WORDS = 5
@@ -46,7 +46,7 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, n = np.zeros(FREQUENCY_BUCKETS, dtype=np.int64), 0
         for batch in batches:
-            for _, texts in small_groups(batch.column(0).to_pylist()):
+            for _, texts in small_groups(one_by_one(batch.column(0))):
                 words, bounds = word_hashes(texts)
                 doc = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(bounds))
                 pairs = np.unique(doc * np.uint64(FREQUENCY_BUCKETS) + words % np.uint64(FREQUENCY_BUCKETS))
@@ -103,8 +103,8 @@ def signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, digests, bands = batch.column(1).to_pylist(), [], []
-            for _, group in small_groups(texts):
+            digests, bands = [], []
+            for _, group in small_groups(one_by_one(batch.column(1))):
                 words, bounds = word_hashes(group)
                 for i, text in enumerate(group):
                     digests.append(hashlib.blake2b((text or "").encode("utf-8", "replace"), digest_size=16).digest())
@@ -135,9 +135,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = batch.column(2).to_pylist(), batch.column(3).to_pylist()
             keep, last, known = [], None, None
-            for i, (x, y) in enumerate(zip(a, b)):
+            for i, (x, y) in enumerate(zip(one_by_one(batch.column(2)), one_by_one(batch.column(3)))):
                 if x != last:
                     last, known = x, weighted_shingles(word_hashes([x])[0], idf)
                 if similarity(known, weighted_shingles(word_hashes([y])[0], idf)) >= SIMILARITY:
@@ -154,8 +153,10 @@ def _links_in_block(idf: np.ndarray):
     def search(block: pd.DataFrame) -> pd.DataFrame:
         """Links that join the classes met in one block: each text is compared with those not yet reached."""
         block = block.drop_duplicates("doc_id").reset_index(drop=True)
-        words, bounds = word_hashes(block.text.tolist())
-        sets = [weighted_shingles(words[bounds[i] : bounds[i + 1]], idf) for i in range(len(block))]
+        sets = []
+        for _, group in small_groups(block.text):
+            words, bounds = word_hashes(group)
+            sets += [weighted_shingles(words[bounds[i] : bounds[i + 1]], idf) for i in range(len(group))]
         ids, known = block.doc_id.to_numpy(), block.component.to_numpy()
         sums = np.array([w.sum(dtype=np.float64) for _, w in sets])
         owner = np.repeat(np.arange(len(sets)), [len(s) for s, _ in sets])

@@ -25,7 +25,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tessera.llm.words import mix, running_sums, small_groups, span_hashes
+from tessera.llm.words import mix, one_by_one, running_sums, small_groups, span_hashes
 
 SAMPLES = 2
 SMOOTHING = 0.5  # exponent on piece probabilities; lower values sample more evenly
@@ -320,8 +320,8 @@ def sample_segmentations(docs: DataFrame, model: bytes, samples: int = SAMPLES)
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Units(Pieces(model))
         for batch in batches:
-            keys, texts = (c.to_pylist() for c in batch.columns)
-            for at, group in small_groups(texts, GROUP_CHARS):
+            keys = batch.column(0).to_pylist()
+            for at, group in small_groups(one_by_one(batch.column(1)), GROUP_CHARS):
                 rows = [(keys[at + i], n + 1, *s) for i, each in enumerate(sample_group(group, keys[at : at + len(group)], known, samples))
                         for n, s in enumerate(each)]
                 doc, n, ids, logp, inclusion = zip(*rows)

@@ -13,6 +13,7 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 SEPARATORS = bytes(32 if i < 128 and not chr(i).isalnum() else i for i in range(256))
 # Texts of ASCII and Latin letters up to U+017F, in UTF-8, have no other separators; most texts pass this quick test.
@@ -95,6 +96,11 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def one_by_one(column: pa.Array) -> Iterator:
+    """The values of a column, made only when asked for, so that a batch of texts is not held twice."""
+    return (value.as_py() for value in column)
+
+
 def small_groups(texts: Iterable[str | None], size: int = 1 << 20) -> Iterator[tuple[int, list[str | None]]]:
     """Cut a list of texts into runs of about ``size`` characters, with each run's first index."""
     start, run, total = 0, [], 0
