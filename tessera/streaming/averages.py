@@ -18,6 +18,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -25,6 +26,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tessera.functions.payloads import exact, payload_key, payload_number, remainder
 
 OFFSETS = 1 << 16  # per block: 8 KB of state
+SLICE = 20_000  # records of a key that are Python objects at once
 
 SEEN_STATE = "seen binary"
 RECORD = "seq long, key string, value double, whole string, rest double, topic string, partition int, offset long, payload string"
@@ -89,23 +91,29 @@ def emit_means(key, batches, state) -> Iterator[pd.DataFrame]:
     """Second stream: every record with its key's count and mean up to it, as far as records have arrived.
 
     ``late`` marks records sent before one that an earlier batch already counted. Malformed records
-    pass without a mean.
+    pass without a mean. A key's records wait for their order in Arrow columns, about 70 bytes each, and
+    become Python objects in slices.
     """
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
     if key[0] is None:
-        yield rows.assign(n=None, mean=None, late=False)[_MEAN_COLUMNS]
+        yield from (rows.assign(n=None, mean=None, late=False)[_MEAN_COLUMNS] for rows in batches)
         return
+    rows = pa.concat_tables(pa.Table.from_pandas(b, _ACCEPTED, preserve_index=False) for b in batches).combine_chunks()
     n, total, rest, newest = state.get if state.exists else (0, "0", 0.0, None)
-    totals = list(accumulate(map(Decimal, rows["whole"]), _SUMS.add, initial=Decimal(total)))[1:]
-    rests = rest + rows["rest"].to_numpy().cumsum()
-    counts = n + np.arange(1, len(rows) + 1)
-    means = (np.array([float(t) for t in totals]) + rests) / counts
-    late = rows["seq"] < newest if newest is not None else False
-    last = int(rows["seq"].iloc[-1])
-    state.update((int(counts[-1]), str(totals[-1]), float(rests[-1]), last if newest is None else max(newest, last)))
-    yield rows.assign(n=counts, mean=means, late=late)[_MEAN_COLUMNS]
-
-
+    order, total = np.argsort(rows["seq"].to_numpy()), Decimal(total)
+    rests = rest + rows["rest"].to_numpy()[order].cumsum()
+    last = rows["seq"][int(order[-1])].as_py()
+    for at in range(0, len(order), SLICE):
+        part = rows.take(order[at : at + SLICE]).to_pandas()
+        totals = list(accumulate(map(Decimal, part["whole"]), _SUMS.add, initial=total))[1:]
+        counts, total = n + at + np.arange(1, len(part) + 1), totals[-1]
+        means = (np.array([float(t) for t in totals]) + rests[at : at + SLICE]) / counts
+        late = part["seq"] < newest if newest is not None else False
+        yield part.assign(key=key[0], n=counts, mean=means, late=late, payload=None)[_MEAN_COLUMNS]
+    state.update((n + len(order), str(total), float(rests[-1]), last if newest is None else max(newest, last)))
+
+
+_ACCEPTED = pa.schema([("seq", pa.int64()), ("value", pa.float64()), ("whole", pa.string()), ("rest", pa.float64()),
+                       ("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64())])
 _MEAN_COLUMNS = [field.split()[0] for field in MEAN_OUTPUT.split(", ")]
 
 

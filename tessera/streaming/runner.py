@@ -9,6 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.session import make_dir
 
+# A stage of custom state gets a batch's rows of one key in one task. Batches of this size bound them however
+# long the stream is; files of few records let a batch end there.
+KEYED_BYTES = 1 << 27
+FILE_RECORDS = 1_000_000
+
 
 def run_stream(
     df: DataFrame,
@@ -19,14 +24,18 @@ def run_stream(
     output_mode: str = "append",
     partition_by: list[str] | None = None,
     name: str | None = None,
+    max_records_per_file: int = 0,
 ) -> StreamingQuery:
     """Start ``df`` into a file sink with exactly-once output and resumable state.
 
     ``trigger`` is a processing-time interval such as ``"10 seconds"`` for a live job, or
     ``"available_now"`` to process everything available in bounded batches and stop.
-    Restarting with the same ``checkpoint`` continues from the last committed batch.
+    Restarting with the same ``checkpoint`` continues from the last committed batch. Files hold at most
+    ``max_records_per_file`` rows, if that is given.
     """
     writer = df.writeStream.format(fmt).outputMode(output_mode).option("checkpointLocation", checkpoint)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if name:
@@ -47,10 +56,11 @@ def run_in_two_stages(first: DataFrame, between: str, second: Callable[[DataFram
     spark, source = first.sparkSession, f"{out}/{sink}-source"
     for folder in (source, f"{out}/{sink}"):
         make_dir(spark, folder)
-    head = run_stream(first, source, f"{out}/checkpoint/source", trigger=trigger)
+    head = run_stream(first, source, f"{out}/checkpoint/source", trigger=trigger, max_records_per_file=FILE_RECORDS)
     if trigger == "available_now":
         head.awaitTermination()
-    passed = spark.readStream.schema(between).option("maxBytesPerTrigger", 1 << 30).parquet(source)
+    size = 1 << 30 if updates else KEYED_BYTES
+    passed = spark.readStream.schema(between).option("maxBytesPerTrigger", size).parquet(source)
     if updates:
         write = lambda batch, i: batch.write.mode("overwrite").parquet(f"{out}/{sink}/batch={i}")
         tail = run_batches(second(passed), write, f"{out}/checkpoint/{sink}", trigger=trigger)

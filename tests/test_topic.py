@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 import time
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -112,6 +114,25 @@ def test_sink_holds_means_and_checkpoint_holds_sums(spark, tmp_path):
     assert {r.key: (r.n, float(r.total), r.newest) for r in state.collect()} == {"p": (3, 45, 3), "a": (2, 4, 4), "z": (1, 7, 5)}
 
 
+def test_means_of_a_frequent_key_come_in_slices():
+    class State:
+        exists, get = True, (2, "5.5", 0.0, 7)
+
+        def update(self, values):
+            self.get = values
+
+    n, state = 2 * averages.SLICE + 5, State()
+    seq = np.random.RandomState(5).permutation(n)
+    rows = pd.DataFrame({"seq": seq, "key": "p", "value": seq / 4, "whole": [str(s / 4) for s in seq], "rest": 0.0, "topic": "avg",
+                         "partition": np.int32(0), "offset": seq, "payload": None})
+    parts = list(averages.emit_means(("p", 0), (rows[i : i + 999] for i in range(0, n, 999)), state))
+    assert max(map(len, parts)) <= averages.SLICE
+    got, at = pd.concat(parts), np.arange(n)
+    assert (got.seq == at).all() and (got.offset == at).all() and (got.n == at + 3).all() and (got.late == (at < 7)).all()
+    assert np.allclose(got["mean"], (5.5 + (at / 4).cumsum()) / (at + 3), rtol=1e-12)
+    assert state.get[0] == n + 2 and float(state.get[1]) == 5.5 + n * (n - 1) / 8 and state.get[2:] == (0.0, n - 1)
+
+
 def test_key_snapshots_fixture(spark, tmp_path):
     src = tmp_path / "topic"
     src.mkdir()
