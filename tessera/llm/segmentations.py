@@ -17,6 +17,7 @@ results, null keys count as key 0. Other input columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +30,13 @@ from tessera.llm.words import mix, one_by_one, running_sums, small_groups, span_
 
 SAMPLES = 2
 SMOOTHING = 0.5  # exponent on piece probabilities; lower values sample more evenly
-GROUP_CHARS = 1 << 20  # texts that share one lattice; words repeated among them are built once
+GROUP_CHARS = 1 << 18  # texts that share one lattice; words repeated among them are built once
 HEAD = 64  # units of a text in which later samples can branch off; longer if the text is predictable
 FAR = 30.0  # nats below the best beyond which noise from 32-bit numbers cannot reach
 FILTER = 1 << 20
 DECODED_ROWS = 500
-KNOWN_BYTES = 3_000_000  # text units whose lattices a task remembers, about 200 MB
+KNOWN_BYTES = 1_500_000  # text units whose lattices a Python worker remembers, about 100 MB
+BUILT_BYTES = 1 << 17  # text units whose lattices are built together
 
 OUTPUT = "doc_id long, sample int, ids array<int>, log_prob double, log_inclusion double"
 
@@ -129,16 +131,28 @@ class Lattice:
         self.reach[(self.offset + self.degree - 1)[self.degree > 0]] = 1.0
         for name in ("start", "offset", "degree", "next", "piece"):
             setattr(self, name, getattr(self, name).astype(np.int32))
+        self.room: dict[str, np.ndarray] = {}
 
     def extend(self, other: Lattice) -> None:
-        """Add the units of ``other`` behind those held."""
+        """Add the units of ``other`` behind those held; arrays have room to grow, so few calls copy what is held."""
         nodes, edges = len(self.degree), len(self.piece)
-        if not len(other.degree):
-            return
         for name, shift in (("start", nodes), ("next", nodes), ("offset", edges), ("degree", 0), ("piece", 0),
                             ("last", None), ("logp", None), ("reach", None)):
-            more = getattr(other, name)
-            setattr(self, name, np.concatenate([getattr(self, name), more + np.int32(shift) if shift else more]))
+            held, more = getattr(self, name), getattr(other, name)
+            size = len(held) + len(more)
+            if size > len(self.room.get(name, ())):
+                self.room[name] = np.empty(2 * size, dtype=held.dtype)
+                self.room[name][: len(held)] = held
+            np.add(more, np.int32(shift), out=self.room[name][len(held) : size]) if shift else np.copyto(self.room[name][len(held) : size], more)
+            setattr(self, name, self.room[name][:size])
+
+    def keep(self, units: int) -> None:
+        """Drop all but the first ``units``."""
+        nodes = int(self.start[units])
+        edges = int(self.offset[nodes])
+        for name, size in (("start", units), ("offset", nodes), ("degree", nodes), ("next", edges), ("piece", edges), ("last", edges),
+                           ("logp", edges), ("reach", edges)):
+            setattr(self, name, getattr(self, name)[:size])
 
 
 class Units:
@@ -146,16 +160,15 @@ class Units:
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
-        self._forget()
-
-    def _forget(self) -> None:
         self.lattice = Lattice(np.zeros(0, dtype=np.uint8), np.zeros(0, dtype=np.int64), self.pieces)
         self.hashes, self.places = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
 
     def find(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The number of each unit ``data[start:end]`` in the lattice."""
-        if len(self.lattice.degree) > KNOWN_BYTES:
-            self._forget()
+        if len(self.lattice.degree) > KNOWN_BYTES:  # the units met first are the frequent ones
+            held = int(np.searchsorted(self.lattice.start, KNOWN_BYTES // 2))
+            self.lattice.keep(held)
+            self.hashes, self.places = self.hashes[self.places < held], self.places[self.places < held]
         hashes, first, units = np.unique(span_hashes(running_sums(data), starts, ends), return_index=True, return_inverse=True)
         at = np.searchsorted(self.hashes, hashes)
         new = np.ones(len(hashes), dtype=bool)
@@ -166,11 +179,24 @@ class Units:
         numbers = np.empty(len(hashes), dtype=np.int64)
         numbers[~new] = self.places[at[~new]]
         numbers[new] = np.arange(len(sizes)) + len(self.hashes)
-        self.lattice.extend(Lattice(data[np.arange(sizes.sum()) + np.repeat(skip, sizes)], sizes, self.pieces))
+        ends = np.cumsum(sizes)
+        low = 0
+        while low < len(sizes):  # building takes far more memory than the lattice it gives
+            high = max(low + 1, int(np.searchsorted(ends, ends[low] - sizes[low] + BUILT_BYTES)))
+            part = sizes[low:high]
+            places = np.arange(ends[low] - sizes[low], ends[high - 1]) + np.repeat(skip[low:high], part)
+            self.lattice.extend(Lattice(data[places], part, self.pieces))
+            low = high
         self.hashes, self.places = np.insert(self.hashes, at[new], hashes[new]), np.insert(self.places, at[new], numbers[new])
         return numbers[units]
 
 
+@lru_cache(maxsize=1)
+def _units(model: bytes) -> Units:
+    """One lattice per Python worker, so that later tasks know the units of earlier ones."""
+    return Units(Pieces(model))
+
+
 def _uniform(key: np.ndarray) -> np.ndarray:
     """Numbers strictly between 0 and 1 from hashed keys."""
     return ((mix(key) >> np.uint64(32)).astype(np.float64) + 0.5) * 2.0**-32
@@ -318,7 +344,7 @@ def sample_segmentations(docs: DataFrame, model: bytes, samples: int = SAMPLES)
     """
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Units(Pieces(model))
+        known = _units(model)
         for batch in batches:
             keys = batch.column(0).to_pylist()
             for at, group in small_groups(one_by_one(batch.column(1)), GROUP_CHARS):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 from datetime import date, datetime
 from pathlib import Path
@@ -11,12 +12,14 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from tessera.llm import segmentations
 from tessera.llm.near_vectors import near_vector_classes
 from tessera.llm.page_text import main_texts, repeated_parts
 from tessera.llm.revisits import resolve_revisits
-from tessera.llm.segmentations import Pieces, decode_segmentations, sample_segmentations
+from tessera.llm.segmentations import Pieces, Units, decode_segmentations, sample_group, sample_segmentations
 from tessera.llm.token_files import read_document, read_token_files, write_token_files
 from tessera.llm.url_lists import screen
+from tessera.llm.words import running_sums, span_hashes
 from tessera.session import work_dir
 
 TEXTS = ["The cat sat on the mat.", None, "", " a  b\tc\n é 漢字 end ", "don't <|endoftext|> stop", "x" * 3000, "\n\n \n", "same", "same"]
@@ -41,6 +44,30 @@ def test_token_files_round_trip(spark):
     assert read_document(spark, path, 99) is None
 
 
+def test_lattices_of_many_words_take_little_memory():
+    known = Units(Pieces(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()))
+    data = np.frombuffer(" ".join(["", *(f"word{i * 7919}" for i in range(60_000))]).encode(), dtype=np.uint8)
+    starts = np.flatnonzero(data == 32)
+    tracemalloc.start()
+    known.find(data, starts, np.append(starts[1:], len(data)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 180e6
+
+
+def test_samples_do_not_depend_on_lattices_dropped(monkeypatch):
+    pieces = Pieces(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes())
+    texts = [f"the cat {i} sat on mat {i * 31} and the dog ran off {i}" for i in range(40)]
+    want = [sample_group([text], [i], Units(pieces)) for i, text in enumerate(texts)]
+    monkeypatch.setattr(segmentations, "KNOWN_BYTES", 60)
+    known = Units(pieces)
+    for i, text in enumerate(texts):
+        got = sample_group([text], [i], known)
+        assert [ids.tolist() for ids, *_ in got[0]] == [ids.tolist() for ids, *_ in want[i][0]]
+        assert len(known.hashes) == len(known.lattice.start) < 40
+    assert span_hashes(running_sums(np.frombuffer(b" the", dtype=np.uint8)), np.array([0]), np.array([4]))[0] in known.hashes
+
+
 def test_segmentations_decode_and_are_distinct(spark):
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     rows = sample_segmentations(table(spark), model, samples=3)
