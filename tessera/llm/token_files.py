@@ -12,10 +12,12 @@ themselves. Other input columns are ignored.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from tessera.session import cut_lineage
 END_ID = 0
 DICTIONARY_DOCS, DICTIONARY_BYTES = 2000, 1 << 16
 BLOCK_BYTES = 1 << 20
-CACHED_WORDS = 600_000  # about 120 MB in each Python worker
+CACHED_WORDS = 200_000  # about 40 MB in each Python worker
 JOINED_WORDS = 500  # new words encoded as one text
 
 BLOCKS = ("file_no int, block_no int, first_id long, last_id long, doc_ids array<long>, n_tokens array<int>, "
@@ -59,8 +61,8 @@ class WordEncoder:
         for text in texts:
             split = (text or "").split(" ") if not _UNEVEN_SPACE.search(text or "") else _WORD_SPACE.split(text)
             parts.append([split[0], *(" " + p for p in split[1:])] if split[0] else [])
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
+        if len(self.known) > CACHED_WORDS:  # the words met first are the frequent ones
+            self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
         new = {p for words in parts for p in words} - self.known.keys()
         plain = [p for p in new if p[0] == " " and len(p.split()) == 1 and len(p.strip()) == len(p) - 1]
         for at in range(0, len(plain), JOINED_WORDS * 100):
@@ -77,6 +79,7 @@ class WordEncoder:
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> WordEncoder:
     """One encoder per Python worker, so that later tasks know the words of earlier ones."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads only hold more memory
     return WordEncoder(tokenizer_json)
 
 

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tessera.llm import segmentations
+from tessera.llm import segmentations, token_files
 from tessera.llm.near_vectors import near_vector_classes
 from tessera.llm.page_text import main_texts, repeated_parts
 from tessera.llm.revisits import resolve_revisits
@@ -44,6 +44,17 @@ def test_token_files_round_trip(spark):
     assert read_document(spark, path, 99) is None
 
 
+def test_frequent_words_outlast_rare_ones_in_memory(monkeypatch):
+    model = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8")
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 100)
+    plain, encoder = Tokenizer.from_str(model), token_files.WordEncoder(model)
+    first = [f"first{i}" for i in range(60)]
+    for text in [" ".join(first), *(" ".join(f"rare{i}x{j}" for j in range(60)) for i in range(9))]:
+        assert encoder.encode([text]) == [np.array(plain.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()]
+        assert len(encoder.known) < 200
+    assert sum(f" {word}" in encoder.known for word in first) >= 40
+
+
 def test_lattices_of_many_words_take_little_memory():
     known = Units(Pieces(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()))
     data = np.frombuffer(" ".join(["", *(f"word{i * 7919}" for i in range(60_000))]).encode(), dtype=np.uint8)
