@@ -373,7 +373,9 @@ def decode_segmentations(rows: DataFrame, model: bytes) -> DataFrame:
             for at in range(0, whole.num_rows, DECODED_ROWS):
                 batch = whole.slice(at, DECODED_ROWS)
                 ids = batch.column("ids")
-                spelled = pa.LargeListArray.from_arrays(ids.offsets.cast(pa.int64()), pieces.take(ids.values))
+                first, end = ids.offsets[0].as_py(), ids.offsets[-1].as_py()  # a slice still refers to the values of the whole batch
+                offsets = pc.subtract(ids.offsets.cast(pa.int64()), first)
+                spelled = pa.LargeListArray.from_arrays(offsets, pieces.take(ids.values.slice(first, end - first)))
                 data = pc.binary_join(spelled, pa.scalar(b"", pa.large_binary()))
                 try:
                     text = data.cast(pa.string())

@@ -9,7 +9,9 @@ from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tessera.llm import segmentations, token_files
@@ -79,6 +81,22 @@ def test_samples_do_not_depend_on_lattices_dropped(monkeypatch):
     assert span_hashes(running_sums(np.frombuffer(b" the", dtype=np.uint8)), np.array([0]), np.array([4]))[0] in known.hashes
 
 
+def test_decoding_reads_each_id_once(monkeypatch):
+    class Rows:
+        schema = StructType([])
+
+        def mapInArrow(self, function, schema):
+            return function(iter([pa.RecordBatch.from_arrays([ids], names=["ids"])]))
+
+    model, taken = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes(), []
+    single = Pieces(model).bytes
+    ids = pa.array([single[list(f" text {i}".encode())].tolist() for i in range(2000)], pa.list_(pa.int32()))
+    join = segmentations.pc.binary_join
+    monkeypatch.setattr(segmentations.pc, "binary_join", lambda lists, by: taken.append(len(lists.values)) or join(lists, by))
+    texts = [t for batch in decode_segmentations(Rows(), model) for t in batch["text"].to_pylist()]
+    assert texts == [f"text {i}" for i in range(2000)] and sum(taken) == len(ids.values)
+
+
 def test_segmentations_decode_and_are_distinct(spark):
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     rows = sample_segmentations(table(spark), model, samples=3)
