@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import components
 from tessera.llm.words import mix, one_by_one, shingle_hashes, small_groups, word_hashes
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, small_batches
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -185,7 +185,7 @@ def near_text_classes(docs: DataFrame) -> DataFrame:
     then still hold several classes are searched further, in blocks of bounded size, so a group of
     thousands of copies costs one comparison per copy and no link between different texts is lost.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    docs = small_batches(docs.where("doc_id is not null").select("doc_id", "text"))
     idf = inverse_frequencies(docs)
     signed = cut_lineage(signatures(docs, idf))
     first = cut_lineage(signed.groupBy("digest").agg(F.min(F.struct("doc_id", "bands")).alias("m"))

@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, small_batches
 
 TRAINING_ROWS = 20_000  # rows the rules are learned from, drawn by a hash of doc_id
 KEEP = 0.7  # documents scoring less are rejected
@@ -56,7 +56,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in rows.T.astype(float))],
                                              names=["doc_id", *STATISTICS])
 
-    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, " + ", ".join(f"{s} double" for s in STATISTICS))
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(measure, "doc_id long, " + ", ".join(f"{s} double" for s in STATISTICS))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -102,7 +102,10 @@ def one_by_one(column: pa.Array) -> Iterator:
 
 
 def small_groups(texts: Iterable[str | None], size: int = 1 << 20) -> Iterator[tuple[int, list[str | None]]]:
-    """Cut a list of texts into runs of about ``size`` characters, with each run's first index."""
+    """Cut a list of texts into runs of about ``size`` characters, with each run's first index.
+
+    After each run Arrow's freed memory goes back to the system, where other workers need it.
+    """
     start, run, total = 0, [], 0
     for i, t in enumerate(texts):
         run.append(t)
@@ -110,5 +113,12 @@ def small_groups(texts: Iterable[str | None], size: int = 1 << 20) -> Iterator[t
         if total >= size:
             yield start, run
             start, run, total = i + 1, [], 0
+            release_memory()
     if run:
         yield start, run
+        release_memory()
+
+
+def release_memory() -> None:
+    """Return what Arrow's memory pool has freed to the system."""
+    pa.default_memory_pool().release_unused()

@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+BATCH_BOUND, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tessera", **conf) -> SparkSession:
     """A local session with adaptive execution on and the web UI off."""
@@ -63,6 +65,18 @@ def cut_lineage(df):
     return df.checkpoint()
 
 
+def small_batches(df):
+    """``df``, in a session whose Python workers get rows in batches of a few megabytes.
+
+    By default Spark sends 10,000 rows at once, however long their texts are, and both the executor
+    and the worker hold them whole. A bound that the session already sets is kept.
+    """
+    conf = df.sparkSession.conf
+    if BATCH_BOUND not in conf.getAll:
+        conf.set(BATCH_BOUND, BATCH_BYTES)
+    return df
+
+
 def write_observed(df, path: str, **metrics) -> dict:
     """Write ``df`` as Parquet to ``path`` and return aggregate ``metrics`` observed in the same job.
 

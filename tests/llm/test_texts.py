@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tessera.llm.near_texts import near_text_classes
 from tessera.llm.quality import quality_scores
 from tessera.llm.tables import read
 from tessera.llm.words import word_hashes
+from tessera.session import small_batches
 
 RANDOM = random.Random(7)
 WORDS = ["".join(RANDOM.choices("abcdefgh", k=RANDOM.randint(2, 8))) for _ in range(400)]
@@ -35,6 +37,13 @@ def docs(spark, rows):
     return spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, key string")
 
 
+def test_workers_get_long_texts_in_small_batches(spark):
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"]) for batch in batches)
+    texts = small_batches(spark.range(0, 400, 1, 1).selectExpr("repeat('a long text ', 10000) AS text"))
+    found = [r.size for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 48e6 and max(found) < 8e6
+
+
 def test_near_duplicates(spark):
     base, other = prose(300), prose(300)
     rows = [(1, base), (2, base), (3, edited(base, 60)), (4, edited(edited(base, 60), 77)), (5, other), (6, edited(other, 4)),
