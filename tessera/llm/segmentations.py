@@ -26,7 +26,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tessera.llm.words import mix, one_by_one, running_sums, small_groups, span_hashes
+from tessera.llm.words import mix, one_by_one, release_memory, running_sums, small_groups, span_hashes
+from tessera.session import small_batches
 
 SAMPLES = 2
 SMOOTHING = 0.5  # exponent on piece probabilities; lower values sample more evenly
@@ -357,7 +358,7 @@ def sample_segmentations(docs: DataFrame, model: bytes, samples: int = SAMPLES)
                     [pa.array(doc, pa.int64()), pa.array(n, pa.int32()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
                      pa.array(logp), pa.array(inclusion)], names=["doc_id", "sample", "ids", "log_prob", "log_inclusion"])
 
-    return docs.select("doc_id", "text").mapInArrow(segment, OUTPUT)
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(segment, OUTPUT)
 
 
 def decode_segmentations(rows: DataFrame, model: bytes) -> DataFrame:
@@ -383,5 +384,6 @@ def decode_segmentations(rows: DataFrame, model: bytes) -> DataFrame:
                     text = pa.array([d.decode("utf-8", "replace") for d in data.to_pylist()], pa.string())
                 text = pc.utf8_slice_codeunits(text, 1)  # without the leading space
                 yield pa.RecordBatch.from_arrays([*batch.columns, text], names=[*batch.schema.names, "text"])
+            release_memory()
 
     return rows.mapInArrow(decode, StructType([*rows.schema, StructField("text", StringType())]))

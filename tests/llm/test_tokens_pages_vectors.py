@@ -22,7 +22,7 @@ from tessera.llm.segmentations import Pieces, Units, decode_segmentations, sampl
 from tessera.llm.token_files import read_document, read_token_files, write_token_files
 from tessera.llm.url_lists import screen
 from tessera.llm.words import running_sums, span_hashes
-from tessera.session import work_dir
+from tessera.session import BATCH_BOUND, BATCH_BYTES, work_dir
 
 TEXTS = ["The cat sat on the mat.", None, "", " a  b\tc\n é 漢字 end ", "don't <|endoftext|> stop", "x" * 3000, "\n\n \n", "same", "same"]
 
@@ -97,6 +97,16 @@ def test_decoding_reads_each_id_once(monkeypatch):
     assert texts == [f"text {i}" for i in range(2000)] and sum(taken) == len(ids.values)
 
 
+def test_sampling_bounds_the_batches_of_its_session(spark):
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    for bound in (None, "12345"):  # one that the session sets is kept
+        session = spark.newSession()
+        if bound:
+            session.conf.set(BATCH_BOUND, bound)
+        sample_segmentations(session.createDataFrame([(1, "a text")], "doc_id long, text string"), model)
+        assert session.conf.get(BATCH_BOUND) == (bound or str(BATCH_BYTES))
+
+
 def test_segmentations_decode_and_are_distinct(spark):
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     rows = sample_segmentations(table(spark), model, samples=3)
