@@ -25,15 +25,18 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.urls import host_of
-from tessera.session import cut_lineage
+from tessera.llm.words import one_by_one
+from tessera.session import cut_lineage, remove_own, small_batches, work_dir
 
 LEAST_IMPORTANCE = 0.3
 LEAST_PAGES = 4  # a node seen on fewer pages has no say
 DECAY = 0.9  # how much a node's importance rests on its content rather than its make-up
+PARTS = "page long, node long, part long, size long"
 LINK_WEIGHT = 0.1  # of a character in a link, so that long menus do not outweigh short articles
 
 HIDDEN = "script|style|template|noscript|svg|iframe|object|textarea|select|title"
@@ -146,7 +149,7 @@ def _parts(pages: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=["page", "node", "part", "size"])
 
-    return pages.select("host", "html", "page").mapInArrow(walk, "page long, node long, part long, size long")
+    return pages.select("host", "html", "page").mapInArrow(walk, PARTS)
 
 
 def repeated_parts(pages: DataFrame) -> DataFrame:
@@ -156,7 +159,9 @@ def repeated_parts(pages: DataFrame) -> DataFrame:
     A branch is as important as all texts in it and below, by their length, and to a small part as
     its make-up: the entropy of the different child sequences it has. Copies of a page count once.
     """
-    seen = cut_lineage(_parts(pages).distinct())
+    spark, path = pages.sparkSession, work_dir(pages.sparkSession, "page-parts")
+    _parts(pages).distinct().sortWithinPartitions("node", "part").write.parquet(path)  # half the size of a checkpoint
+    seen = spark.read.schema(PARTS).parquet(path)
     held = seen.where("page is not null")
     counts = held.groupBy("node", "part", "size").agg(F.count("*").alias("n"))
     text, spread = F.col("n") * F.col("size"), F.col("n") * F.log("n")
@@ -173,7 +178,9 @@ def repeated_parts(pages: DataFrame) -> DataFrame:
     texts = counts.where("size > 0 and n > 1").join(known.select("node", "log_m"), "node").where(
         1 - F.log("n") / F.col("log_m") < LEAST_IMPORTANCE).select("part")
     own = held.select("page", F.when(F.col("size") == 0, F.col("node")).otherwise(F.col("part")).alias("part"))
-    return own.join(texts.union(branches), "part").groupBy("page").agg(F.collect_set("part").alias("parts"))
+    found = cut_lineage(own.join(texts.union(branches), "part").groupBy("page").agg(F.collect_set("part").alias("parts")))
+    remove_own(spark, path)
+    return found
 
 
 def _main_blocks(host: str, found: list[tuple[tuple[str, ...], bool, str, float]], repeated: set[int]) -> list[str]:
@@ -203,17 +210,34 @@ def _main_blocks(host: str, found: list[tuple[tuple[str, ...], bool, str, float]
     return [text for _, main, text, _ in left if main or not marked]
 
 
+def packed_pages(rows: DataFrame) -> DataFrame:
+    """``rows`` with each page's ``html`` as one zstandard frame, as pages are most of what a join shuffles."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor()
+        for batch in batches:
+            packed = [packer.compress(page.as_buffer()) if page.is_valid else None for page in batch.column(4)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(packed, pa.binary())], names=batch.schema.names)
+
+    return rows.select("page", "page_id", "url", "host", "html").mapInArrow(
+        pack, "page long, page_id long, url string, host string, html binary")
+
+
 def main_texts(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text, n_chars)``: the main text of every page, blocks parted by a blank line."""
-    rows = pages.select("page_id", "url", "html", F.coalesce(host_of(F.col("url")), F.lit("")).alias("host"))
+    rows = small_batches(pages).select("page_id", "url", "html", F.coalesce(host_of(F.col("url")), F.lit("")).alias("host"))
     rows = rows.withColumn("page", F.xxhash64("host", "html"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
-            texts = ["\n\n".join(_main_blocks(host, blocks(page), set(parts or ())))
-                     for host, page, parts in zip(*(c.to_pylist() for c in batch.columns[2:]))]
+            texts = []
+            for host, packed, parts in zip(*(one_by_one(c) for c in batch.columns[2:])):
+                page = unpacker.decompress(packed).decode() if packed else None
+                texts.append("\n\n".join(_main_blocks(host, blocks(page), set(parts or ()))))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                                              names=["page_id", "url", "text", "n_chars"])
 
-    return rows.join(cut_lineage(repeated_parts(rows)), "page", "left").select("page_id", "url", "host", "html", "parts").mapInArrow(
+    repeated = repeated_parts(rows)
+    return packed_pages(rows).join(repeated, "page", "left").select("page_id", "url", "host", "html", "parts").mapInArrow(
         extract, "page_id long, url string, text string, n_chars long")

@@ -11,12 +11,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tessera.llm import segmentations, token_files
 from tessera.llm.near_vectors import near_vector_classes
-from tessera.llm.page_text import main_texts, repeated_parts
+from tessera.llm.page_text import main_texts, packed_pages, repeated_parts
 from tessera.llm.revisits import resolve_revisits
 from tessera.llm.segmentations import Pieces, Units, decode_segmentations, sample_group, sample_segmentations
 from tessera.llm.token_files import read_document, read_token_files, write_token_files
@@ -168,6 +169,15 @@ def test_main_text(spark):
     assert sorted(got) == sorted((i, t, len(t)) for i, t in want)
 
 
+def test_pages_are_packed_for_the_join(spark):
+    page = "<div class=menu><p>Home</p></div>" * 50
+    rows = spark.createDataFrame([(1, 1, "u", "h", page), (2, 2, "u", "h", ""), (3, 3, "u", "h", None)],
+                                 "page long, page_id long, url string, host string, html string")
+    got = {r.page: r.html for r in packed_pages(rows).collect()}
+    assert len(got[1]) < len(page) / 10 and got[3] is None
+    assert [zstandard.ZstdDecompressor().decompress(bytes(got[i])) for i in (1, 2)] == [page.encode(), b""]
+
+
 STORY = "<p>A long story that fills most of the page.</p><p>It goes on and then ends.</p>"
 
 
