@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,26 +22,31 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.session import cut_lineage
+from tessera.llm.words import one_by_one, small_groups
+from tessera.session import cut_lineage, small_batches
 
 END_ID = 0
 DICTIONARY_DOCS, DICTIONARY_BYTES = 2000, 1 << 16
 BLOCK_BYTES = 1 << 20
 CACHED_WORDS = 200_000  # about 40 MB in each Python worker
 JOINED_WORDS = 500  # new words encoded as one text
+GROUP_CHARS = 1 << 22  # texts encoded together; words repeated among them are looked up once
 
 BLOCKS = ("file_no int, block_no int, first_id long, last_id long, doc_ids array<long>, n_tokens array<int>, "
           "ends array<long>, dictionary_hash string, frames binary")
 
 # A single space between two other characters always starts a new pre-token, so the text parts
-# between such spaces can be encoded apart and remembered.
+# between such spaces can be encoded apart and remembered. So does a single line end, what follows it,
+# and a mark behind a letter: "word", "word," and "word." share what is remembered of "word".
 _UNEVEN_SPACE = re.compile(r"\s | \s|^ | $")
 _WORD_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_LINE_END = re.compile(r"(?<=\S)(\n)(?=\S)")
 
 
 class WordEncoder:
@@ -51,19 +57,24 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         self.spaced = np.array([t.startswith("Ġ") for t in tokens])  # byte-level vocabularies write a space so
+        whole = {c for t in self.tokenizer.get_added_tokens_decoder().values() for c in t.content}  # found before words are parted
+        self.marks = "".join(c for c in string.punctuation if c not in whole)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+    def _cut(self, word: str) -> list[str]:
+        """A word without the line ends and closing marks that are encoded apart, and these."""
         parts = []
-        for text in texts:
-            split = (text or "").split(" ") if not _UNEVEN_SPACE.search(text or "") else _WORD_SPACE.split(text)
-            parts.append([split[0], *(" " + p for p in split[1:])] if split[0] else [])
-        if len(self.known) > CACHED_WORDS:  # the words met first are the frequent ones
-            self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
-        new = {p for words in parts for p in words} - self.known.keys()
+        for part in _LINE_END.split(word) if "\n" in word else (word,):
+            core = part.rstrip(self.marks)
+            if len(core) < len(part) and core and core[-1] < "\u0250" and core[-1].isalpha():
+                parts += [core, part[len(core):]]
+            else:
+                parts.append(part)
+        return parts
+
+    def _learn(self, new: set[str]) -> None:
         plain = [p for p in new if p[0] == " " and len(p.split()) == 1 and len(p.strip()) == len(p) - 1]
         for at in range(0, len(plain), JOINED_WORDS * 100):
             some = [plain[i : i + JOINED_WORDS] for i in range(at, min(at + JOINED_WORDS * 100, len(plain)), JOINED_WORDS)]
@@ -73,7 +84,32 @@ class WordEncoder:
                 self.known.update(zip(words, (data[i:j] for i, j in zip(starts.tolist(), [*starts[1:].tolist(), len(data)]))))
         rest = list(new.difference(plain))
         self.known.update(zip(rest, (ids.tobytes() for ids in self._ids(rest))))
-        return [b"".join(map(self.known.__getitem__, words)) for words in parts]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        texts = [text or "" for text in texts]
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        uneven = [i for i, text in enumerate(texts) if _UNEVEN_SPACE.search(text)]
+        if uneven:
+            order = np.arange(len(texts))
+            order[uneven] = len(texts) + np.arange(len(uneven))
+            split = pa.concat_arrays([split, pa.array([_WORD_SPACE.split(texts[i]) for i in uneven], split.type)]).take(pa.array(order))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        numbers, firsts = coded.indices.to_numpy().copy(), split.offsets.to_numpy()[:-1]
+        firsts = firsts - split.offsets[0].as_py()
+        heads = [words[i] for i in numbers[firsts].tolist()]  # all others follow a space
+        numbers[firsts] = len(words) + np.arange(len(heads))
+        words = [*(" " + w for w in words), *heads]
+
+        if len(self.known) > CACHED_WORDS:  # the words met first are the frequent ones
+            self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
+        cut = {w: self._cut(w) for w in words if w and w not in self.known}
+        self._learn({p for parts in cut.values() for p in parts} - self.known.keys())
+        ids = [b"".join(map(self.known.__getitem__, cut[w])) if w in cut else self.known[w] if w else b"" for w in words]
+        spelled = pa.array(ids, pa.large_binary()).take(pa.array(numbers))
+        ends = pa.array(np.append(firsts, len(numbers)), pa.int64())
+        return pc.binary_join(pa.LargeListArray.from_arrays(ends, spelled), pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
 @lru_cache(maxsize=1)
@@ -86,9 +122,9 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[tuple[list, list[bytes]]]:
     encoder, end = _encoder(tokenizer_json), np.array([END_ID], dtype="<u4").tobytes()
     for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            part = batch.slice(at, 1000)
-            yield part.column(0).to_pylist(), [ids + end for ids in encoder.encode(part.column(1).to_pylist())]
+        keys = batch.column(0).to_pylist()
+        for at, texts in small_groups(one_by_one(batch.column(1)), GROUP_CHARS):
+            yield keys[at : at + len(texts)], [ids + end for ids in encoder.encode(texts)]
 
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str) -> bytes:
@@ -113,7 +149,7 @@ def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, path: str) -> None:
     """Encode every document, add the end id, and write token files and their dictionary under ``path``."""
-    data = train_dictionary(docs, tokenizer_json)
+    data = train_dictionary(small_batches(docs), tokenizer_json)
     name = f"{zlib.crc32(data):08x}"
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,6 +215,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before it. Only one row per file is summed in order.
     """
     blocks, stored = _open(spark, path)
+    blocks = small_batches(blocks)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpackers = {h: zstandard.ZstdDecompressor(dict_data=_dictionary(d)) for h, d in stored.items()}

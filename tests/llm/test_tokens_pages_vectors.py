@@ -58,6 +58,14 @@ def test_frequent_words_outlast_rare_ones_in_memory(monkeypatch):
     assert sum(f" {word}" in encoder.known for word in first) >= 40
 
 
+def test_words_are_remembered_without_marks():
+    model = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8")
+    plain, encoder = Tokenizer.from_str(model), token_files.WordEncoder(model)
+    texts = ["A zorb, zorb. zorb; zorb... (zorb)\nzorb: zorb's, été, 1, …,", "zorb,\n\nzorb  zorb,", " <|endoftext|>, a|>", "", "x\r\ny\n"]
+    assert encoder.encode(texts) == [np.array(plain.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+    assert " zorb" in encoder.known and not {" zorb,", " zorb.", " zorb;", " zorb..."} & encoder.known.keys()
+
+
 def test_lattices_of_many_words_take_little_memory():
     known = Units(Pieces(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()))
     data = np.frombuffer(" ".join(["", *(f"word{i * 7919}" for i in range(60_000))]).encode(), dtype=np.uint8)
