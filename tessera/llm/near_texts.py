@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.words import mix, one_by_one, shingle_hashes, small_groups, word_hashes
+from tessera.llm.words import forget, mix, one_by_one, shingle_hashes, small_groups, word_hashes
 from tessera.session import cut_lineage, small_batches
 
 WORDS = 5
@@ -44,6 +44,7 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         seen, n = np.zeros(FREQUENCY_BUCKETS, dtype=np.int64), 0
         for batch in batches:
             for _, texts in small_groups(one_by_one(batch.column(0))):
@@ -102,6 +103,7 @@ def signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
     """``(doc_id, digest, bands)``: a digest of the whole text and one hash per band."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             digests, bands = [], []
             for _, group in small_groups(one_by_one(batch.column(1))):
@@ -134,6 +136,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
     """The pairs ``(a, b)`` whose whole texts are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             keep, last, known = [], None, None
             for i, (x, y) in enumerate(zip(one_by_one(batch.column(2)), one_by_one(batch.column(3)))):
@@ -152,6 +155,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
 def _links_in_block(idf: np.ndarray):
     def search(block: pd.DataFrame) -> pd.DataFrame:
         """Links that join the classes met in one block: each text is compared with those not yet reached."""
+        forget()
         block = block.drop_duplicates("doc_id").reset_index(drop=True)
         sets = []
         for _, group in small_groups(block.text):

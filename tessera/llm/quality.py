@@ -21,6 +21,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.words import forget
 from tessera.session import cut_lineage, small_batches
 
 TRAINING_ROWS = 20_000  # rows the rules are learned from, drawn by a hash of doc_id
@@ -51,6 +52,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the text statistics of every row."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             rows = np.array([statistics(t) for t in batch.column(1).to_pylist()]).reshape(-1, len(STATISTICS))
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in rows.T.astype(float))],

@@ -17,7 +17,6 @@ results, null keys count as key 0. Other input columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tessera.llm.words import mix, one_by_one, release_memory, running_sums, small_groups, span_hashes
+from tessera.llm.words import mix, one_by_one, release_memory, remembered, running_sums, small_groups, span_hashes
 from tessera.session import small_batches
 
 SAMPLES = 2
@@ -192,9 +191,7 @@ class Units:
         return numbers[units]
 
 
-@lru_cache(maxsize=1)
 def _units(model: bytes) -> Units:
-    """One lattice per Python worker, so that later tasks know the units of earlier ones."""
     return Units(Pieces(model))
 
 
@@ -345,7 +342,7 @@ def sample_segmentations(docs: DataFrame, model: bytes, samples: int = SAMPLES)
     """
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _units(model)
+        known = remembered(_units, model)  # later tasks know the units of earlier ones
         for batch in batches:
             keys = batch.column(0).to_pylist()
             for at, group in small_groups(one_by_one(batch.column(1)), GROUP_CHARS):

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +103,7 @@ def one_by_one(column: pa.Array) -> Iterator:
     return (value.as_py() for value in column)
 
 
-def small_groups(texts: Iterable[str | None], size: int = 1 << 20) -> Iterator[tuple[int, list[str | None]]]:
+def small_groups(texts: Iterable[str | None], size: int = 1 << 17) -> Iterator[tuple[int, list[str | None]]]:
     """Cut a list of texts into runs of about ``size`` characters, with each run's first index.
 
     After each run Arrow's freed memory goes back to the system, where other workers need it.
@@ -119,6 +121,21 @@ def small_groups(texts: Iterable[str | None], size: int = 1 << 20) -> Iterator[t
         release_memory()
 
 
+@lru_cache(maxsize=1)
+def remembered(make: Callable[[Any], Any], source: Any) -> Any:
+    """``make(source)``, kept by a Python worker for its later tasks.
+
+    A worker serves the tasks of all operators in turn, so only the last thing asked for is kept, and
+    operators that need memory of their own drop it with ``forget``.
+    """
+    return make(source)
+
+
+def forget() -> None:
+    """Drop what this Python worker remembers of other operators' tasks."""
+    remembered.cache_clear()
+
+
 def release_memory() -> None:
     """Return what Arrow's memory pool has freed to the system."""
     pa.default_memory_pool().release_unused()

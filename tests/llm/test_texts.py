@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
+import tracemalloc
+import weakref
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +17,11 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from tessera.llm import repeats
 from tessera.llm.contamination import SCORE, align, candidates, contaminated
-from tessera.llm.near_texts import near_text_classes
+from tessera.llm.near_texts import FREQUENCY_BUCKETS, near_text_classes, signatures
 from tessera.llm.quality import quality_scores
+from tessera.llm.segmentations import _units
 from tessera.llm.tables import read
-from tessera.llm.words import word_hashes
+from tessera.llm.words import remembered, word_hashes
 from tessera.session import small_batches
 
 RANDOM = random.Random(7)
@@ -154,3 +159,34 @@ def test_quality_without_labels_and_with_odd_texts(spark):
     none = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, quality int")
     got = quality_scores(docs(spark, rows), none).collect()
     assert len(got) == 5 and all(r.score == pytest.approx(0.5) and r.predicted == 0 for r in got)
+
+
+class Rows:
+    """Documents in this process, to see what a Python worker does with them."""
+
+    def __init__(self, texts):
+        self.batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+
+    def select(self, *_):
+        return self
+
+    where = select
+
+    def mapInArrow(self, function, schema):
+        return list(function(iter([self.batch])))
+
+
+def test_signatures_take_little_memory_beside_the_texts():
+    rows, frequencies = Rows([prose(700) for _ in range(1000)]), np.ones(FREQUENCY_BUCKETS, dtype=np.float32)
+    tracemalloc.start()
+    assert signatures(rows, frequencies)[0].num_rows == 1000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16e6
+
+
+def test_signatures_drop_what_other_operators_remember():
+    lattices = weakref.ref(remembered(_units, Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()))
+    assert lattices() is not None
+    signatures(Rows(["a b c"]), np.ones(FREQUENCY_BUCKETS, dtype=np.float32))
+    assert lattices() is None
