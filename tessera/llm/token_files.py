@@ -12,23 +12,21 @@ themselves. Other input columns are ignored.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import string
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.words import one_by_one, small_groups
+from tessera.llm.words import one_by_one, remembered, small_groups
 from tessera.session import cut_lineage, small_batches
 
 END_ID = 0
@@ -41,12 +39,12 @@ GROUP_CHARS = 1 << 22  # texts encoded together; words repeated among them are l
 BLOCKS = ("file_no int, block_no int, first_id long, last_id long, doc_ids array<long>, n_tokens array<int>, "
           "ends array<long>, dictionary_hash string, frames binary")
 
-# A single space between two other characters always starts a new pre-token, so the text parts
-# between such spaces can be encoded apart and remembered. So does a single line end, what follows it,
-# and a mark behind a letter: "word", "word," and "word." share what is remembered of "word".
-_UNEVEN_SPACE = re.compile(r"\s | \s|^ | $")
-_WORD_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_LINE_END = re.compile(r"(?<=\S)(\n)(?=\S)")
+# Kinds of bytes. Only between certain kinds is it sure, without looking further, that the tokenizer starts a new word.
+WORD, MARK, SPACE, BREAK, OTHER = range(5)
+_KINDS = np.full(128, OTHER, dtype=np.uint8)
+_KINDS[[*map(ord, string.ascii_letters + string.digits)]] = WORD
+_KINDS[[*map(ord, string.punctuation)]] = MARK
+_KINDS[[*map(ord, " \t\n\v\f\r")]] = [SPACE, *[BREAK] * 5]
 
 
 class WordEncoder:
@@ -57,70 +55,74 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         self.spaced = np.array([t.startswith("Ġ") for t in tokens])  # byte-level vocabularies write a space so
-        whole = {c for t in self.tokenizer.get_added_tokens_decoder().values() for c in t.content}  # found before words are parted
-        self.marks = "".join(c for c in string.punctuation if c not in whole)
+        self.kinds = np.append(_KINDS, np.full(128, OTHER, dtype=np.uint8))
+        added, parts = self.tokenizer.get_added_tokens_decoder().values(), json.loads(tokenizer_json)
+        whole = {c for t in added for c in t.content if not c.isalpha() and c.isascii()}  # added tokens are found before words are parted
+        self.kinds[[ord(c) for c in whole]] = OTHER
+        by = parts.get("pre_tokenizer") or {}
+        if (parts.get("normalizer") or by.get("type") != "ByteLevel" or by.get("add_prefix_space") or not by.get("use_regex", True)
+                or any(t.lstrip or t.rstrip or t.single_word for t in added)):
+            self.kinds[:] = OTHER  # words start by other rules: texts are encoded whole
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _cut(self, word: str) -> list[str]:
-        """A word without the line ends and closing marks that are encoded apart, and these."""
-        parts = []
-        for part in _LINE_END.split(word) if "\n" in word else (word,):
-            core = part.rstrip(self.marks)
-            if len(core) < len(part) and core and core[-1] < "\u0250" and core[-1].isalpha():
-                parts += [core, part[len(core):]]
-            else:
-                parts.append(part)
-        return parts
-
-    def _learn(self, new: set[str]) -> None:
-        plain = [p for p in new if p[0] == " " and len(p.split()) == 1 and len(p.strip()) == len(p) - 1]
+    def _starts(self, data: np.ndarray) -> np.ndarray:
+        """Where words surely start.
+
+        Marks and white space end a word, and marks end before letters unless an apostrophe may start a
+        contraction. Of white space before a word, the last character stands apart from the others; a space
+        belongs to the word.
+        """
+        kind = self.kinds[data]
+        solid, blank = kind <= MARK, (kind == SPACE) | (kind == BREAK)
+        starts = np.zeros(len(data), dtype=bool)
+        starts[1:] = solid[:-1] & (kind[1:] != kind[:-1]) & (blank[1:] | solid[1:] & (data[:-1] != ord("'")))
+        starts[1:] |= (kind[:-1] == BREAK) & solid[1:]
+        starts[:-1] |= blank[:-1] & solid[1:]
+        return starts
+
+    def _learn(self, new: list[str]) -> None:
+        plain, rest = [], []
+        for word in new:
+            (plain if word.rfind(" ") == 0 and not word[-1].isspace() else rest).append(word)
         for at in range(0, len(plain), JOINED_WORDS * 100):
             some = [plain[i : i + JOINED_WORDS] for i in range(at, min(at + JOINED_WORDS * 100, len(plain)), JOINED_WORDS)]
             for words, ids in zip(some, self._ids(["".join(words) for words in some])):
                 starts = np.flatnonzero(self.spaced[ids]) * 4  # a word has one space, at its start
                 data = ids.tobytes()
                 self.known.update(zip(words, (data[i:j] for i, j in zip(starts.tolist(), [*starts[1:].tolist(), len(data)]))))
-        rest = list(new.difference(plain))
         self.known.update(zip(rest, (ids.tobytes() for ids in self._ids(rest))))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        texts = [text or "" for text in texts]
-        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
-        uneven = [i for i, text in enumerate(texts) if _UNEVEN_SPACE.search(text)]
-        if uneven:
-            order = np.arange(len(texts))
-            order[uneven] = len(texts) + np.arange(len(uneven))
-            split = pa.concat_arrays([split, pa.array([_WORD_SPACE.split(texts[i]) for i in uneven], split.type)]).take(pa.array(order))
-        coded = split.flatten().dictionary_encode()
+        parts = [(text or "").encode() for text in texts]
+        data = np.frombuffer(b"".join(part + b"\n" for part in parts), dtype=np.uint8)  # the line ends are left out again
+        ends = np.cumsum([len(part) + 1 for part in parts]) - 1
+        begins = np.append(0, ends[:-1] + 1)
+        starts = self._starts(data)
+        starts[begins] = starts[ends] = True
+        bounds = np.append(np.flatnonzero(starts), len(data))
+        coded = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
         words = coded.dictionary.to_pylist()
-        numbers, firsts = coded.indices.to_numpy().copy(), split.offsets.to_numpy()[:-1]
-        firsts = firsts - split.offsets[0].as_py()
-        heads = [words[i] for i in numbers[firsts].tolist()]  # all others follow a space
-        numbers[firsts] = len(words) + np.arange(len(heads))
-        words = [*(" " + w for w in words), *heads]
 
         if len(self.known) > CACHED_WORDS:  # the words met first are the frequent ones
             self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
-        cut = {w: self._cut(w) for w in words if w and w not in self.known}
-        self._learn({p for parts in cut.values() for p in parts} - self.known.keys())
-        ids = [b"".join(map(self.known.__getitem__, cut[w])) if w in cut else self.known[w] if w else b"" for w in words]
-        spelled = pa.array(ids, pa.large_binary()).take(pa.array(numbers))
-        ends = pa.array(np.append(firsts, len(numbers)), pa.int64())
-        return pc.binary_join(pa.LargeListArray.from_arrays(ends, spelled), pa.scalar(b"", pa.large_binary())).to_pylist()
+        self._learn([word for word in words if word not in self.known])
+        spelled = pa.array([self.known[word] for word in words], pa.large_binary()).take(coded.indices)
+        offsets, ids = np.frombuffer(spelled.buffers()[1], dtype=np.int64), memoryview(spelled.buffers()[2])
+        first, last = (offsets[np.searchsorted(bounds, at)].tolist() for at in (begins, ends))
+        return [bytes(ids[i:j]) for i, j in zip(first, last)]
 
 
-@lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder per Python worker, so that later tasks know the words of earlier ones."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads only hold more memory
     return WordEncoder(tokenizer_json)
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[tuple[list, list[bytes]]]:
-    encoder, end = _encoder(tokenizer_json), np.array([END_ID], dtype="<u4").tobytes()
+    encoder = remembered(_encoder, tokenizer_json)  # later tasks know the words of earlier ones
+    end = np.array([END_ID], dtype="<u4").tobytes()
     for batch in batches:
         keys = batch.column(0).to_pylist()
         for at, texts in small_groups(one_by_one(batch.column(1)), GROUP_CHARS):

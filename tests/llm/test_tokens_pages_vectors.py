@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tracemalloc
 import zlib
 from datetime import date, datetime
@@ -66,6 +67,24 @@ def test_words_are_remembered_without_marks():
     assert " zorb" in encoder.known and not {" zorb,", " zorb.", " zorb;", " zorb..."} & encoder.known.keys()
 
 
+def test_parts_of_compound_words_are_encoded_once():
+    model = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8")
+    plain, encoder = Tokenizer.from_str(model), token_files.WordEncoder(model)
+    names = ["zorb", "quil", "vant", "meb", "druf", "olk", "spen", "tirr"]
+    texts = [" ".join(f"({a}-{b}/{c}" for c in names) for a in names for b in names]
+    assert encoder.encode(texts) == [np.array(plain.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+    assert len(encoder.known) < 20
+
+
+def test_remembered_words_do_not_change_the_ids():
+    model = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8")
+    plain, encoder, draw = Tokenizer.from_str(model), token_files.WordEncoder(model), random.Random(5)
+    parts = [*"aZ7.,'-<|> \t\n\r\v\x00\x1c\x85\xa0\u2003\u3000é漢²٣\u0301🙂", " ", " ", "\n", "'s", "'ll", "don't", " the", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000)]  # made up for the test
+    want = [np.array(e.ids, dtype="<u4").tobytes() for e in plain.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [ids for at in range(0, len(texts), 999) for ids in encoder.encode(texts[at : at + 999])] == want
+
+
 def test_lattices_of_many_words_take_little_memory():
     known = Units(Pieces(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()))
     data = np.frombuffer(" ".join(["", *(f"word{i * 7919}" for i in range(60_000))]).encode(), dtype=np.uint8)
