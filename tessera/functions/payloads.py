running_average_stream_job: parse each payload once

Symptom: The first stage of the stream spent 21 CPU seconds in the JVM on 2,020,000 records (0.03 GB), half of all its JVM time.
Evidence: Its plan held the number expression once for every use in later columns, so a payload was split, matched and cast dozens of times.
Fix: The key, the number and its exact part are columns before others are made of them. The streams of current and hourly means share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1887 -> 1948 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 12528 -> 8406 s, shuffle 12.06 -> 12.05 GB, spill 0.09 -> 0.09 GB, read 6.18 -> 6.18 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 944 -> 944 MB; with hot keys, at 1 GB of input CPU 2197 -> 2054 s, shuffle 2.08 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.04 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -50,9 +50,9 @@ def exact(value: Column | str) -> Column:
     return F.when(F.abs(x) < EXACT_LIMIT, x).otherwise(0.0).cast(EXACT_TYPE)
 
 
-def remainder(value: Column | str) -> Column:
-    """What :func:`exact` leaves over, as a double."""
-    return _col(value) - exact(value).cast("double")
+def remainder(value: Column | str, part: Column | str | None = None) -> Column:
+    """What :func:`exact` leaves over, as a double; ``part`` is its result, if that is a column already."""
+    return _col(value) - (exact(value) if part is None else _col(part)).cast("double")
 
 
 def number_text(value: Column | str) -> Column:

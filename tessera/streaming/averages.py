@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tessera.functions.payloads import exact, payload_key, payload_number, remainder
+from tessera.functions.payloads import exact, remainder
+from tessera.operators.pairs import parsed
 
 OFFSETS = 1 << 16  # per block: 8 KB of state
 SLICE = 20_000  # records of a key that are Python objects at once
@@ -41,12 +42,16 @@ _SUMS = Context(prec=60)
 
 
 def prepared(records: DataFrame, payload: str = "value", period: Column | None = None) -> DataFrame:
-    """Columns the first stream reads; ``pkey`` and ``number`` are both null for malformed payloads."""
-    number = F.when(payload_key(payload).isNotNull(), payload_number(payload))
-    return records.select(
+    """Columns the first stream reads; ``pkey`` and ``number`` are both null for malformed payloads.
+
+    What several columns need is a column before them: so Spark parses a payload once, not anew for each of them.
+    """
+    read = parsed(records, payload).withColumn("exact", exact("number"))
+    number = F.col("number")
+    return read.select(
         "seq", "topic", "partition", "offset", F.floor(F.col("offset") / OFFSETS).alias("block"),
-        F.when(number.isNull(), F.col(payload)).alias("payload"), F.when(number.isNotNull(), payload_key(payload)).alias("pkey"),
-        number.alias("number"), exact(number).cast("string").alias("whole"), remainder(number).alias("rest"),
+        F.when(number.isNull(), F.col(payload)).alias("payload"), F.when(number.isNotNull(), F.col("pkey")).alias("pkey"),
+        "number", F.col("exact").cast("string").alias("whole"), remainder("number", "exact").alias("rest"),
         (F.lit(None) if period is None else period).cast("timestamp").alias("period"),
     )
 

@@ -39,6 +39,15 @@ def test_payload_rules(spark):
                    5: ("p", -3.0), 6: ("p", 30.0), 7: ("p", 2.5), 8: ("p", 4.0)}
 
 
+def test_streams_parse_each_payload_once(spark):
+    rows = averages.prepared(records(spark, ["a,1.5", ",2", "b,", "c", None, "d,1e30,x"]))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+    got = [(r.pkey, r.number, r.whole, r.rest, r.payload) for r in rows.orderBy("seq").collect()]
+    none = "0.000000000000"
+    assert got == [("a", 1.5, "1.500000000000", 0.0, None), ("", 2.0, "2.000000000000", 0.0, None), (None, None, none, None, "b,"),
+                   (None, None, none, None, "c"), (None, None, none, None, None), ("d", 1e30, none, 1e30, None)]
+
+
 def test_malformed_payloads(spark):
     bad = ["p", "p,", "p,x", None, "p;3", "p,NaN", "p,0x1A", "p,1e400", "p,1.5.2", "p,12\n", ""]
     df = records(spark, bad)
