running_average_stream_job: build each key's means from plain columns

Symptom: The second stage of the stream, which turns records into running means, took 63 of the job's 82 task seconds on 2,000,000 records.
Evidence: Most keys have few records, and a profile of a key with 190 shows the time in whole-frame conversions between pandas and Arrow and in adding columns one by one, not in the sums.
Fix: A key's columns go to Arrow and back singly, and its result is built as one frame. Records still wait as Arrow columns and become Python objects in slices.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1887 -> 1948 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 12528 -> 8406 s, shuffle 12.06 -> 12.05 GB, spill 0.09 -> 0.09 GB, read 6.18 -> 6.18 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 944 -> 944 MB; with hot keys, at 1 GB of input CPU 2197 -> 2054 s, shuffle 2.08 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.04 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -102,23 +102,31 @@ def emit_means(key, batches, state) -> Iterator[pd.DataFrame]:
     if key[0] is None:
         yield from (rows.assign(n=None, mean=None, late=False)[_MEAN_COLUMNS] for rows in batches)
         return
-    rows = pa.concat_tables(pa.Table.from_pandas(b, _ACCEPTED, preserve_index=False) for b in batches).combine_chunks()
+    rows = pa.concat_tables(map(_accepted, batches)).combine_chunks()
     n, total, rest, newest = state.get if state.exists else (0, "0", 0.0, None)
     order, total = np.argsort(rows["seq"].to_numpy()), Decimal(total)
     rests = rest + rows["rest"].to_numpy()[order].cumsum()
     last = rows["seq"][int(order[-1])].as_py()
     for at in range(0, len(order), SLICE):
-        part = rows.take(order[at : at + SLICE]).to_pandas()
-        totals = list(accumulate(map(Decimal, part["whole"]), _SUMS.add, initial=total))[1:]
+        part = rows.take(order[at : at + SLICE])
+        seq, value, whole, topic, partition, offset = (part[name].to_numpy() for name in _PASSED)
+        totals = list(accumulate(map(Decimal, whole), _SUMS.add, initial=total))[1:]
         counts, total = n + at + np.arange(1, len(part) + 1), totals[-1]
         means = (np.array([float(t) for t in totals]) + rests[at : at + SLICE]) / counts
-        late = part["seq"] < newest if newest is not None else False
-        yield part.assign(key=key[0], n=counts, mean=means, late=late, payload=None)[_MEAN_COLUMNS]
+        late = seq < newest if newest is not None else False
+        yield pd.DataFrame({"seq": seq, "key": key[0], "value": value, "n": counts, "mean": means, "late": late, "topic": topic,
+                            "partition": partition, "offset": offset, "payload": None}, copy=False)
     state.update((n + len(order), str(total), float(rests[-1]), last if newest is None else max(newest, last)))
 
 
+def _accepted(rows: pd.DataFrame) -> pa.Table:
+    """The Arrow columns of accepted records. Most keys have few, so converting a whole frame would cost more than their means."""
+    return pa.table([pa.array(rows[column.name].to_numpy(), column.type, from_pandas=True) for column in _ACCEPTED], schema=_ACCEPTED)
+
+
 _ACCEPTED = pa.schema([("seq", pa.int64()), ("value", pa.float64()), ("whole", pa.string()), ("rest", pa.float64()),
                        ("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64())])
+_PASSED = ["seq", "value", "whole", "topic", "partition", "offset"]
 _MEAN_COLUMNS = [field.split()[0] for field in MEAN_OUTPUT.split(", ")]
 
 

@@ -142,6 +142,28 @@ def test_means_of_a_frequent_key_come_in_slices():
     assert state.get[0] == n + 2 and float(state.get[1]) == 5.5 + n * (n - 1) / 8 and state.get[2:] == (0.0, n - 1)
 
 
+def test_means_of_small_groups_keep_every_column():
+    class State:
+        exists = False
+
+        def update(self, values):
+            self.exists, self.get = True, values
+
+    def emitted(key, state, **columns):
+        rows = pd.DataFrame({"seq": [4, 2], "key": key, "value": [3.0, 1.0], "whole": ["3.0", "1.0"], "rest": 0.0, "topic": ["avg", None],
+                             "partition": np.int32(1), "offset": [9, 8], "payload": None} | columns)
+        (part,) = averages.emit_means((key, 0), iter([rows]), state)
+        assert list(part.columns) == [field.split()[0] for field in averages.MEAN_OUTPUT.split(", ")]
+        return part.astype(object).where(part.notna(), None).values.tolist()
+
+    state = State()
+    assert emitted("", state) == [[2, "", 1.0, 1, 1.0, False, None, 1, 8, None], [4, "", 3.0, 2, 2.0, False, "avg", 1, 9, None]]
+    assert emitted("", state, seq=[3, 5])[0] == [3, "", 3.0, 3, 7 / 3, True, "avg", 1, 9, None]
+    # Two payloads made up for this test that are no key,number pairs.
+    bad = emitted(None, State(), value=None, payload=["x", "y,"])
+    assert bad == [[4, None, None, None, None, False, "avg", 1, 9, "x"], [2, None, None, None, None, False, None, 1, 8, "y,"]]
+
+
 def test_key_snapshots_fixture(spark, tmp_path):
     src = tmp_path / "topic"
     src.mkdir()
