hourly_average_stream: leave the sums per key to Spark's aggregate

Symptom: The stage that drops repeated records took 33 task seconds on 2,020,000 records (0.03 GB), of which 5 were in the JVM.
Evidence: Having dropped them, it also added up decimals in pandas for every key and hour of an offset block, which made 1,265,760 rows of 2,000,000: little was saved, and the second stream adds up the same sums natively.
Fix: The first stream passes on each new record's key, hour and number; Spark's aggregate sums them in each task before its shuffle. Columns that these sums don't need no longer go through Python. current_average_stream shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1243 -> 896 s, shuffle 0.87 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.38 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5812 -> 3595 s, shuffle 5.14 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.25 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1137 -> 923 s, shuffle 0.87 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.38 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -5,8 +5,8 @@ once: per topic partition and block of offsets it marks the offsets seen, one bi
 offsets instead of payload keys keeps a hot key spread over many tasks and bounds the state. What it
 writes is the source of the second, which keeps the count and sum of each key, or of each key and hour.
 
-For means per key the first stream passes on only what a block of offsets adds to a key, so a hot key
-costs a few rows per batch. Running means need every record; a batch's records of one key meet in one
+For means per key the second stream is an aggregate of Spark's own. Each task adds up its records of a
+key before the shuffle, so a hot key costs a few rows per batch. Running means need every record; a batch's records of one key meet in one
 task, and the size of a batch bounds them.
 """
 
@@ -31,6 +31,7 @@ SLICE = 20_000  # records of a key that are Python objects at once
 
 SEEN_STATE = "seen binary"
 RECORD = "seq long, key string, value double, whole string, rest double, topic string, partition int, offset long, payload string"
+PAIR = "key string, period timestamp, value double"
 INCREMENT = "key string, period timestamp, n long, total string, rest double"
 
 SUM_STATE = "n long, total string, rest double, newest long"
@@ -75,21 +76,12 @@ def emit_records(key, batches, state) -> Iterator[pd.DataFrame]:
         yield new.rename(columns={"pkey": "key", "number": "value"})[names]
 
 
-def emit_increments(key, batches, state) -> Iterator[pd.DataFrame]:
-    """First stream: per payload key and period the count and sum that new records add."""
+def emit_pairs(key, batches, state) -> Iterator[pd.DataFrame]:
+    """First stream: payload key, period and number of every new record, malformed ones left out."""
     new = _new_records(batches, state)
     new = new[new["pkey"].notna()]
     if len(new):
-        sums = new.groupby(["pkey", "period"], dropna=False).agg(n=("seq", "size"), total=("whole", _sum_exactly), rest=("rest", "sum"))
-        yield sums.reset_index().rename(columns={"pkey": "key"})
-
-
-def _sum_exactly(texts) -> str:
-    """The sum of decimal texts without rounding."""
-    total = Decimal(0)
-    for text in texts:
-        total = _SUMS.add(total, Decimal(text))
-    return str(total)
+        yield new[["pkey", "period", "number"]].set_axis(["key", "period", "value"], axis=1)
 
 
 def emit_means(key, batches, state) -> Iterator[pd.DataFrame]:
@@ -146,8 +138,11 @@ def running_means(new: DataFrame) -> DataFrame:
 
 
 def new_increments(records: DataFrame, payload: str = "value", period: Column | None = None) -> DataFrame:
-    """First stream of means per key, and per ``period`` if given: what distinct records add to them."""
-    return _stage(prepared(records, payload, period), ["topic", "partition", "block"], emit_increments, INCREMENT, SEEN_STATE)
+    """First stream of means per key, and per ``period`` if given: what each distinct record adds to them."""
+    read = prepared(records, payload, period).drop("seq", "payload", "whole", "rest")
+    new = _stage(read, ["topic", "partition", "block"], emit_pairs, PAIR, SEEN_STATE).withColumn("exact", exact("value"))
+    return new.select("key", "period", F.lit(1).cast("long").alias("n"), F.col("exact").cast("string").alias("total"),
+                      remainder("value", "exact").alias("rest"))
 
 
 def current_means(added: DataFrame) -> DataFrame:

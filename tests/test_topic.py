@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
 from tessera.operators import pairs as ops
@@ -176,6 +177,20 @@ def test_key_snapshots_fixture(spark, tmp_path):
     assert got == {"a": (2, 2.0), "p": (3, 15.0), "z": (1, 7.0)}
 
 
+def test_hourly_sums_are_left_to_the_aggregate(spark, tmp_path):
+    # Payloads made up for this test: an empty key, a repeated record, three malformed ones and a very large number.
+    df = records(spark, ["a,1", ",2", "a,0.1", "a,0.2", "b", None, "b,x", "c,1e30", "a,4"], copies=(0, 3))
+    hour = F.timestamp_seconds(F.lit(T0.replace(tzinfo=datetime.timezone.utc).timestamp()) + F.floor(F.col("seq") / 8) * 3600 + 59)
+    (tmp_path / "topic_records.parquet").mkdir()
+    _write_file(df.withColumn("ts", hour), str(tmp_path / "topic_records.parquet/a.parquet"))
+    out = work_dir(spark, "test-hourly")
+    got = {(r.hour, r.key): (r.n, r.mean) for r in plans.hourly_average_stream(spark, str(tmp_path), out=out).collect()}
+    later = T0 + datetime.timedelta(hours=1)
+    assert got == {(T0, "a"): (3, 1.3 / 3), (T0, ""): (1, 2.0), (T0, "c"): (1, 1e30), (later, "a"): (1, 4.0)}
+    passed = spark.read.schema(averages.INCREMENT).parquet(f"{out}/snapshots-source").collect()
+    assert sorted((r.key, r.n) for r in passed) == [("", 1), *[("a", 1)] * 4, ("c", 1)]
+
+
 def test_generated_pairs_are_seeded_and_uniform(spark):
     ids = spark.range(20000).withColumnRenamed("id", "seq")
     a = ops.generate_pairs(ids, 42)
