op8_document_duplicates: search blocks of texts by shared shingles

Symptom: Comparing the texts that share a band took 17 of 80 task seconds on 0.10 GB, for 13,987 rows.
Evidence: Every text looked up all shingles of its block, so work grew with the number of texts times the size of the block: 900 unrelated texts took 9.1 CPU seconds in a profile. In small blocks, half the time went to making and changing pandas frames.
Fix: A block's shingles are sorted once, and each text looks up only its own. Blocks arrive as Arrow tables, with no pandas frames. The links found are the same.
Effect: at 0.6 GB of input CPU 921 -> 727 s, shuffle 1.84 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 10601 -> 6866 s, shuffle 18.55 -> 18.55 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.18 GB, longest task 855 -> 336 s, peak JVM execution memory of a task 374 -> 374 MB; with hot keys, at 0.6 GB of input CPU 5774 -> 3051 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 1648 -> 845 s, peak JVM execution memory of a task 272 -> 272 MB.

@@ -16,7 +16,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -153,29 +152,33 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
 
 
 def _links_in_block(idf: np.ndarray):
-    def search(block: pd.DataFrame) -> pd.DataFrame:
+    def search(block: pa.Table) -> pa.Table:
         """Links that join the classes met in one block: each text is compared with those not yet reached."""
         forget()
-        block = block.drop_duplicates("doc_id").reset_index(drop=True)
+        first = np.sort(np.unique(block["doc_id"].to_numpy(), return_index=True)[1])  # a repeated id counts once
+        ids, known = (block[name].to_numpy()[first] for name in ("doc_id", "component"))
         sets = []
-        for _, group in small_groups(block.text):
-            words, bounds = word_hashes(group)
-            sets += [weighted_shingles(words[bounds[i] : bounds[i + 1]], idf) for i in range(len(group))]
-        ids, known = block.doc_id.to_numpy(), block.component.to_numpy()
+        for _, texts in small_groups(block["text"][i].as_py() for i in first.tolist()):
+            words, bounds = word_hashes(texts)
+            sets += [weighted_shingles(words[bounds[i] : bounds[i + 1]], idf) for i in range(len(texts))]
         sums = np.array([w.sum(dtype=np.float64) for _, w in sets])
         owner = np.repeat(np.arange(len(sets)), [len(s) for s, _ in sets])
         shingles, weights = (np.concatenate([s[k] for s in sets]) for k in (0, 1))
-        group, found = pd.factorize(known)[0], []
+        order = np.argsort(shingles, kind="stable")  # equal shingles of all texts side by side
+        shingles, weights, owner = shingles[order], weights[order], owner[order]
+        group, found = known.copy(), []
         for i, (s, w) in enumerate(sets):
-            at = np.searchsorted(s, shingles)
-            at[at == len(s)] = 0
-            hit = (s[at] == shingles) & (group[owner] != group[i]) if len(s) else np.zeros(len(shingles), bool)
-            shared = np.bincount(owner[hit], np.minimum(weights[hit], w[at[hit]]), minlength=len(sets))
+            start = np.searchsorted(shingles, s)
+            n = np.searchsorted(shingles, s, side="right") - start
+            at = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)  # where the block has a shingle of this text
+            other = group[owner[at]] != group[i]
+            at, own = at[other], np.repeat(w, n)[other]
+            shared = np.bincount(owner[at], np.minimum(weights[at], own), minlength=len(sets))
             for j in np.flatnonzero(shared >= SIMILARITY * (sums + sums[i] - shared)):
                 if group[j] != group[i]:
                     found.append((ids[i], ids[j]))
                     group[group == group[j]] = group[i]
-        return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return search
 
@@ -217,7 +220,7 @@ def near_text_classes(docs: DataFrame) -> DataFrame:
                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1)))
                  .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
         more = dealt.select("bucket", "low", "high", "doc_id", "component", "text").groupBy(
-            "bucket", "low", "high").applyInPandas(_links_in_block(idf), "a long, b long")
+            "bucket", "low", "high").applyInArrow(_links_in_block(idf), "a long, b long")
         links = stars.union(cut_lineage(more))
     joined = components(links)
     classes = (signed.select("doc_id", "digest").join(first.select("digest", F.col("doc_id").alias("first")), "digest")

@@ -10,12 +10,13 @@ import weakref
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from tessera.llm import repeats
+from tessera.llm import near_texts, repeats
 from tessera.llm.contamination import SCORE, align, candidates, contaminated
 from tessera.llm.near_texts import FREQUENCY_BUCKETS, near_text_classes, signatures
 from tessera.llm.quality import quality_scores
@@ -190,3 +191,20 @@ def test_signatures_drop_what_other_operators_remember():
     assert lattices() is not None
     signatures(Rows(["a b c"]), np.ones(FREQUENCY_BUCKETS, dtype=np.float32))
     assert lattices() is None
+
+
+def test_block_of_texts_is_searched_by_shared_shingles(monkeypatch):
+    base = [prose(120) for _ in range(30)]
+    texts = [*base, *(edited(t, 60) for t in base[:10]), *(edited(t, 9) for t in base[10:20]), "two words", "Two, words!", "", None]
+    rows = pd.DataFrame({"doc_id": range(len(texts)), "component": range(len(texts)), "text": texts})
+    rows.loc[30, "component"] = 0  # these two are known to belong together
+    idf = np.linspace(1, 9, FREQUENCY_BUCKETS).astype(np.float32)
+    sets = [near_texts.weighted_shingles(word_hashes([t])[0], idf) for t in texts]
+    pairs = {(i, j) for i in range(len(texts)) for j in range(i) if near_texts.similarity(sets[i], sets[j]) >= near_texts.SIMILARITY}
+    assert (30, 0) in pairs and (51, 50) in pairs and len(pairs) == 11
+    looked_up, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda a, v, *more, **named: looked_up.append(np.size(v)) or search(a, v, *more, **named))
+    links = near_texts._links_in_block(idf)(pa.Table.from_pandas(pd.concat([rows, rows[:5]])))  # a repeated row counts once
+    # Empty texts are equal to each other.
+    assert {(max(p), min(p)) for p in zip(*links.to_pydict().values())} == pairs - {(30, 0)} | {(53, 52)}
+    assert sum(looked_up) < 3 * sum(len(s) for s, _ in sets)  # grows with the texts, not with their pairs
